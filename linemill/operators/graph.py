@@ -56,8 +56,8 @@ def reachability(
         rounds += 1
         step = (
             frontier.select(F.col("src").alias("origin"), F.col("dst").alias("via"))
-            .join(e, F.col("via") == e["src"])
-            .select(F.col("origin").alias("src"), e["dst"].alias("dst"))
+            .join(e.select(F.col("src").alias("via"), F.col("dst").alias("next")), "via")
+            .select(F.col("origin").alias("src"), F.col("next").alias("dst"))
             .distinct()
         )
         seen = _union(pieces).select("src", "dst")

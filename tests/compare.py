@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return float(v)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
@@ -57,4 +57,10 @@ def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     b = normalise(expected, columns)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)), (x, y)
+
+
+def _close(u, v) -> bool:
+    if isinstance(u, float) and isinstance(v, float):
+        return math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9)
+    return u == v
