@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -25,35 +26,34 @@ def duckdb_rows(tables_dir: str, sql: str) -> pd.DataFrame:
     for name in LINE_TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    out = con.execute(sql).fetch_df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    out = pd.DataFrame(cur.fetchall(), columns=columns, dtype=object)
     con.close()
     return out
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(v)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
+        return "NaN" if math.isnan(v) else float(v)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return _norm(v.item())
+    if isinstance(v, (datetime.date, datetime.datetime, pd.Timestamp)):
+        return pd.Timestamp(v).isoformat()
     return v
 
 
 def normalise(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        rows.append(tuple(_norm(None if (isinstance(v, float) and pd.isna(v) and not math.isnan(v)) else (None if v is pd.NaT else v)) for v in rec))
+    rows = [tuple(_norm(v) for v in rec) for rec in df[columns].astype(object).itertuples(index=False, name=None)]
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     columns = list(spark_df.columns)
-    got = spark_df.toPandas()
     assert list(expected.columns) == columns, (list(expected.columns), columns)
-    a = normalise(got, columns)
+    a = sorted((tuple(_norm(v) for v in row) for row in spark_df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
     b = normalise(expected, columns)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
