@@ -51,15 +51,19 @@ def count_distinct_by(df: DataFrame, keys: str | Sequence[str], col: str, name:
 
 
 def approx_distinct_by(
-    df: DataFrame, keys: str | Sequence[str], col: str, name: str | None = None, rsd: float = 0.01
+    df: DataFrame, keys: str | Sequence[str], col: str, name: str | None = None, lg_config_k: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per key, as a double.
+    """Estimated number of distinct non-NULL ``col`` values per key, as a double.
 
-    ``rsd`` is the target relative standard deviation; the state per key is a fixed
-    register array (about 12 KiB at 0.01), however many values a key holds.
+    Uses Spark's HyperLogLog sketches (Apache DataSketches). A key with few values
+    keeps a list of value hashes, which counts small groups almost exactly; a
+    large key switches to 2^lg_config_k registers (16 KiB at the default 14, a
+    relative standard error of about 0.8%), however many values it holds.
+    Partial sketches merge on the map side, so a hot key ships one sketch per task.
     """
     grouped = df.groupBy(*_keys(keys)) if keys else df.groupBy()
-    return grouped.agg(F.approx_count_distinct(col, rsd).cast("double").alias(name or col))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k))
+    return grouped.agg(estimate.cast("double").alias(name or col))
 
 
 def last_by(df: DataFrame, keys: str | Sequence[str], col: str | Sequence[str], order: str, name: str | None = None) -> DataFrame:

@@ -120,13 +120,13 @@ def minutes_received_by_callee(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_callers_per_callee(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(to_phone, callers_estimate): HyperLogLog++ distinct callers per called number.
+def approx_callers_per_callee(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """(to_phone, callers_estimate): HyperLogLog sketch distinct callers per called number.
 
     Times are not needed, so none are parsed.
     """
     rec = _records(lines, ()).where(_is_flagged(F.col("flag")))
-    return approx_distinct_by(rec, "to_phone", "from_phone", "callers_estimate", rsd=rsd)
+    return approx_distinct_by(rec, "to_phone", "from_phone", "callers_estimate", lg_config_k=lg_config_k)
 
 
 def negative_duration_calls(lines: DataFrame) -> DataFrame:

@@ -89,14 +89,14 @@ def user_track_plays(lines: DataFrame) -> DataFrame:
     return count_by(valid_listens(lines), ["user_id", "track_id"], "plays")
 
 
-def approx_unique_listeners(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(track_id, listeners_estimate): HyperLogLog++ distinct users per track."""
-    return approx_distinct_by(valid_listens(lines), "track_id", "user_id", "listeners_estimate", rsd=rsd)
+def approx_unique_listeners(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """(track_id, listeners_estimate): HyperLogLog sketch distinct users per track."""
+    return approx_distinct_by(valid_listens(lines), "track_id", "user_id", "listeners_estimate", lg_config_k=lg_config_k)
 
 
-def approx_tracks_per_user(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(user_id, tracks_estimate): HyperLogLog++ distinct tracks per user."""
-    return approx_distinct_by(valid_listens(lines), "user_id", "track_id", "tracks_estimate", rsd=rsd)
+def approx_tracks_per_user(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """(user_id, tracks_estimate): HyperLogLog sketch distinct tracks per user."""
+    return approx_distinct_by(valid_listens(lines), "user_id", "track_id", "tracks_estimate", lg_config_k=lg_config_k)
 
 
 def run_unique_listeners(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

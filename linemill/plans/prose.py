@@ -84,10 +84,10 @@ def frequent_words(lines: DataFrame, min_count: int = 100) -> DataFrame:
     return having_at_least(word_count(lines), "count", min_count)
 
 
-def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row: HyperLogLog++ estimate of the number of distinct boundary tokens."""
+def approx_vocabulary_size(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """One row: HyperLogLog sketch estimate of the number of distinct boundary tokens."""
     tokens = tokenize_boundaries(lines, keep=())
-    return approx_distinct_by(tokens, [], "word", "distinct_tokens_estimate", rsd=rsd)
+    return approx_distinct_by(tokens, [], "word", "distinct_tokens_estimate", lg_config_k=lg_config_k)
 
 
 # File-to-file jobs ---------------------------------------------------------

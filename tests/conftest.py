@@ -40,3 +40,10 @@ def spark() -> SparkSession:
 def scratch() -> str:
     """A fresh folder for files a test writes."""
     return tempfile.mkdtemp(prefix="linemill-test-", dir="/tmp")
+
+
+def make_lines(spark: SparkSession, values, file_name: str = "f1.txt", partitions: int = 1):
+    """A line table built from strings, in order, spread over ``partitions``."""
+    rows = [(i + 1, file_name, i + 1, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "line_id BIGINT, file_name STRING, line_no INT, value STRING")
+    return df.repartition(partitions) if partitions > 1 else df
