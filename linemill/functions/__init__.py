@@ -19,6 +19,9 @@ from linemill.functions.text import (
     whitespace_tokens,
 )
 from linemill.functions.times import (
+    epoch_to_date,
+    epoch_to_timestamp_ntz,
+    parse_epoch_seconds,
     parse_timestamp_lenient,
     parse_timestamp_strict,
     seconds_between,
@@ -33,10 +36,13 @@ __all__ = [
     "aes_ecb_base64",
     "boundary_tokens",
     "check_key",
+    "epoch_to_date",
+    "epoch_to_timestamp_ntz",
     "float_text",
     "hide_keys_in_plans",
     "java_trim",
     "parse_decimal",
+    "parse_epoch_seconds",
     "parse_int",
     "parse_timestamp_lenient",
     "parse_timestamp_strict",

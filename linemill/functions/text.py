@@ -17,6 +17,8 @@ Java's look-behind misreads letters outside the Basic Multilingual Plane, and
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,9 +71,8 @@ def split_fields(value: Column, separator: str, drop_trailing_empty: bool = True
     trailing empty fields are removed, so ``'9|50|0|1|'`` has four fields.
     Without it every field keeps its position, empty ones included.
     """
-    import re
-
-    sep = re.escape(separator)
+    if len(separator) != 1:
+        raise ValueError("separator must be one character")
     if drop_trailing_empty:
-        value = F.regexp_replace(value, f"(?:{sep})+$", "")
-    return F.split(value, sep)
+        value = F.rtrim(value, F.lit(separator))
+    return F.split(value, re.escape(separator))

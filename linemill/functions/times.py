@@ -9,13 +9,33 @@ CALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 
+def parse_epoch_seconds(text: Column, fmt: str = CALL_TIME_FORMAT) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of the wall-clock time ``text``, or NULL.
+
+    The text is read strictly as ``fmt`` and as a UTC time, whatever the session
+    time zone: a ``Z`` is appended and parsed as the offset, so one parse gives a
+    zone-free instant. Impossible dates (``2030-02-30``), unpadded fields and
+    trailing text give NULL.
+    """
+    return F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(fmt + "X")))
+
+
+def epoch_to_timestamp_ntz(seconds: Column) -> Column:
+    """TIMESTAMP_NTZ wall-clock time of a count of seconds since 1970-01-01 00:00:00."""
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def epoch_to_date(seconds: Column) -> Column:
+    """Calendar date of a count of seconds since 1970-01-01 00:00:00."""
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
 def parse_timestamp_strict(text: Column, fmt: str = CALL_TIME_FORMAT) -> Column:
     """Wall-clock time of ``text`` as TIMESTAMP_NTZ, or NULL when it does not match ``fmt``.
 
-    Impossible dates (``2030-02-30``), unpadded fields and trailing text give NULL.
     The result carries no time zone, so durations do not depend on the session's.
     """
-    return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
+    return epoch_to_timestamp_ntz(parse_epoch_seconds(text, fmt))
 
 
 _LENIENT = r"^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)"

@@ -4,17 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.checks import require
 from linemill.functions.crypto import aes_ecb_base64, check_key, hide_keys_in_plans
 from linemill.functions.numbers import parse_decimal, parse_int
-from linemill.functions.times import CALL_TIME_FORMAT, parse_timestamp_strict, seconds_between, whole_minutes
+from linemill.functions.times import CALL_TIME_FORMAT, parse_epoch_seconds, whole_minutes
 
 _INTEGRAL = {"int", "bigint", "long", "smallint", "tinyint"}
 
 
+def with_columns_once(df: DataFrame, cols: Mapping[str, Column]) -> DataFrame:
+    """Add ``cols``, each evaluated exactly once per row.
+
+    Catalyst substitutes a column's expression into every filter that uses it
+    when it pushes the filter below the projection, so a costly parse referenced
+    by a filter and by the output runs several times per row. A one-row
+    ``inline`` is a generator, which filters cannot be pushed through: the values
+    are computed once and later steps read them as plain columns.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, str], on_error: str = "fail") -> DataFrame:
     """Type text columns as integers or floating numbers.
 
@@ -42,9 +54,9 @@ def with_duration_minutes(
     Times are read strictly as ``fmt`` with no time zone. With ``on_error='fail'``
     an unreadable time fails the job; with ``'null'`` the minutes are NULL.
     """
-    t0 = parse_timestamp_strict(F.col(start), fmt)
-    t1 = parse_timestamp_strict(F.col(end), fmt)
-    value = whole_minutes(seconds_between(t0, t1))
+    t0 = parse_epoch_seconds(F.col(start), fmt)
+    t1 = parse_epoch_seconds(F.col(end), fmt)
+    value = whole_minutes(t1 - t0)
     if on_error == "fail":
         value = require(t0.isNotNull() & t1.isNotNull(), value, "unreadable call time", F.concat_ws("|", F.col(start), F.col(end)))
     return df.withColumn(minutes, value)

@@ -18,9 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.checks import require
-from linemill.functions.times import parse_timestamp_lenient, parse_timestamp_strict, seconds_between, whole_minutes
+from linemill.functions.times import (
+    epoch_to_date,
+    epoch_to_timestamp_ntz,
+    parse_epoch_seconds,
+    parse_timestamp_lenient,
+    whole_minutes,
+)
 from linemill.operators.aggregates import approx_distinct_by
 from linemill.operators.filters import having_at_least
+from linemill.operators.transforms import with_columns_once
 from linemill.plans.tables import line_table
 from linemill.sources.delimited import read_delimited
 from linemill.sources.lines import read_lines
@@ -41,17 +48,16 @@ def _is_flagged(flag) -> F.Column:
 
 
 def flagged_calls(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Flagged records with parsed times and whole ``minutes``; fails on an unreadable time.
+    """Flagged records with their times read; fails on an unreadable time.
 
-    Adds ``call_start_ts`` / ``call_end_ts`` (TIMESTAMP_NTZ), ``seconds`` and ``minutes``.
+    Adds ``start_s`` and ``end_s`` (seconds since 1970 of the wall-clock times),
+    ``seconds`` (end minus start) and whole ``minutes``. Each time is parsed once.
     """
     rec = _records(lines, keep).where(_is_flagged(F.col("flag")))
-    start = parse_timestamp_strict(F.col("call_start"))
-    end = parse_timestamp_strict(F.col("call_end"))
-    rec = rec.withColumns({"call_start_ts": start, "call_end_ts": end})
+    rec = with_columns_once(rec, {"start_s": parse_epoch_seconds(F.col("call_start")), "end_s": parse_epoch_seconds(F.col("call_end"))})
     seconds = require(
-        F.col("call_start_ts").isNotNull() & F.col("call_end_ts").isNotNull(),
-        seconds_between(F.col("call_start_ts"), F.col("call_end_ts")),
+        F.col("start_s").isNotNull() & F.col("end_s").isNotNull(),
+        F.col("end_s") - F.col("start_s"),
         "unreadable time on a flagged call record",
         F.concat_ws("|", "call_start", "call_end"),
     )
@@ -62,17 +68,16 @@ def flagged_calls(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def parse_call_records(lines: DataFrame) -> DataFrame:
     """Typed table of every record: parsed times (NULL when unreadable), flagged and minutes."""
     rec = _records(lines, ("line_id",))
-    start = parse_timestamp_strict(F.col("call_start"))
-    end = parse_timestamp_strict(F.col("call_end"))
+    rec = with_columns_once(rec, {"start_s": parse_epoch_seconds(F.col("call_start")), "end_s": parse_epoch_seconds(F.col("call_end"))})
     return rec.select(
         "line_id",
         "from_phone",
         "to_phone",
-        start.alias("call_start_ts"),
-        end.alias("call_end_ts"),
+        epoch_to_timestamp_ntz(F.col("start_s")).alias("call_start_ts"),
+        epoch_to_timestamp_ntz(F.col("end_s")).alias("call_end_ts"),
         "flag",
         _is_flagged(F.col("flag")).alias("flagged"),
-        whole_minutes(seconds_between(start, end)).alias("minutes"),
+        whole_minutes(F.col("end_s") - F.col("start_s")).alias("minutes"),
     )
 
 
@@ -98,7 +103,7 @@ def heavy_callers(lines: DataFrame, min_minutes: int = HEAVY_MINUTES) -> DataFra
 
 def daily_call_minutes(lines: DataFrame) -> DataFrame:
     """(from_phone, call_date, calls, minutes); a call belongs wholly to its start day."""
-    calls = flagged_calls(lines).withColumn("call_date", F.to_date("call_start_ts"))
+    calls = flagged_calls(lines).withColumn("call_date", epoch_to_date(F.col("start_s")))
     return calls.groupBy("from_phone", "call_date").agg(
         F.count(F.lit(1)).alias("calls"),
         F.sum("minutes").alias("minutes"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.checks import require
 from linemill.functions.numbers import parse_int
+from linemill.operators.transforms import with_columns_once
 from linemill.operators.aggregates import approx_distinct_by, count_by, count_distinct_by, count_invalid
 from linemill.plans.tables import line_table
 from linemill.sources.delimited import read_delimited
@@ -31,14 +32,13 @@ FIELD_COUNT = 5
 def parse_listen_log(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """(line_id, user_id, track_id, field_count, valid), one row per line."""
     rec = read_delimited(lines, "|", ("user_text", "track_text"), keep=keep + ("value",), with_field_count=True)
-    user_id = parse_int(F.col("user_text"))
-    track_id = parse_int(F.col("track_text"))
-    ids_ok = (F.col("field_count") >= 2) & user_id.isNotNull() & track_id.isNotNull()
+    rec = with_columns_once(rec, {"user_id": parse_int(F.col("user_text")), "track_id": parse_int(F.col("track_text"))})
+    ids_ok = (F.col("field_count") >= 2) & F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
     valid = require(ids_ok, F.col("field_count") == FIELD_COUNT, "listen record without two integer ids", F.col("value"))
     return rec.select(
         *keep,
-        user_id.alias("user_id"),
-        track_id.alias("track_id"),
+        "user_id",
+        "track_id",
         F.col("field_count").cast("int").alias("field_count"),
         valid.alias("valid"),
     )

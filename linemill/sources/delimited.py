@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.text import split_fields
+from linemill.operators.transforms import with_columns_once
 
 
 def read_delimited(
@@ -28,9 +29,12 @@ def read_delimited(
     fields); turn it off to keep every position, empty ones included. The columns
     in ``keep`` are carried through; ``field_count`` is added on request.
     """
-    parts = split_fields(F.col(text), separator, drop_trailing_empty)
-    cols = [F.col(c) for c in keep if c in lines.columns]
+    carried = [c for c in keep if c in lines.columns]
+    narrow = lines.select(*dict.fromkeys(carried + [text]))
+    split = with_columns_once(narrow, {"_parts": split_fields(F.col(text), separator, drop_trailing_empty)})
+    parts = F.col("_parts")
+    cols = [F.col(c) for c in carried]
     cols += [F.get(parts, i).alias(name) for i, name in enumerate(fields) if name is not None]
     if with_field_count:
         cols.append(F.size(parts).alias("field_count"))
-    return lines.select(*cols)
+    return split.select(*cols)

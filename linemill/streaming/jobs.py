@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linemill.functions.times import seconds_between
+from linemill.functions.times import epoch_to_date
 from linemill.operators.aggregates import count_by
 from linemill.operators.text import tokenize_boundaries
 from linemill.plans import calls, listens, patients, weather
@@ -125,11 +125,9 @@ def start_daily_call_minutes(
     lines = line_stream(spark, source_dir, max_files_per_trigger)
     flagged = calls.flagged_calls(lines).withColumns(
         {
-            "call_date": F.to_date("call_start_ts"),
-            # The same wall-clock time read as UTC: a zone-free event time.
-            "event_time": F.timestamp_seconds(
-                seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("call_start_ts"))
-            ),
+            "call_date": epoch_to_date(F.col("start_s")),
+            # The wall-clock start read as UTC: a zone-free event time.
+            "event_time": F.timestamp_seconds(F.col("start_s")),
         }
     )
     daily = (
