@@ -184,6 +184,10 @@ def parse_call_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_call_records(_lines(spark, tables_dir))
 
 
+def call_record_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return call_record_quarantine(_lines(spark, tables_dir))
+
+
 def heavy_callers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_callers(_lines(spark, tables_dir))
 
@@ -279,6 +283,12 @@ CALL_FLAG_COUNTS_SQL = f"""
 SELECT flag, count(*)::BIGINT AS lines, coalesce(lower(flag) = '1', false) AS counted FROM ({CALL_RECORDS_SQL}) GROUP BY flag
 """
 
+CALL_RECORD_QUARANTINE_SQL = r"""
+SELECT line_id, file_name, len(p)::INTEGER AS field_count, value
+FROM (SELECT line_id, file_name, value, string_split(regexp_replace(value, '\|+$', ''), '|') AS p FROM call_lines)
+WHERE len(p) < 5
+"""
+
 DUPLICATE_CALL_LINES_SQL = """
 SELECT value, count(*)::BIGINT AS copies, min(line_id) AS first_line_id FROM call_lines GROUP BY value HAVING count(*) >= 2
 """

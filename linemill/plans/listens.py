@@ -49,6 +49,12 @@ def valid_listens(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return parse_listen_log(lines, keep=keep).where("valid").select(*keep, "user_id", "track_id")
 
 
+def invalid_listen_lines(lines: DataFrame) -> DataFrame:
+    """(line_id, file_name, field_count, value) of records skipped for not having five fields."""
+    parsed = parse_listen_log(lines, keep=("line_id", "file_name", "value"))
+    return parsed.where(~F.col("valid")).select("line_id", "file_name", "field_count", "value")
+
+
 def unique_listeners(lines: DataFrame) -> DataFrame:
     """(track_id, listeners): exact distinct users per track over valid records."""
     return count_distinct_by(valid_listens(lines), "track_id", "user_id", "listeners")
@@ -117,6 +123,10 @@ def parse_listen_log_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_listen_log(_lines(spark, tables_dir))
 
 
+def invalid_listen_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invalid_listen_lines(_lines(spark, tables_dir))
+
+
 def unique_listeners_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unique_listeners(_lines(spark, tables_dir))
 
@@ -173,6 +183,12 @@ SELECT file_name, count(*)::BIGINT AS lines,
 FROM listen_lines GROUP BY file_name
 """
 
+INVALID_LISTEN_LINES_SQL = r"""
+SELECT line_id, file_name, len(p)::INTEGER AS field_count, value
+FROM (SELECT line_id, file_name, value, string_split(regexp_replace(value, '\|+$', ''), '|') AS p FROM listen_lines)
+WHERE len(p) <> 5
+"""
+
 TRACK_PLAY_COUNTS_SQL = f"""
 SELECT track_id, count(*)::BIGINT AS plays, count(DISTINCT user_id)::BIGINT AS listeners FROM ({_VALID_SQL}) GROUP BY track_id
 """
