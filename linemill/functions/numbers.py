@@ -32,9 +32,13 @@ def parse_decimal(text: Column, dtype: str = "double") -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(dtype))
 
 
+# Characters Java's String.trim removes: U+0000 to U+0020.
+_JAVA_BLANKS = "".join(chr(c) for c in range(0x21))
+
+
 def java_trim(text: Column) -> Column:
     """Remove leading and trailing characters up to U+0020, as Java's ``String.trim``."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(text, F.lit(_JAVA_BLANKS))
 
 
 def float_text(value: Column) -> Column:

@@ -41,21 +41,38 @@ def parse_timestamp_strict(text: Column, fmt: str = CALL_TIME_FORMAT) -> Column:
 _LENIENT = r"^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)"
 
 
-def parse_timestamp_lenient(text: Column) -> Column:
-    """Instant of a ``y-M-d H:m:s`` text read leniently in the session time zone.
+def lenient_parts(text: Column) -> Column:
+    """Array of the six numbers at the start of a ``y-M-d H:m:s`` text, or NULL.
+
+    One regular-expression match per text; the parts are then split on the
+    separators.
+    """
+    head = F.regexp_extract(text, _LENIENT, 0)
+    return F.when(head != "", F.split(head, "[- :]"))
+
+
+def timestamp_from_lenient_parts(parts: Column) -> Column:
+    """Instant of six ``lenient_parts`` read as a wall-clock time in the session time zone.
 
     Out-of-range fields roll over (``2030-02-30`` is 2 March, hour 25 is the next
-    day), unpadded fields are accepted and text after the seconds is ignored; the
-    wall-clock time is then placed in the session time zone. Returns TIMESTAMP, or
-    NULL when the text does not start with six numbers in that shape.
+    day), as a lenient calendar does.
     """
-    parts = [F.regexp_extract(text, _LENIENT, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
+    year, month, day, hour, minute, second = [F.get(parts, i).try_cast("int") for i in range(6)]
     start_of_year = F.try_make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     wall = F.timestamp_add("MONTH", month - 1, start_of_year)
     wall = F.timestamp_add("DAY", day - 1, wall)
     wall = F.timestamp_add("SECOND", hour * 3600 + minute * 60 + second, wall)
-    return F.when(text.rlike(_LENIENT), wall.cast("timestamp"))
+    return wall.cast("timestamp")
+
+
+def parse_timestamp_lenient(text: Column) -> Column:
+    """Instant of a ``y-M-d H:m:s`` text read leniently in the session time zone.
+
+    Unpadded fields are accepted, text after the seconds is ignored and
+    out-of-range fields roll over. NULL when the text does not start with six
+    numbers in that shape.
+    """
+    return timestamp_from_lenient_parts(lenient_parts(text))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

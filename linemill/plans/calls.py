@@ -22,7 +22,8 @@ from linemill.functions.times import (
     epoch_to_date,
     epoch_to_timestamp_ntz,
     parse_epoch_seconds,
-    parse_timestamp_lenient,
+    lenient_parts,
+    timestamp_from_lenient_parts,
     whole_minutes,
 )
 from linemill.operators.aggregates import approx_distinct_by
@@ -162,8 +163,15 @@ def heavy_callers_lenient(lines: DataFrame, min_minutes: int = HEAVY_MINUTES) ->
     six numbers still fails the job.
     """
     rec = _records(lines, ()).where(_is_flagged(F.col("flag")))
-    start = parse_timestamp_lenient(F.col("call_start"))
-    end = parse_timestamp_lenient(F.col("call_end"))
+    rec = with_columns_once(rec, {"start_p": lenient_parts(F.col("call_start")), "end_p": lenient_parts(F.col("call_end"))})
+    rec = with_columns_once(
+        rec,
+        {
+            "start_t": timestamp_from_lenient_parts(F.col("start_p")),
+            "end_t": timestamp_from_lenient_parts(F.col("end_p")),
+        },
+    )
+    start, end = F.col("start_t"), F.col("end_t")
     seconds = F.unix_seconds(end) - F.unix_seconds(start)
     seconds = require(start.isNotNull() & end.isNotNull(), seconds, "unreadable time on a flagged call record",
                       F.concat_ws("|", "call_start", "call_end"))

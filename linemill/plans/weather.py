@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from linemill.functions.numbers import float_text, java_trim, parse_decimal
 from linemill.operators.aggregates import last_by
 from linemill.operators.filters import tag_thresholds
-from linemill.operators.transforms import format_report
+from linemill.operators.transforms import format_report, with_columns_once
 from linemill.plans.tables import line_table
 from linemill.sources.fixed_width import read_fixed_width
 from linemill.sources.lines import read_lines
@@ -46,11 +46,12 @@ MISSING_MARKER = "-9999.0"
 def _sliced(lines: DataFrame, order: str) -> DataFrame:
     keep = tuple(dict.fromkeys([order, "line_id", "file_name", "value"]))
     out = read_fixed_width(lines, LAYOUT, keep=keep)
-    return out.withColumns(
+    return with_columns_once(
+        out,
         {
             "t_max": parse_decimal(F.col("t_max_text"), "float"),
             "t_min": parse_decimal(F.col("t_min_text"), "float"),
-        }
+        },
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.checks import require
 from linemill.functions.text import whitespace_tokens
+from linemill.operators.transforms import with_columns_once
 
 
 def read_pairs(
@@ -25,7 +26,9 @@ def read_pairs(
     rows. A line with an odd number of tokens fails the job: the check sits inside
     the exploded array, so no optimisation can skip it.
     """
-    tokens = whitespace_tokens(F.col(text))
+    carried = [c for c in keep if c in lines.columns]
+    narrow = with_columns_once(lines.select(*dict.fromkeys(carried + [text])), {"_tokens": whitespace_tokens(F.col(text))})
+    tokens = F.col("_tokens")
     n = F.size(tokens)
     pairs = F.transform(
         F.sequence(F.lit(1), F.greatest(n / 2, F.lit(1)).cast("int")),
@@ -37,8 +40,7 @@ def read_pairs(
     )
     pairs = F.when(n == 0, F.array().cast(pairs_type(first, second))).otherwise(pairs)
     checked = require(n % 2 == 0, pairs, "odd number of tokens on line", F.col(text))
-    carried = [c for c in keep if c in lines.columns]
-    return lines.select(*carried, F.inline(checked))
+    return narrow.select(*carried, F.inline(checked))
 
 
 def pairs_type(first: str, second: str) -> str:
