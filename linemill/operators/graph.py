@@ -1,21 +1,27 @@
 """Reachability over a directed edge table, by breadth-first joins.
 
-Each round joins the newest frontier with the edge table, keeps only pairs not
-reached before (an anti-join), and adds them to the reached set. A pair enters
-at the round of its shortest path, so the round number is its distance, and a
-cycle ends once it adds nothing new. The driver only counts the frontier per
-round; all pairs stay on the executors.
-
-Each round's new pairs are hash-partitioned on (source, target) and
-checkpointed once. A checkpointed DataFrame keeps that partitioning, so the
-anti-join against the union of earlier rounds needs no new shuffle of the reached
-set, no pair is written twice, and lineage stays one round long.
+A shortest path from P to any node D passes only through nodes that have
+outgoing edges, so the iteration runs over *inner* edges alone (edges whose
+target is itself a source), which in a family tree of listings is a small part
+of all edges. Each round joins the newest frontier with the inner edges, keeps
+the pairs not reached before (an anti-join) and adds them to the reached set; a
+pair enters at the round of its shortest path, so the round number is its
+distance, and a cycle ends once it adds nothing new. One final join then hangs
+every edge below each reached source: dist(P, D) = min over Q of
+dist(P, Q) + 1, with dist(P, P) = 0.
+
+The driver only counts each round's new pairs; all pairs stay on the
+executors. Each round's new pairs are hash-partitioned on (source, target) and
+checkpointed once into ``spark.checkpoint.dir``, so the anti-join needs no new
+shuffle of earlier rounds, nothing is written twice, and lineage stays one
+round long.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 
 def _require_checkpoint_dir(df: DataFrame) -> None:
@@ -27,28 +33,29 @@ def _require_checkpoint_dir(df: DataFrame) -> None:
         )
 
 
-def reachability(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    max_rounds: int | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
-    """All pairs (src, dst) with a path of one or more edges, and its shortest length.
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` reliably, computing it once.
 
-    Returns columns ``src``, ``dst`` (renamed from the given names) and ``distance``
-    (INT). Duplicate edges count once. ``max_rounds`` stops early for graphs known
-    to be shallow; by default rounds continue until no new pair appears.
+    An eager checkpoint of an unpersisted plan runs it twice (once to count, once
+    to write the files); persisting first lets the write read the computed rows.
     """
-    _require_checkpoint_dir(edges)
-    spark = edges.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull()
-    )
-    e = e.distinct().repartition(n, "src").checkpoint()
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
+def _union(pieces: list[DataFrame]) -> DataFrame:
+    out = pieces[0]
+    for p in pieces[1:]:
+        out = out.unionByName(p)
+    return out
+
 
-    first = e.withColumn("distance", F.lit(1)).repartition(n, "src", "dst").checkpoint()
+def inner_closure(edges: DataFrame, partitions: int, max_rounds: int | None = None) -> DataFrame:
+    """Shortest distances (src, dst, distance) over ``edges`` (src, dst), distinct, no NULLs."""
+    n = partitions
+    first = _materialise(edges.withColumn("distance", F.lit(1)).repartition(n, "src", "dst"))
     pieces = [first]
     frontier = first
     rounds = 1
@@ -56,13 +63,13 @@ def reachability(
         rounds += 1
         step = (
             frontier.select(F.col("src").alias("origin"), F.col("dst").alias("via"))
-            .join(e.select(F.col("src").alias("via"), F.col("dst").alias("next")), "via")
+            .join(edges.select(F.col("src").alias("via"), F.col("dst").alias("next")), "via")
             .select(F.col("origin").alias("src"), F.col("next").alias("dst"))
             .distinct()
         )
         seen = _union(pieces).select("src", "dst")
         new = step.join(seen, ["src", "dst"], "left_anti").withColumn("distance", F.lit(rounds))
-        new = new.repartition(n, "src", "dst").checkpoint()
+        new = _materialise(new.repartition(n, "src", "dst"))
         if new.isEmpty():
             break
         pieces.append(new)
@@ -70,8 +77,36 @@ def reachability(
     return _union(pieces)
 
 
-def _union(pieces: list[DataFrame]) -> DataFrame:
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
+def reachability(
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    max_rounds: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """All pairs (src, dst) joined by a path of one or more edges, with its shortest length.
+
+    Returns columns ``src``, ``dst`` (renamed from the given names) and ``distance``
+    (INT). Duplicate edges count once. ``max_rounds`` stops early for graphs known
+    to be shallow; by default rounds continue until no new pair appears.
+    """
+    _require_checkpoint_dir(edges)
+    spark = edges.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()
+    )
+    e = _materialise(e.distinct().repartition(n, "src"))
+    sources = e.select("src").distinct()
+    inner = e.join(sources.withColumnRenamed("src", "dst"), "dst", "left_semi").select("src", "dst")
+    inner = _materialise(inner.repartition(n, "src"))
+
+    if inner.isEmpty():
+        anchors = sources.select("src", F.col("src").alias("via"), F.lit(0).alias("distance"))
+    else:
+        closure = inner_closure(inner, n, None if max_rounds is None else max_rounds - 1)
+        anchors = sources.select("src", F.col("src").alias("via"), F.lit(0).alias("distance")).unionByName(
+            closure.select("src", F.col("dst").alias("via"), "distance")
+        )
+    hung = anchors.join(e.select(F.col("src").alias("via"), F.col("dst").alias("dst")), "via")
+    return hung.groupBy("src", "dst").agg((F.min("distance") + 1).cast("int").alias("distance"))
