@@ -118,24 +118,26 @@ def start_daily_call_minutes(
 ) -> StreamingQuery:
     """Flagged calls and minutes per caller and start day, in event time.
 
-    The watermark trails the greatest call start seen by ``lateness``: a line at
-    most that late still counts, a day's state is dropped once the watermark has
-    passed its end, and its last published row is then final.
+    The event time of a call is the start of its day (wall-clock time read as
+    UTC), and the watermark trails the latest such day by ``lateness``. A line at
+    most ``lateness`` behind the greatest call start seen always counts; a day's
+    state is dropped once the stream has passed the end of that day by
+    ``lateness``, and its last published row is then final. Grouping on the day
+    itself keeps the state key small and lets Spark evict whole days.
     """
     lines = line_stream(spark, source_dir, max_files_per_trigger)
-    flagged = calls.flagged_calls(lines).withColumns(
-        {
-            "call_date": epoch_to_date(F.col("start_s")),
-            # The wall-clock start read as UTC: a zone-free event time.
-            "event_time": F.timestamp_seconds(F.col("start_s")),
-        }
+    flagged = calls.flagged_calls(lines).withColumn(
+        "day_start", F.timestamp_seconds(F.col("start_s") - F.pmod(F.col("start_s"), F.lit(86400)))
     )
     daily = (
-        flagged.withWatermark("event_time", lateness)
-        .groupBy("from_phone", "call_date", F.window("event_time", "1 day"))
+        flagged.withWatermark("day_start", lateness)
+        .groupBy("from_phone", "day_start")
         .agg(F.count(F.lit(1)).alias("calls"), F.sum("minutes").alias("minutes"))
     )
-    writer = changelog_writer(output_dir, lambda b: b.select("from_phone", "call_date", "calls", "minutes"))
+    writer = changelog_writer(
+        output_dir,
+        lambda b: b.select("from_phone", epoch_to_date(F.unix_seconds("day_start")).alias("call_date"), "calls", "minutes"),
+    )
     return _start(daily, "update", checkpoint_dir, writer, processing_time, "daily_call_minutes")
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs: restart without loss or double counting, harmless replays."""
 
 import os
+import time
 
 import pytest
 
@@ -22,6 +23,10 @@ def _write_files(spark, folder, lines, per_file, start=0):
         part = [f for f in os.listdir(path + ".tmp") if f.startswith("part-")][0]
         os.rename(os.path.join(path + ".tmp", part), path + ".parquet")
         paths.append(path + ".parquet")
+    # Files arrive in line order: later lines get later modification times.
+    base = time.time() - 3600
+    for j, path in enumerate(paths):
+        os.utime(path, (base + start + j, base + start + j))
     return paths
 
 
@@ -75,9 +80,11 @@ CDR = [
     "0100|0900|2020-01-01 23:30:00|2020-01-02 00:30:00|1",
     "0101|0900|2020-01-01 08:00:00|2020-01-01 09:30:40|1",
     "0102|0900|not a time|not a time|0",
-    "0101|0900|2020-01-12 10:01:30|2020-01-12 10:00:00|1",
+    "0101|0900|2020-01-07 10:01:30|2020-01-07 10:00:00|1",
     "0103|0900|2020-01-03 08:00:00|2020-01-03 09:01:00|1",
     "0101|0900|2020-01-20 10:00:00|2020-01-20 10:00:00|1",
+    "0103|0900|2020-01-14 09:00:00|2020-01-14 09:10:00|1",
+    "0101|0900|2020-01-21 10:00:00|2020-01-21 09:00:00|1",
     "0101|0900|2020-01-01 10:00:00|2020-01-01 10:00:00|1",
 ]
 
@@ -89,7 +96,9 @@ def test_heavy_callers_enter_and_leave(spark, scratch):
     got = sorted(map(tuple, S.read_heavy_callers(spark, f"{scratch}/o").collect()))
     assert got == sorted(map(tuple, calls.heavy_callers(make_lines(spark, CDR)).collect()))
     log = spark.read.parquet(f"{scratch}/o").where("from_phone = '0101'").orderBy("batch_id").collect()
-    assert [r.heavy for r in log][:2] == [True, True] and log[1].minutes == 89
+    # 0101 enters the set, then leaves it after a call that ends before it starts.
+    assert [r.minutes for r in log] == [90, 89, 89, 29, 29]
+    assert [r.heavy for r in log] == [True, True, True, False, False]
 
 
 def test_daily_minutes_with_lateness(spark, scratch):
@@ -97,8 +106,8 @@ def test_daily_minutes_with_lateness(spark, scratch):
     _write_files(spark, src, CDR, per_file=1)
     run_until_caught_up(S.start_daily_call_minutes(spark, src, f"{scratch}/o", f"{scratch}/c", max_files_per_trigger=1))
     got = sorted(map(tuple, S.read_daily_call_minutes(spark, f"{scratch}/o").collect()))
-    # The last line is 19 days behind the latest start seen, so it may be dropped;
-    # every other line counts.
+    # The last line is 19 days behind the latest start seen and is dropped; every
+    # other line is at most 7 days late (the 14th arrives 6 days late) and counts.
     want = sorted(map(tuple, calls.daily_call_minutes(make_lines(spark, CDR[:-1])).collect()))
     assert got == want
 
