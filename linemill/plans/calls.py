@@ -154,13 +154,13 @@ def duplicate_call_lines(lines: DataFrame) -> DataFrame:
 
 
 def heavy_callers_lenient(lines: DataFrame, min_minutes: int = HEAVY_MINUTES) -> DataFrame:
-    """(from_phone, minutes) with the original job's lenient time reading.
+    """(from_phone, minutes) with lenient time reading in the session time zone.
 
     Times are read leniently (``2030-02-30`` rolls over to 2 March, unpadded fields
     and trailing text are accepted) as wall-clock times in the session time zone,
-    so a call across a daylight-saving change gains or loses an hour, as it did on
-    the machine of the original job. A flagged time that does not even start with
-    six numbers still fails the job.
+    so a call across a daylight-saving change gains or loses an hour, as on a
+    machine whose local clock observes it. A flagged time that does not even
+    start with six numbers still fails the job.
     """
     rec = _records(lines, ()).where(_is_flagged(F.col("flag")))
     rec = with_columns_once(rec, {"start_p": lenient_parts(F.col("call_start")), "end_p": lenient_parts(F.col("call_end"))})

@@ -5,7 +5,7 @@ Layout (0-based, end exclusive): station [0,5), date [6,14), daily maximum
 shorter than 53 characters, or one whose two temperature fields do not read as
 decimal numbers, is skipped; header lines drop out that way. The date is never
 validated. A seven-character ``-9999.0`` missing marker loses its sign in the
-six-character slice and reads as 9999.0, exactly as the original job reads it;
+six-character slice and reads as 9999.0, which is how this layout reads it;
 ``weather_missing_value_counts`` reports how often that happens.
 
 "The last reading wins" means the greatest ``line_id``: later files such as
@@ -89,7 +89,7 @@ def hot_cold_days(lines: DataFrame, order: str = "line_id") -> DataFrame:
     """(date, label, temperature): per date and label, the value of the latest qualifying line.
 
     Both thresholds are strict and independent, so a date can be hot and cold;
-    NaN is neither. Stations are merged, as in the original job.
+    NaN is neither. Stations are merged: the key is the date alone.
     """
     labelled = _labelled(lines, order, ("date", order))
     return last_by(labelled, ["date", "label"], "temperature", order).select("date", "label", "temperature")

@@ -74,3 +74,16 @@ def test_lenient_times_roll_over(spark):
 def test_approx_callers(spark):
     lines = make_lines(spark, CDR + ["0104|0900|x|y|1"])
     assert dict(calls.approx_callers_per_callee(lines).collect()) == {"0900": 4.0}
+
+
+def test_lenient_times_follow_session_zone(spark):
+    lines = make_lines(spark, ["0300|0900|2021-03-14 01:30:00|2021-03-14 03:30:00|1"])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        lenient = dict(calls.heavy_callers_lenient(lines).collect())
+        strict = dict(calls.heavy_callers(lines).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    # The clocks jump forward at 02:00: one hour passes, two hours of wall clock.
+    assert lenient == {"0300": 60} and strict == {"0300": 120}
