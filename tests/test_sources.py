@@ -86,3 +86,17 @@ def test_key_value_sink_and_read_lines_round_trip(spark, scratch):
     assert _read_output(f"{scratch}/kv") == ["a\t1", "b\t2", "é\t3"]
     back = read_lines(spark, f"{scratch}/kv").select(F.split("value", "\t").alias("p"))
     assert sorted((r.p[0], int(r.p[1])) for r in back.collect()) == [("a", 1), ("b", 2), ("é", 3)]
+
+
+def test_command_line_jobs(spark, scratch):
+    from linemill.__main__ import main
+
+    _write_text(f"{scratch}/in", "cdr.txt", ["0100|0900|2020-01-01 23:30:00|2020-01-02 00:30:00|1"])
+    assert main(["heavy_callers", f"{scratch}/in", f"{scratch}/out"]) == 0
+    assert _read_output(f"{scratch}/out") == ["0100\t60"]
+    # Made-up key file for the test.
+    with open(f"{scratch}/key", "w") as f:
+        f.write("0123456789abcdef\n")
+    _write_text(f"{scratch}/p", "p.txt", ["1,Zoë,d,p,e,s,F,Asthma,60"])
+    assert main(["deidentify_records", f"{scratch}/p", f"{scratch}/po", "--key-file", f"{scratch}/key"]) == 0
+    assert _read_output(f"{scratch}/po")[0].split(",")[1] == "I0Tk4bsWCQuMyT8edIT3pg=="
