@@ -31,7 +31,8 @@ from linemill.operators.filters import having_at_least
 from linemill.operators.transforms import with_columns_once
 from linemill.plans.tables import line_table
 from linemill.sources.delimited import read_delimited
-from linemill.sources.lines import read_lines
+from linemill.sources.lines import read_line_table, read_lines
+from linemill.sources.tables import write_table
 from linemill.sources.sinks import write_key_value
 
 TABLE = "call_lines"
@@ -179,6 +180,13 @@ def heavy_callers_lenient(lines: DataFrame, min_minutes: int = HEAVY_MINUTES) ->
     return having_at_least(totals, "minutes", min_minutes)
 
 
+def run_parse_call_records(spark: SparkSession, lines_path: str, typed_path: str, quarantine_path: str) -> None:
+    """Write the typed call table of a line table and, apart, lines with fewer than five fields."""
+    lines = read_line_table(spark, lines_path)
+    write_table(parse_call_records(lines), typed_path)
+    write_table(call_record_quarantine(lines), quarantine_path)
+
+
 def run_heavy_callers(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Read call files, write ``from_phone<TAB>minutes`` sorted by phone; fail if the output exists."""
     write_key_value(heavy_callers(read_lines(spark, input_path)), output_path, "from_phone", "minutes")

@@ -22,7 +22,8 @@ from linemill.operators.transforms import with_columns_once
 from linemill.operators.aggregates import approx_distinct_by, count_by, count_distinct_by, count_invalid
 from linemill.plans.tables import line_table
 from linemill.sources.delimited import read_delimited
-from linemill.sources.lines import read_lines
+from linemill.sources.lines import read_line_table, read_lines
+from linemill.sources.tables import write_table
 from linemill.sources.sinks import write_key_value
 
 TABLE = "listen_lines"
@@ -105,6 +106,18 @@ def approx_tracks_per_user(lines: DataFrame, lg_config_k: int = 14) -> DataFrame
     return approx_distinct_by(valid_listens(lines), "user_id", "track_id", "tracks_estimate", lg_config_k=lg_config_k)
 
 
+def run_parse_listen_log(spark: SparkSession, lines_path: str, valid_path: str, invalid_path: str) -> DataFrame:
+    """Write valid records of a line table as a typed table and invalid lines apart.
+
+    Returns the one-row invalid-record count.
+    """
+    lines = read_line_table(spark, lines_path)
+    parsed = parse_listen_log(lines)
+    write_table(parsed.where("valid").select("line_id", "user_id", "track_id"), valid_path)
+    write_table(invalid_listen_lines(lines), invalid_path)
+    return listen_invalid_count(lines)
+
+
 def run_unique_listeners(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Read log files, write ``track_id<TAB>listeners`` sorted by track_id; fail if the output exists.
 

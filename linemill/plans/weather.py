@@ -23,7 +23,8 @@ from linemill.operators.filters import tag_thresholds
 from linemill.operators.transforms import format_report, with_columns_once
 from linemill.plans.tables import line_table
 from linemill.sources.fixed_width import read_fixed_width
-from linemill.sources.lines import read_lines
+from linemill.sources.lines import read_line_table, read_lines
+from linemill.sources.tables import append_slice, write_table
 from linemill.sources.sinks import write_lines
 
 TABLE = "weather_lines"
@@ -172,6 +173,33 @@ def weather_missing_value_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+# Table jobs ------------------------------------------------------------------
+
+
+def run_parse_weather_readings(spark: SparkSession, lines_path: str, readings_path: str, rejects_path: str) -> None:
+    """Write the typed readings of a line table and, apart, its rejected lines."""
+    lines = read_line_table(spark, lines_path)
+    write_table(parse_weather_readings(lines), readings_path)
+    write_table(weather_rejects(lines), rejects_path)
+
+
+def upsert_readings_table(spark: SparkSession, table_dir: str, lines: DataFrame) -> None:
+    """Merge the readings of ``lines`` into the current-readings table at ``table_dir``.
+
+    The table is a set of slices; each call adds one slice holding the latest
+    reading per (station, date) of ``lines``. ``read_readings_table`` keeps the
+    greatest line_id per key over all slices, so a later line replaces an earlier
+    one, an earlier never replaces a later, and re-running on the same lines
+    changes nothing. The streaming job writes the same layout.
+    """
+    append_slice(latest_weather_readings(lines), table_dir)
+
+
+def read_readings_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(station, date, line_id, t_max, t_min): the current reading per station and day."""
+    return latest_readings(spark.read.parquet(table_dir))
+
+
 # File-to-file job ----------------------------------------------------------
 
 

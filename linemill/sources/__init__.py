@@ -5,8 +5,11 @@ from linemill.sources.fixed_width import read_fixed_width
 from linemill.sources.lines import LINE_COLUMNS, read_line_table, read_lines, spread
 from linemill.sources.pairs import read_pairs
 from linemill.sources.sinks import write_delimited, write_key_value, write_lines
+from linemill.sources.tables import append_slice, write_table
 
 __all__ = [
+    "append_slice",
+    "write_table",
     "LINE_COLUMNS",
     "read_delimited",
     "read_fixed_width",

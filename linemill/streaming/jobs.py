@@ -193,7 +193,7 @@ def start_latest_weather_readings(
 
 def read_current_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     """(station, date, line_id, t_max, t_min): the current reading per station and day."""
-    return weather.latest_readings(spark.read.parquet(table_dir))
+    return weather.read_readings_table(spark, table_dir)
 
 
 # Patient records -----------------------------------------------------------

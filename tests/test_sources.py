@@ -100,3 +100,34 @@ def test_command_line_jobs(spark, scratch):
     _write_text(f"{scratch}/p", "p.txt", ["1,Zoë,d,p,e,s,F,Asthma,60"])
     assert main(["deidentify_records", f"{scratch}/p", f"{scratch}/po", "--key-file", f"{scratch}/key"]) == 0
     assert _read_output(f"{scratch}/po")[0].split(",")[1] == "I0Tk4bsWCQuMyT8edIT3pg=="
+
+
+def test_typed_tables_and_rejects(spark, scratch):
+    from linemill.plans import calls
+
+    lines = make_lines(spark, ["0100|0900|2020-01-01 23:30:00|2020-01-02 00:30:00|1", "0101|0900", "7|50|0|1|0", "9|50|0|1|"])
+    lines.write.parquet(f"{scratch}/lines")
+    calls.run_parse_call_records(spark, f"{scratch}/lines", f"{scratch}/typed", f"{scratch}/quarantine")
+    assert spark.read.parquet(f"{scratch}/typed").count() == 4
+    assert sorted(r.line_id for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == [2, 4]
+    listen = make_lines(spark, ["7|50|0|1|0", "9|50|0|1|", "8|6|0|0|0"])
+    listen.write.parquet(f"{scratch}/listen")
+    invalid = listens.run_parse_listen_log(spark, f"{scratch}/listen", f"{scratch}/valid", f"{scratch}/invalid")
+    assert invalid.first().invalid_records == 1
+    assert spark.read.parquet(f"{scratch}/valid").count() == 2
+    assert [r.line_id for r in spark.read.parquet(f"{scratch}/invalid").collect()] == [2]
+
+
+def test_readings_upsert_table(spark, scratch):
+    first = make_lines(spark, [
+        "00001 20200101                            3.0    -0.5",
+        "00002 20200101                           41.0    11.0",
+    ])
+    later = make_lines(spark, ["00001 20200101                            3.0    -1.5"]).selectExpr(
+        "line_id + 10 AS line_id", "file_name", "line_no", "value")
+    table = f"{scratch}/readings"
+    weather.upsert_readings_table(spark, table, first)
+    weather.upsert_readings_table(spark, table, later)
+    weather.upsert_readings_table(spark, table, first)  # re-running older lines changes nothing
+    out = {(r.station, r.date): (r.line_id, r.t_min) for r in weather.read_readings_table(spark, table).collect()}
+    assert out == {("00001", "20200101"): (11, -1.5), ("00002", "20200101"): (2, 11.0)}
