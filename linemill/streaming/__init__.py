@@ -21,6 +21,7 @@ from linemill.streaming.jobs import (
     start_hot_cold_days,
     start_latest_weather_readings,
     start_listen_invalid_count,
+    start_listening_log_jobs,
     start_unique_listeners,
     start_word_count,
     read_daily_call_minutes,
@@ -51,6 +52,7 @@ __all__ = [
     "start_hot_cold_days",
     "start_latest_weather_readings",
     "start_listen_invalid_count",
+    "start_listening_log_jobs",
     "start_unique_listeners",
     "start_word_count",
 ]

@@ -84,6 +84,24 @@ def start_listen_invalid_count(
     return _start(total, "update", checkpoint_dir, changelog_writer(output_dir), processing_time, "listen_invalid_count")
 
 
+def start_listening_log_jobs(
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
+    max_files_per_trigger: int | None = None, processing_time: str | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the distinct-listener job and the invalid-record count on one source.
+
+    Outputs go to ``<output_dir>/listeners`` and ``<output_dir>/invalid``, with
+    checkpoints beside each other under ``checkpoint_dir``.
+    """
+    listeners = start_unique_listeners(
+        spark, source_dir, f"{output_dir}/listeners", f"{checkpoint_dir}/listeners", max_files_per_trigger, processing_time
+    )
+    invalid = start_listen_invalid_count(
+        spark, source_dir, f"{output_dir}/invalid", f"{checkpoint_dir}/invalid", max_files_per_trigger, processing_time
+    )
+    return listeners, invalid
+
+
 def read_listen_invalid_count(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row (invalid_records) as of the last completed batch."""
     return read_changelog(spark, output_dir, [], ["invalid_records"])
