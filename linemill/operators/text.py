@@ -11,11 +11,23 @@ from linemill.functions.text import boundary_tokens, utf16_length, whitespace_to
 
 
 def tokenize_boundaries(
-    df: DataFrame, text: str = "value", keep: Sequence[str] = ("line_id",), word: str = "word", position: str | None = None
+    df: DataFrame,
+    text: str = "value",
+    keep: Sequence[str] = ("line_id",),
+    word: str = "word",
+    position: str | None = None,
+    split_pattern: str | None = None,
 ) -> DataFrame:
-    """Word-boundary tokens of ``text``; ``position`` (from 1) numbers them per row."""
+    """Word-boundary tokens of ``text``; ``position`` (from 1) numbers them per row.
+
+    ``split_pattern`` replaces the built-in tokens by the non-empty pieces of a
+    Java-regex split (for example ``\\s*\\b\\s*``, whose ``\\b`` depends on the JDK).
+    """
     carried = [c for c in keep if c in df.columns]
-    tokens = boundary_tokens(F.col(text))
+    if split_pattern is None:
+        tokens = boundary_tokens(F.col(text))
+    else:
+        tokens = F.filter(F.split(F.col(text), split_pattern), lambda t: F.length(t) > 0)
     if position is None:
         return df.select(*carried, F.explode(tokens).alias(word))
     out = df.select(*carried, F.posexplode(tokens).alias("_pos", word))

@@ -208,7 +208,7 @@ def run_hot_cold_days(spark: SparkSession, input_path: str, output_path: str) ->
 
     Without line ids, "latest" is the reading order of the files (path, offset, row).
     """
-    days = hot_cold_days(read_lines(spark, input_path), order="line_pos")
+    days = hot_cold_days(read_lines(spark, input_path, with_position=True), order="line_pos")
     days = days.withColumn("temperature", float_text(F.col("temperature")))
     report = format_report(days, ["date", "label"], "temperature").select(F.concat_ws("\t", "key", "value").alias("line"))
     write_lines(report, output_path, "line", ["line"])

@@ -26,21 +26,24 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
     """One row per line of the text files at ``path`` (file, folder or glob).
 
-    Columns: ``file_name``, ``line_pos`` (a struct that sorts in reading order:
-    file, byte offset of the split, row within the split) and ``value``.
+    Columns: ``file_name`` and ``value``. With ``with_position``, also
+    ``line_pos``, a struct that sorts in reading order (file, byte offset of the
+    split, row within the split), for jobs that keep the last line seen.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row"),
-        ).alias("line_pos"),
-        F.col("value"),
-    )
+    df = spark.read.text(path)
+    cols = [F.col("_metadata.file_path").alias("file_name")]
+    if with_position:
+        cols.append(
+            F.struct(
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("block_start"),
+                F.monotonically_increasing_id().alias("row"),
+            ).alias("line_pos")
+        )
+    return df.select(*cols, F.col("value"))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = "line_id") -> DataFrame:

@@ -69,3 +69,11 @@ def test_word_document_frequency(spark):
 def test_frequent_words_threshold_is_inclusive(spark):
     lines = make_lines(spark, ["a a a b b c"])
     assert dict(prose.frequent_words(lines, 2).collect()) == {"a": 3, "b": 2}
+
+
+def test_caller_chosen_split_pattern(spark):
+    from linemill.operators.text import tokenize_boundaries
+
+    lines = make_lines(spark, ["Go go, go.", "x, (y)"])
+    out = [r.word for r in tokenize_boundaries(lines, split_pattern=r"\s*\b\s*", position="n").orderBy("line_id", "n").collect()]
+    assert out == ["Go", "go", ",", "go", ".", "x", ", (", "y", ")"]
