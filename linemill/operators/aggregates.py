@@ -51,7 +51,12 @@ def count_distinct_by(df: DataFrame, keys: str | Sequence[str], col: str, name:
 
 
 def approx_distinct_by(
-    df: DataFrame, keys: str | Sequence[str], col: str, name: str | None = None, lg_config_k: int = 14
+    df: DataFrame,
+    keys: str | Sequence[str],
+    col: str,
+    name: str | None = None,
+    lg_config_k: int = 14,
+    buckets: int = 64,
 ) -> DataFrame:
     """Estimated number of distinct non-NULL ``col`` values per key, as a double.
 
@@ -59,11 +64,19 @@ def approx_distinct_by(
     keeps a list of value hashes, which counts small groups almost exactly; a
     large key switches to 2^lg_config_k registers (16 KiB at the default 14, a
     relative standard error of about 0.8%), however many values it holds.
-    Partial sketches merge on the map side, so a hot key ships one sketch per task.
+
+    Values are first split into ``buckets`` by their hash and sketched per (key,
+    bucket); the bucket sketches hold disjoint values, so their union is the
+    key's sketch. A key present in every map task (or the single group of a
+    global estimate) thus merges its partial sketches on ``buckets`` reducers
+    instead of one.
     """
-    grouped = df.groupBy(*_keys(keys)) if keys else df.groupBy()
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k))
-    return grouped.agg(estimate.cast("double").alias(name or col))
+    keys = _keys(keys) if keys else []
+    bucket = F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).alias("_bucket")
+    partial = df.groupBy(*keys, bucket).agg(F.hll_sketch_agg(F.col(col), lg_config_k).alias("_sketch"))
+    merged = partial.groupBy(*keys) if keys else partial.groupBy()
+    estimate = F.hll_sketch_estimate(F.hll_union_agg(F.col("_sketch")))
+    return merged.agg(estimate.cast("double").alias(name or col))
 
 
 def last_by(df: DataFrame, keys: str | Sequence[str], col: str | Sequence[str], order: str, name: str | None = None) -> DataFrame:
