@@ -104,9 +104,13 @@ def hot_cold_days_by_station(lines: DataFrame, order: str = "line_id") -> DataFr
 
 
 def hot_cold_day_counts_by_month(lines: DataFrame) -> DataFrame:
-    """(month, label, days): distinct labelled dates per yyyyMM prefix of the date."""
-    days = hot_cold_days(lines).select(F.substring("date", 1, 6).alias("month"), "label", "date")
-    return days.groupBy("month", "label").agg(F.count_distinct("date").alias("days"))
+    """(month, label, days): distinct labelled dates per yyyyMM prefix of the date.
+
+    The hot and cold day result has one row per (date, label), so counting its
+    rows per month counts distinct dates without another distinct shuffle.
+    """
+    days = hot_cold_days(lines).select(F.substring("date", 1, 6).alias("month"), "label")
+    return days.groupBy("month", "label").agg(F.count(F.lit(1)).alias("days"))
 
 
 def hot_cold_report_lines(lines: DataFrame) -> DataFrame:
