@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.text import boundary_tokens
 from linemill.operators.aggregates import approx_distinct_by, count_by
 from linemill.operators.filters import having_at_least
 from linemill.operators.text import tokenize_boundaries, tokenize_whitespace
@@ -65,7 +66,8 @@ def file_vocabulary_size(lines: DataFrame) -> DataFrame:
     Lines without tokens are kept by an outer explode; the first token slot of
     each line counts the line itself.
     """
-    exploded = lines.select("file_name", F.posexplode_outer(_tokens()).alias("pos", "word"))
+    tokens = boundary_tokens(F.col("value"))
+    exploded = lines.select("file_name", F.posexplode_outer(tokens).alias("pos", "word"))
     return exploded.groupBy("file_name").agg(
         F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("lines"),
         F.count("word").alias("tokens"),
@@ -73,12 +75,6 @@ def file_vocabulary_size(lines: DataFrame) -> DataFrame:
     )
 
 
-def _tokens():
-    from linemill.functions.text import boundary_tokens
-
-    return boundary_tokens(F.col("value"))
-
-
 def frequent_words(lines: DataFrame, min_count: int = 100) -> DataFrame:
     """(word, count) for tokens occurring at least ``min_count`` times."""
     return having_at_least(word_count(lines), "count", min_count)

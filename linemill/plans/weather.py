@@ -76,7 +76,8 @@ def weather_rejects(lines: DataFrame) -> DataFrame:
     return s.select("line_id", "file_name", reason.alias("reason"), "value").where(F.col("reason").isNotNull())
 
 
-def _labelled(lines: DataFrame, order: str, keep: tuple[str, ...]) -> DataFrame:
+def labelled_readings(lines: DataFrame, order: str, keep: tuple[str, ...]) -> DataFrame:
+    """(keep..., label, temperature): one row per threshold a readable line crosses."""
     readings = _readable(_sliced(lines, order))
     t_max, t_min = F.col("t_max"), F.col("t_min")
     rules = [
@@ -92,13 +93,13 @@ def hot_cold_days(lines: DataFrame, order: str = "line_id") -> DataFrame:
     Both thresholds are strict and independent, so a date can be hot and cold;
     NaN is neither. Stations are merged: the key is the date alone.
     """
-    labelled = _labelled(lines, order, ("date", order))
+    labelled = labelled_readings(lines, order, ("date", order))
     return last_by(labelled, ["date", "label"], "temperature", order).select("date", "label", "temperature")
 
 
 def hot_cold_days_by_station(lines: DataFrame, order: str = "line_id") -> DataFrame:
     """(station, date, label, temperature), keeping stations apart."""
-    labelled = _labelled(lines, order, ("station", "date", order))
+    labelled = labelled_readings(lines, order, ("station", "date", order))
     out = last_by(labelled, ["station", "date", "label"], "temperature", order)
     return out.select("station", "date", "label", "temperature")
 

@@ -5,10 +5,10 @@ value``), read with Structured Streaming. Every job keeps its progress and state
 in a checkpoint folder, so a stopped job resumes where it left off without losing
 or double-counting a line.
 
-Aggregating jobs publish a *changelog*: each micro-batch writes the rows it
-changed into ``<output>/batch_id=<n>``, replacing that folder if the batch is
-replayed after a failure, so a replay is harmless. The current result is the
-latest row per key (``read_changelog``).
+Aggregating jobs publish a *changelog*: each micro-batch appends the rows it
+changed to ``<output>/batch_id=<n>``. A batch replayed after a failure appends
+identical rows again, so a replay is harmless. The current result is the latest
+row per key (``read_changelog``).
 """
 
 from linemill.streaming.changelog import changelog_writer, read_changelog

@@ -1,4 +1,4 @@
-"""Changelog sink: one folder of changed rows per micro-batch, replay-safe."""
+"""Changelog sink: one folder of changed rows per micro-batch, replay-safe, append-only."""
 
 from __future__ import annotations
 
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 
 def changelog_writer(output_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch to ``<output_dir>/batch_id=<n>``.
+    """A ``foreachBatch`` function appending each batch's rows to ``<output_dir>/batch_id=<n>``.
 
-    Overwriting the batch's own folder makes a replayed batch replace, not add to,
-    what an interrupted attempt wrote. ``transform`` shapes the rows first.
+    Nothing is ever deleted. A batch replayed after a failure recomputes the same
+    rows from the same state and input and appends them again; the copies are
+    identical, so the latest row per key does not change. An attempt that died
+    before its write committed left files only under ``_temporary``, which
+    readers skip. ``transform`` shapes the rows first.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch_id={batch_id}"))
+        rows.write.mode("append").parquet(os.path.join(output_dir, f"batch_id={batch_id}"))
 
     return write
 

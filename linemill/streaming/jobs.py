@@ -176,7 +176,7 @@ def start_hot_cold_days(
     greatest line_id, so a correction arriving later replaces the earlier value
     and an older line arriving late does not."""
     lines = line_stream(spark, source_dir, max_files_per_trigger)
-    labelled = weather._labelled(lines, "line_id", ("date", "line_id"))
+    labelled = weather.labelled_readings(lines, "line_id", ("date", "line_id"))
     latest = labelled.groupBy("date", "label").agg(
         F.max_by("temperature", "line_id").alias("temperature"),
         F.max("line_id").alias("line_id"),
