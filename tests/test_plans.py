@@ -70,3 +70,24 @@ def test_each_line_is_split_once(spark, data_dir):
     for df in (listens.unique_listeners_query(spark, f"{data_dir}/sf0.001"),
                calls.heavy_callers_query(spark, f"{data_dir}/sf0.001")):
         assert _plan(df).count("split(") == 1
+
+
+AGGREGATING = [
+    ("prose", "word_count_query"), ("prose", "word_document_frequency_query"), ("weather", "hot_cold_days_query"),
+    ("patents", "sub_patent_count_query"), ("temperatures", "max_temperature_query"), ("payroll", "average_salary_query"),
+    ("listens", "unique_listeners_query"), ("listens", "approx_unique_listeners_query"), ("calls", "heavy_callers_query"),
+    ("calls", "duplicate_call_lines_query"), ("calls", "minutes_received_by_callee_query"),
+]
+
+
+@pytest.mark.parametrize("module,attr", AGGREGATING)
+def test_aggregates_combine_before_every_shuffle_on_their_keys(spark, data_dir, module, attr):
+    # A key holding a third of all rows must leave each task as one partial row:
+    # every hash exchange on the grouping keys sits above a partial aggregate.
+    mod = importlib.import_module(f"linemill.plans.{module}")
+    plan = _plan(getattr(mod, attr)(spark, f"{data_dir}/sf0.001"))
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and "line_id" not in line:
+            below = lines[i + 1] if i + 1 < len(lines) else ""
+            assert "Aggregate" in below, (line, below)
