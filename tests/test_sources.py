@@ -131,3 +131,32 @@ def test_readings_upsert_table(spark, scratch):
     weather.upsert_readings_table(spark, table, first)  # re-running older lines changes nothing
     out = {(r.station, r.date): (r.line_id, r.t_min) for r in weather.read_readings_table(spark, table).collect()}
     assert out == {("00001", "20200101"): (11, -1.5), ("00002", "20200101"): (2, 11.0)}
+
+
+def test_land_text_files_numbers_lines_across_splits(spark, scratch):
+    import random
+
+    from linemill.sources import land_text_files
+
+    rng = random.Random(4)
+    files = {}
+    for name in ["b.txt", "a.txt", "c.txt"]:
+        files[name] = [("x" * rng.randint(0, 40)) + f" line {i}" for i in range(rng.randint(50, 400))]
+        _write_text(f"{scratch}/in", name, files[name])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")  # force several splits per file
+    try:
+        landed = land_text_files(spark, f"{scratch}/in")
+        again = land_text_files(spark, f"{scratch}/in", persist=True).collect()
+        rows = landed.collect()
+        assert spark.read.text(f"{scratch}/in").rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want, n = [], 0
+    for name in sorted(files):
+        for i, text in enumerate(files[name], start=1):
+            n += 1
+            want.append((n, name, i, text))
+    got = sorted((r.line_id, os.path.basename(r.file_name), r.line_no, r.value) for r in rows)
+    assert got == want
+    assert sorted((r.line_id, r.line_no, r.value) for r in again) == [(a, c, d) for a, _, c, d in want]
