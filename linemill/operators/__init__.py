@@ -21,7 +21,13 @@ from linemill.operators.filters import (
 from linemill.operators.graph import reachability
 from linemill.operators.ordering import sort_by_key
 from linemill.operators.text import tokenize_boundaries, tokenize_whitespace
-from linemill.operators.transforms import cast_columns, encrypt_columns, format_report, with_duration_minutes
+from linemill.operators.transforms import (
+    cast_columns,
+    encrypt_columns,
+    format_report,
+    with_columns_once,
+    with_duration_minutes,
+)
 
 __all__ = [
     "approx_distinct_by",
@@ -45,5 +51,6 @@ __all__ = [
     "tokenize_boundaries",
     "tokenize_whitespace",
     "validate_field_count",
+    "with_columns_once",
     "with_duration_minutes",
 ]

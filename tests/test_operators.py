@@ -103,3 +103,15 @@ def test_fixed_width_and_pairs(spark):
     assert (out[1].x, out[1].y, out[1].line_length) == ("c", "", 3)
     pairs = read_pairs(make_lines(spark, ["k1 v1\tk2  v2", "", "k3 v3"]), "k", "v").orderBy("line_id", "pair_no")
     assert [tuple(r) for r in pairs.collect()] == [(1, 1, "k1", "v1"), (1, 2, "k2", "v2"), (3, 1, "k3", "v3")]
+
+
+def test_strict_time_functions(spark):
+    import datetime
+
+    from linemill.functions import parse_timestamp_strict, seconds_between
+
+    df = spark.createDataFrame([("2030-03-10 02:30:00", "2030-03-10 01:00:00"), ("2030-2-03 10:00:00", "x")], "a string, b string")
+    rows = df.select(parse_timestamp_strict(F.col("a")).alias("ta"), parse_timestamp_strict(F.col("b")).alias("tb")).collect()
+    assert rows[0].ta == datetime.datetime(2030, 3, 10, 2, 30) and rows[1].ta is None and rows[1].tb is None
+    secs = df.select(seconds_between(parse_timestamp_strict(F.col("a")), parse_timestamp_strict(F.col("b"))).alias("s")).first().s
+    assert secs == -5400
