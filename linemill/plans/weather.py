@@ -151,6 +151,25 @@ def upsert_readings(current: DataFrame, arriving: DataFrame) -> DataFrame:
     return latest_readings(current.select(*cols).unionByName(arriving.select(*cols)))
 
 
+def weather_corrections(lines: DataFrame) -> DataFrame:
+    """(station, date, readings, versions, first_line_id, last_line_id) for re-reported station-days.
+
+    A station-day read on two or more lines (a later correction file, or a
+    repeated line) is listed with the number of readings, the number of distinct
+    (t_max, t_min) values among them (1 when the lines only repeat), and the
+    first and last line ids; the last one is the reading that counts.
+    """
+    readings = parse_weather_readings(lines)
+    values = F.struct(F.col("t_max").cast("string"), F.col("t_min").cast("string"))
+    out = readings.groupBy("station", "date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct(values).alias("versions"),
+        F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"),
+    )
+    return out.where(F.col("readings") >= 2)
+
+
 def weather_daily_extremes(lines: DataFrame) -> DataFrame:
     """(date, stations, highest_max, lowest_min) over the current readings, NaN ignored."""
     latest = latest_weather_readings(lines)
@@ -254,6 +273,10 @@ def latest_weather_readings_query(spark: SparkSession, tables_dir: str) -> DataF
     return latest_weather_readings(_lines(spark, tables_dir))
 
 
+def weather_corrections_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_corrections(_lines(spark, tables_dir))
+
+
 def weather_daily_extremes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_daily_extremes(_lines(spark, tables_dir))
 
@@ -324,6 +347,13 @@ SELECT station, date, max(line_id) AS line_id, arg_max(t_max, line_id) AS t_max,
 FROM ({PARSE_WEATHER_READINGS_SQL}) GROUP BY station, date
 """
 
+WEATHER_CORRECTIONS_SQL = f"""
+SELECT station, date, count(*)::BIGINT AS readings,
+       count(DISTINCT CAST(t_max AS VARCHAR) || '|' || CAST(t_min AS VARCHAR))::BIGINT AS versions,
+       min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM ({PARSE_WEATHER_READINGS_SQL}) GROUP BY station, date HAVING count(*) >= 2
+"""
+
 WEATHER_DAILY_EXTREMES_SQL = f"""
 SELECT date, count(*)::BIGINT AS stations,
        max(CASE WHEN NOT isnan(t_max) THEN t_max END) AS highest_max,

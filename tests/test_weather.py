@@ -81,3 +81,10 @@ def test_float_text_is_shortest_round_trip(spark):
         want = np.format_float_positional(v, unique=True, trim="0")
         want = want if "." in want and not want.endswith(".") else want.rstrip(".") + ".0"
         assert t == want, (v, t, want)
+
+
+def test_corrections_list_re_reported_days(spark):
+    lines = make_lines(spark, FIXTURE + [FIXTURE[2]])
+    out = {(r.station, r.date): (r.readings, r.versions, r.first_line_id, r.last_line_id)
+           for r in weather.weather_corrections(lines).collect()}
+    assert out == {("00001", "20200101"): (2, 2, 1, 2), ("00001", "20200701"): (2, 1, 3, 10)}
