@@ -115,3 +115,16 @@ def test_strict_time_functions(spark):
     assert rows[0].ta == datetime.datetime(2030, 3, 10, 2, 30) and rows[1].ta is None and rows[1].tb is None
     secs = df.select(seconds_between(parse_timestamp_strict(F.col("a")), parse_timestamp_strict(F.col("b"))).alias("s")).first().s
     assert secs == -5400
+
+
+def test_bucketed_sketches_equal_single_level(spark):
+    from linemill.operators import approx_distinct_by
+
+    df = spark.range(0, 20000).selectExpr("id % 7 AS k", "id % 3001 AS v").repartition(5)
+    one = dict(approx_distinct_by(df, "k", "v", "n", buckets=1).collect())
+    many = dict(approx_distinct_by(df, "k", "v", "n", buckets=16).collect())
+    exact = {r.k: r.n for r in df.groupBy("k").agg(F.count_distinct("v").alias("n")).collect()}
+    assert set(one) == set(many) == set(exact)
+    assert all(abs(one[k] - exact[k]) <= 0.05 * exact[k] and abs(many[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    total = approx_distinct_by(df, [], "v", "n", buckets=8).first().n
+    assert abs(total - 3001) <= 0.05 * 3001
