@@ -136,25 +136,24 @@ def start_daily_call_minutes(
 ) -> StreamingQuery:
     """Flagged calls and minutes per caller and start day, in event time.
 
-    The event time of a call is the start of its day (wall-clock time read as
-    UTC), and the watermark trails the latest such day by ``lateness``. A line at
-    most ``lateness`` behind the greatest call start seen always counts; a day's
-    state is dropped once the stream has passed the end of that day by
-    ``lateness``, and its last published row is then final. Grouping on the day
-    itself keeps the state key small and lets Spark evict whole days.
+    The event time of a call is its start (wall-clock time read as UTC) and the
+    watermark trails the greatest start seen by ``lateness``: a line at most that
+    late always counts, a later one is dropped. Days are one-day tumbling windows
+    of the event time; a day's state is dropped once the watermark passes the end
+    of the day, i.e. once the stream has passed it by ``lateness``, and its last
+    published row is then final. The window is the only time key, so the state
+    key stays small.
     """
     lines = line_stream(spark, source_dir, max_files_per_trigger)
-    flagged = calls.flagged_calls(lines).withColumn(
-        "day_start", F.timestamp_seconds(F.col("start_s") - F.pmod(F.col("start_s"), F.lit(86400)))
-    )
+    flagged = calls.flagged_calls(lines).withColumn("event_time", F.timestamp_seconds(F.col("start_s")))
     daily = (
-        flagged.withWatermark("day_start", lateness)
-        .groupBy("from_phone", "day_start")
+        flagged.withWatermark("event_time", lateness)
+        .groupBy("from_phone", F.window("event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("calls"), F.sum("minutes").alias("minutes"))
     )
     writer = changelog_writer(
         output_dir,
-        lambda b: b.select("from_phone", epoch_to_date(F.unix_seconds("day_start")).alias("call_date"), "calls", "minutes"),
+        lambda b: b.select("from_phone", epoch_to_date(F.unix_seconds("window.start")).alias("call_date"), "calls", "minutes"),
     )
     return _start(daily, "update", checkpoint_dir, writer, processing_time, "daily_call_minutes")
 

@@ -101,6 +101,25 @@ def test_heavy_callers_enter_and_leave(spark, scratch):
     assert [r.heavy for r in log] == [True, True, True, False, False]
 
 
+def test_daily_minutes_count_lines_just_under_the_lateness(spark, scratch):
+    cdr = [
+        "0100|0900|2020-01-01 23:00:00|2020-01-01 23:30:00|1",
+        "0100|0900|2020-01-08 00:30:00|2020-01-08 00:40:00|1",
+        # 6 days 1.5 hours behind the latest start: must count
+        "0100|0900|2020-01-01 23:00:00|2020-01-01 23:05:00|1",
+        "0100|0900|2020-01-10 00:00:00|2020-01-10 00:10:00|1",
+        "0100|0900|2020-01-30 00:00:00|2020-01-30 00:10:00|1",
+        "0100|0900|2020-01-30 01:00:00|2020-01-30 01:10:00|1",
+        # far behind the latest start, after 1 January was final: dropped
+        "0100|0900|2020-01-01 22:00:00|2020-01-01 22:50:00|1",
+    ]
+    src = f"{scratch}/src"
+    _write_files(spark, src, cdr, per_file=1)
+    run_until_caught_up(S.start_daily_call_minutes(spark, src, f"{scratch}/o", f"{scratch}/c", max_files_per_trigger=1))
+    got = {str(r.call_date): (r.calls, r.minutes) for r in S.read_daily_call_minutes(spark, f"{scratch}/o").collect()}
+    assert got == {"2020-01-01": (2, 35), "2020-01-08": (1, 10), "2020-01-10": (1, 10), "2020-01-30": (2, 20)}
+
+
 def test_daily_minutes_with_lateness(spark, scratch):
     src = f"{scratch}/src"
     _write_files(spark, src, CDR, per_file=1)
