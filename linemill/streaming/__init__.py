@@ -16,7 +16,9 @@ from linemill.streaming.jobs import (
     read_current_readings,
     read_deidentified,
     start_daily_call_minutes,
+    read_final_daily_call_minutes,
     start_deidentify_records,
+    start_final_daily_call_minutes,
     start_heavy_callers,
     start_hot_cold_days,
     start_latest_weather_readings,
@@ -40,6 +42,7 @@ __all__ = [
     "read_current_readings",
     "read_daily_call_minutes",
     "read_deidentified",
+    "read_final_daily_call_minutes",
     "read_heavy_callers",
     "read_hot_cold_days",
     "read_listen_invalid_count",
@@ -48,6 +51,7 @@ __all__ = [
     "run_until_caught_up",
     "start_daily_call_minutes",
     "start_deidentify_records",
+    "start_final_daily_call_minutes",
     "start_heavy_callers",
     "start_hot_cold_days",
     "start_latest_weather_readings",

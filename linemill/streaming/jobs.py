@@ -130,6 +130,20 @@ def read_heavy_callers(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest.where("heavy").select("from_phone", "minutes")
 
 
+def _daily_call_windows(spark: SparkSession, source_dir: str, lateness: str, max_files_per_trigger: int | None) -> DataFrame:
+    lines = line_stream(spark, source_dir, max_files_per_trigger)
+    flagged = calls.flagged_calls(lines).withColumn("event_time", F.timestamp_seconds(F.col("start_s")))
+    return (
+        flagged.withWatermark("event_time", lateness)
+        .groupBy("from_phone", F.window("event_time", "1 day"))
+        .agg(F.count(F.lit(1)).alias("calls"), F.sum("minutes").alias("minutes"))
+    )
+
+
+def _daily_rows(windows: DataFrame) -> DataFrame:
+    return windows.select("from_phone", epoch_to_date(F.unix_seconds("window.start")).alias("call_date"), "calls", "minutes")
+
+
 def start_daily_call_minutes(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
     lateness: str = LATENESS, max_files_per_trigger: int | None = None, processing_time: str | None = None,
@@ -137,27 +151,44 @@ def start_daily_call_minutes(
     """Flagged calls and minutes per caller and start day, in event time.
 
     The event time of a call is its start (wall-clock time read as UTC) and the
-    watermark trails the greatest start seen by ``lateness``: a line at most that
-    late always counts, a later one is dropped. Days are one-day tumbling windows
-    of the event time; a day's state is dropped once the watermark passes the end
-    of the day, i.e. once the stream has passed it by ``lateness``, and its last
-    published row is then final. The window is the only time key, so the state
-    key stays small.
+    watermark trails the greatest start seen by ``lateness``: every line at most
+    that late counts. Days are one-day tumbling windows of the event time; a
+    day's state is dropped once the watermark passes the end of the day, i.e.
+    once the stream has passed it by ``lateness``, and its last published row is
+    then final. Each batch publishes the caller-days it changed, so the current
+    result always includes the days still open. The window is the only time key,
+    so the state key stays small.
     """
-    lines = line_stream(spark, source_dir, max_files_per_trigger)
-    flagged = calls.flagged_calls(lines).withColumn("event_time", F.timestamp_seconds(F.col("start_s")))
-    daily = (
-        flagged.withWatermark("event_time", lateness)
-        .groupBy("from_phone", F.window("event_time", "1 day"))
-        .agg(F.count(F.lit(1)).alias("calls"), F.sum("minutes").alias("minutes"))
-    )
-    writer = changelog_writer(
-        output_dir,
-        lambda b: b.select("from_phone", epoch_to_date(F.unix_seconds("window.start")).alias("call_date"), "calls", "minutes"),
-    )
+    daily = _daily_call_windows(spark, source_dir, lateness, max_files_per_trigger)
+    writer = changelog_writer(output_dir, _daily_rows)
     return _start(daily, "update", checkpoint_dir, writer, processing_time, "daily_call_minutes")
 
 
+def start_final_daily_call_minutes(
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
+    lateness: str = LATENESS, max_files_per_trigger: int | None = None, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append each caller-day's row exactly once, when the day becomes final.
+
+    Same rule as ``start_daily_call_minutes``, in append mode to Parquet files
+    (Spark's file sink commits each batch once). A day appears only after the
+    stream has passed its end by ``lateness``, so the most recent days are not
+    written until later lines arrive; read them with ``read_final_daily_call_minutes``.
+    """
+    rows = _daily_rows(_daily_call_windows(spark, source_dir, lateness, max_files_per_trigger))
+    w = (
+        rows.writeStream.queryName("final_daily_call_minutes").format("parquet").outputMode("append")
+        .option("path", output_dir).option("checkpointLocation", checkpoint_dir)
+    )
+    w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
+    return w.start()
+
+
+def read_final_daily_call_minutes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(from_phone, call_date, calls, minutes) of the caller-days written as final."""
+    return spark.read.parquet(output_dir).select("from_phone", "call_date", "calls", "minutes")
+
+
 def read_daily_call_minutes(spark: SparkSession, output_dir: str) -> DataFrame:
     """(from_phone, call_date, calls, minutes): the latest published row per caller-day."""
     cols = ["from_phone", "call_date", "calls", "minutes"]

@@ -169,3 +169,20 @@ def test_stream_fails_on_bad_id(spark, scratch):
     _write_files(spark, src, ["x|50|0|0|0"], per_file=1)
     with pytest.raises(Exception):
         run_until_caught_up(S.start_unique_listeners(spark, src, f"{scratch}/o", f"{scratch}/c"))
+
+
+def test_final_days_are_appended_once(spark, scratch):
+    cdr = [
+        "0100|0900|2020-01-01 23:00:00|2020-01-01 23:30:00|1",
+        "0100|0900|2020-01-05 10:00:00|2020-01-05 10:20:00|1",
+        "0100|0900|2020-01-01 08:00:00|2020-01-01 08:05:00|1",
+        "0100|0900|2020-01-09 00:00:01|2020-01-09 00:10:00|1",
+        "0100|0900|2020-01-20 00:00:00|2020-01-20 00:10:00|1",
+    ]
+    src = f"{scratch}/src"
+    _write_files(spark, src, cdr, per_file=1)
+    for _ in range(2):  # a restart writes nothing twice
+        run_until_caught_up(S.start_final_daily_call_minutes(spark, src, f"{scratch}/o", f"{scratch}/c", max_files_per_trigger=1))
+    got = sorted((str(r.call_date), r.calls, r.minutes) for r in S.read_final_daily_call_minutes(spark, f"{scratch}/o").collect())
+    # 1, 5 and 9 January are final (the stream passed their ends by 7 days); 20 is still open
+    assert got == [("2020-01-01", 2, 35), ("2020-01-05", 1, 20), ("2020-01-09", 1, 9)]
