@@ -17,13 +17,23 @@ def tokenize_boundaries(
     word: str = "word",
     position: str | None = None,
     split_pattern: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Word-boundary tokens of ``text``; ``position`` (from 1) numbers them per row.
 
     ``split_pattern`` replaces the built-in tokens by the non-empty pieces of a
     Java-regex split (for example ``\\s*\\b\\s*``, whose ``\\b`` depends on the JDK).
+    With ``multiline``, a text holding line breaks is cut into lines (at CRLF, CR
+    or LF) first, so no punctuation token spans two lines; positions then count
+    within each line, numbered by ``line_in_text`` from 1.
     """
     carried = [c for c in keep if c in df.columns]
+    if multiline:
+        lines = df.select(*carried, F.posexplode(F.split(F.col(text), r"\r\n|\r|\n")).alias("_line", "_text"))
+        lines = lines.withColumn("line_in_text", F.col("_line") + 1).drop("_line")
+        return tokenize_boundaries(
+            lines, "_text", keep=[*carried, "line_in_text"], word=word, position=position, split_pattern=split_pattern
+        )
     if split_pattern is None:
         tokens = boundary_tokens(F.col(text))
     else:

@@ -77,3 +77,11 @@ def test_caller_chosen_split_pattern(spark):
     lines = make_lines(spark, ["Go go, go.", "x, (y)"])
     out = [r.word for r in tokenize_boundaries(lines, split_pattern=r"\s*\b\s*", position="n").orderBy("line_id", "n").collect()]
     assert out == ["Go", "go", ",", "go", ".", "x", ", (", "y", ")"]
+
+
+def test_multiline_text_is_cut_into_lines_first(spark):
+    from linemill.operators.text import tokenize_boundaries
+
+    df = spark.createDataFrame([(1, "a.\n.b\r\nc  ,\rd")], "line_id long, value string")
+    out = [(r.line_in_text, r.word) for r in tokenize_boundaries(df, multiline=True, position="n").orderBy("line_in_text", "n").collect()]
+    assert out == [(1, "a"), (1, "."), (2, "."), (2, "b"), (3, "c"), (3, ","), (4, "d")]
