@@ -52,10 +52,15 @@ def _union(pieces: list[DataFrame]) -> DataFrame:
     return out
 
 
-def inner_closure(edges: DataFrame, partitions: int, max_rounds: int | None = None) -> DataFrame:
+def _by(df: DataFrame, partitions: int | None, *cols: str) -> DataFrame:
+    """Hash-partition on ``cols``: into ``partitions`` if given, else as AQE sizes it."""
+    return df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
+
+
+def inner_closure(edges: DataFrame, partitions: int | None = None, max_rounds: int | None = None) -> DataFrame:
     """Shortest distances (src, dst, distance) over ``edges`` (src, dst), distinct, no NULLs."""
     n = partitions
-    first = _materialise(edges.withColumn("distance", F.lit(1)).repartition(n, "src", "dst"))
+    first = _materialise(_by(edges.withColumn("distance", F.lit(1)), n, "src", "dst"))
     pieces = [first]
     frontier = first
     rounds = 1
@@ -69,7 +74,7 @@ def inner_closure(edges: DataFrame, partitions: int, max_rounds: int | None = No
         )
         seen = _union(pieces).select("src", "dst")
         new = step.join(seen, ["src", "dst"], "left_anti").withColumn("distance", F.lit(rounds))
-        new = _materialise(new.repartition(n, "src", "dst"))
+        new = _materialise(_by(new, n, "src", "dst"))
         if new.isEmpty():
             break
         pieces.append(new)
@@ -89,17 +94,18 @@ def reachability(
     Returns columns ``src``, ``dst`` (renamed from the given names) and ``distance``
     (INT). Duplicate edges count once. ``max_rounds`` stops early for graphs known
     to be shallow; by default rounds continue until no new pair appears.
+    ``partitions`` fixes the partition count of the checkpointed pieces; by
+    default adaptive execution sizes them from the data.
     """
     _require_checkpoint_dir(edges)
-    spark = edges.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
-    e = _materialise(e.distinct().repartition(n, "src"))
+    e = _materialise(_by(e.distinct(), n, "src"))
     sources = e.select("src").distinct()
     inner = e.join(sources.withColumnRenamed("src", "dst"), "dst", "left_semi").select("src", "dst")
-    inner = _materialise(inner.repartition(n, "src"))
+    inner = _materialise(_by(inner, n, "src"))
 
     if inner.isEmpty():
         anchors = sources.select("src", F.col("src").alias("via"), F.lit(0).alias("distance"))
