@@ -127,6 +127,17 @@ def minutes_received_by_callee(lines: DataFrame) -> DataFrame:
     )
 
 
+def call_minutes_by_pair(lines: DataFrame) -> DataFrame:
+    """(from_phone, to_phone, calls, minutes) per caller and called number over flagged calls.
+
+    Partial sums per task absorb a hot caller before the shuffle on the pair.
+    """
+    return flagged_calls(lines).groupBy("from_phone", "to_phone").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum("minutes").alias("minutes"),
+    )
+
+
 def approx_callers_per_callee(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """(to_phone, callers_estimate): HyperLogLog sketch distinct callers per called number.
 
@@ -224,6 +235,10 @@ def minutes_received_by_callee_query(spark: SparkSession, tables_dir: str) -> Da
     return minutes_received_by_callee(_lines(spark, tables_dir))
 
 
+def call_minutes_by_pair_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return call_minutes_by_pair(_lines(spark, tables_dir))
+
+
 def approx_callers_per_callee_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_callers_per_callee(_lines(spark, tables_dir))
 
@@ -291,6 +306,11 @@ SELECT to_phone, count(*)::BIGINT AS calls, count(DISTINCT from_phone)::BIGINT A
 FROM ({_FLAGGED_SQL}) GROUP BY to_phone
 """
 
+CALL_MINUTES_BY_PAIR_SQL = f"""
+SELECT from_phone, to_phone, count(*)::BIGINT AS calls, sum(minutes)::BIGINT AS minutes
+FROM ({_FLAGGED_SQL}) GROUP BY from_phone, to_phone
+"""
+
 NEGATIVE_DURATION_CALLS_SQL = f"""
 SELECT line_id, from_phone, seconds::BIGINT AS seconds, minutes FROM ({_FLAGGED_SQL}) WHERE seconds < 0
 """

@@ -68,6 +68,24 @@ def patent_chain_depth(lines: DataFrame) -> DataFrame:
     return reach.groupBy(F.col("src").alias("patent")).agg(F.max("distance").cast("int").alias("depth"))
 
 
+def patent_family_roots(lines: DataFrame) -> DataFrame:
+    """(patent, family_size, depth) for patents never listed as a sub-patent.
+
+    A root heads a whole family: family_size counts the root and its distinct
+    descendants, depth the levels below it (0 cannot occur: a root has at least
+    one sub-patent). Patents inside a cycle have a parent and are not roots.
+    """
+    pairs = read_pairs(lines, "patent", "sub_patent", keep=())
+    reach = reachability(pairs, "patent", "sub_patent")
+    children = pairs.select(F.col("sub_patent").alias("patent")).distinct()
+    per_patent = reach.groupBy(F.col("src").alias("patent")).agg(
+        F.count(F.lit(1)).alias("descendants"),
+        F.max("distance").cast("int").alias("depth"),
+    )
+    roots = per_patent.join(children, "patent", "left_anti")
+    return roots.select("patent", (F.col("descendants") + 1).alias("family_size"), "depth")
+
+
 def run_sub_patent_count(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Read pair files, write ``patent<TAB>count`` sorted by patent text; fail if the output exists."""
     write_key_value(sub_patent_count(read_lines(spark, input_path)), output_path, "patent", "count")
@@ -97,6 +115,10 @@ def patent_descendant_counts_query(spark: SparkSession, tables_dir: str) -> Data
     return patent_descendant_counts(_lines(spark, tables_dir))
 
 
+def patent_family_roots_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patent_family_roots(_lines(spark, tables_dir))
+
+
 def patent_chain_depth_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patent_chain_depth(_lines(spark, tables_dir))
 
@@ -143,3 +165,10 @@ FROM ({_REACH_SQL}) GROUP BY src
 PATENT_CHAIN_DEPTH_SQL = f"""
 SELECT src AS patent, max(d)::INTEGER AS depth FROM ({_REACH_SQL}) GROUP BY src
 """
+
+PATENT_FAMILY_ROOTS_SQL = f"""
+SELECT src AS patent, (count(*) + 1)::BIGINT AS family_size, max(d)::INTEGER AS depth
+FROM ({_REACH_SQL})
+WHERE src NOT IN (SELECT sub_patent FROM ({PAIRS_SQL}))
+GROUP BY src
+"""

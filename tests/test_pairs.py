@@ -87,3 +87,21 @@ def test_yearly_summary(spark):
 def test_bad_temperature_fails(spark, bad):
     with pytest.raises(Exception):
         temperatures.max_temperature(make_lines(spark, ["1951 3", bad])).collect()
+
+
+def test_family_roots_skip_cycles(spark):
+    lines = make_lines(spark, ["p p.1 p p.2", "p.1 p.1.1", "p.1.1 p.1.1.1 q q.1", "q.1 q"])
+    assert [tuple(r) for r in patents.patent_family_roots(lines).collect()] == [("p", 5, 3)]
+
+
+def test_minutes_by_pair(spark):
+    from linemill.plans import calls
+
+    lines = make_lines(spark, [
+        "0100|0900|2020-01-01 10:00:00|2020-01-01 10:30:00|1",
+        "0100|0901|2020-01-01 11:00:00|2020-01-01 11:01:30|1",
+        "0100|0900|2020-01-01 12:00:00|2020-01-01 12:10:00|1",
+        "0100|0900|x|y|0",
+    ])
+    out = sorted(tuple(r) for r in calls.call_minutes_by_pair(lines).collect())
+    assert out == [("0100", "0900", 2, 40), ("0100", "0901", 1, 1)]
