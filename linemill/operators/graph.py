@@ -45,6 +45,17 @@ def _materialise(df: DataFrame) -> DataFrame:
     return out
 
 
+def _materialise_if_any(df: DataFrame) -> DataFrame | None:
+    """Like ``_materialise``, but return None, writing nothing, when ``df`` is empty."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.isEmpty():
+        df.unpersist()
+        return None
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
 def _union(pieces: list[DataFrame]) -> DataFrame:
     out = pieces[0]
     for p in pieces[1:]:
@@ -74,8 +85,8 @@ def inner_closure(edges: DataFrame, partitions: int | None = None, max_rounds: i
         )
         seen = _union(pieces).select("src", "dst")
         new = step.join(seen, ["src", "dst"], "left_anti").withColumn("distance", F.lit(rounds))
-        new = _materialise(_by(new, n, "src", "dst"))
-        if new.isEmpty():
+        new = _materialise_if_any(_by(new, n, "src", "dst"))
+        if new is None:
             break
         pieces.append(new)
         frontier = new
@@ -105,9 +116,9 @@ def reachability(
     e = _materialise(_by(e.distinct(), n, "src"))
     sources = e.select("src").distinct()
     inner = e.join(sources.withColumnRenamed("src", "dst"), "dst", "left_semi").select("src", "dst")
-    inner = _materialise(_by(inner, n, "src"))
+    inner = _materialise_if_any(_by(inner, n, "src"))
 
-    if inner.isEmpty():
+    if inner is None:
         anchors = sources.select("src", F.col("src").alias("via"), F.lit(0).alias("distance"))
     else:
         closure = inner_closure(inner, n, None if max_rounds is None else max_rounds - 1)
