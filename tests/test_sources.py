@@ -160,3 +160,10 @@ def test_land_text_files_numbers_lines_across_splits(spark, scratch):
     got = sorted((r.line_id, os.path.basename(r.file_name), r.line_no, r.value) for r in rows)
     assert got == want
     assert sorted((r.line_id, r.line_no, r.value) for r in again) == [(a, c, d) for a, _, c, d in want]
+
+
+def test_command_line_needs_a_key_file_for_pseudonyms(spark, scratch):
+    from linemill.__main__ import main
+
+    with pytest.raises(SystemExit):
+        main(["deidentify_records", f"{scratch}/in", f"{scratch}/out"])
