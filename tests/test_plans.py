@@ -33,6 +33,7 @@ def _run(mod, attr, spark, tables):
 def test_no_python_and_pruned_scan(spark, data_dir, mod, attr):
     plan = _plan(_run(mod, attr, spark, f"{data_dir}/sf0.001"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
         cols = {c.split(":")[0] for c in schema.split(",")}
         assert cols <= {"line_id", "file_name", "value"}, schema
