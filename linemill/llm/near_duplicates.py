@@ -28,9 +28,11 @@ from linemill.llm.textbytes import slices
 #: trees about once in a thousand times if its nodes must be branched four times, else less often.
 COORDINATES, TREES = 32, 12
 #: Nodes with at most so many sets are compared exhaustively.
-SMALL_NODE = 24
-#: After so many levels all coordinates have been used; what is left is compared exhaustively.
-LAST_LEVEL = 40
+SMALL_NODE = 40
+#: Large nodes are branched so many times before their descendants are looked at.
+STEPS = 4
+#: After so many rounds all coordinates have been used; what is left is compared exhaustively.
+LAST_ROUND = 12
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _COORDINATES = np.random.default_rng(2).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
 
@@ -93,7 +95,7 @@ def _branch(members: DataFrame, threshold: float) -> DataFrame:
     child = lambda k: F.xxhash64("path", F.lit(k), F.get("signature", place(k)))
     second = F.pmod(F.xxhash64("path", F.lit("second")), F.lit(1000)) < int(1000 * (1 / threshold - 1))
     paths = F.when(second, F.array(child(0), child(1))).otherwise(F.array(child(0)))
-    return members.select("id", F.explode(paths).alias("path"))
+    return members.select("id", "signature", F.explode(paths).alias("path"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -133,10 +135,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     roots = sets.select("id", "signature", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("path"))
     members, links, apart = _branch(roots, threshold), None, None
     least = COORDINATES * threshold - 4 * (COORDINATES * threshold * (1 - threshold)) ** 0.5
-    for level in range(LAST_LEVEL + 1):
+    for turn in range(LAST_ROUND + 1):
+        members = members.select("id", "path")
         nodes = members.groupBy("path").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "path")).alias("pivot"))
         members = stored(members.join(nodes.where("n > 1"), "path"), "members")
-        exhaustive = F.lit(True) if level == LAST_LEVEL else F.col("n") <= SMALL_NODE
+        exhaustive = F.lit(True) if turn == LAST_ROUND else F.col("n") <= SMALL_NODE
         near = members.where(exhaustive).groupBy("path").agg(F.sort_array(F.collect_set("id")).alias("ids"))
         near = near.select(F.explode(F.transform("ids", lambda a, i: F.struct(a.alias("a"), F.slice("ids", i + 2, F.size("ids")).alias("rest")))).alias("x"))
         near = near.select("x.a", F.explode("x.rest").alias("b"))
@@ -167,7 +170,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         others = large.where(few & (F.col("of") != F.col("main"))).groupBy("path").agg(F.collect_list("id").alias("others"))
         apart = large.where(few).select("id", "path").join(others, "path").select("id", F.explode("others").alias("other"))
         apart = apart.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        members = _branch(large.where(~few).select("id", "path").join(sets.select("id", "signature"), "id"), threshold)
+        members = large.where(~few).select("id", "path").join(sets.select("id", "signature"), "id")
+        for _ in range(STEPS):
+            members = _branch(members, threshold)
 
     first = small(groups.where("n > 1").select("sum1", "sum2", "n_shingles", F.col("id").alias("first")))
     placed = described.drop("signature").join(first, ["sum1", "sum2", "n_shingles"], "left")

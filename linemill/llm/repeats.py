@@ -171,6 +171,8 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
 def _cut(keys: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
     """Places of keys by slice, for the slices that have any."""
+    if not len(keys):
+        return
     of = (keys % np.uint64(n)).astype(np.int64)
     order = np.argsort(of, kind="stable")
     found, first = np.unique(of[order], return_index=True)
