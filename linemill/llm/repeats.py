@@ -37,7 +37,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[*range(9, 14), 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 #: Longer words are hashed one by one.
 _LONG_WORD = 64
@@ -96,7 +96,7 @@ def words(texts: pa.Array, lower: bool = False) -> Units:
     last = np.append(~inside[1:], True)
     last[starts[starts > 0] - 1] = True
     end = np.flatnonzero(inside & last) + 1
-    codes = _CODES[_LOWER] if lower else _CODES
+    codes = BYTE_CODES[_LOWER] if lower else BYTE_CODES
     hashes, sizes = np.zeros(len(begin), np.uint64), end - begin
     active = np.flatnonzero(sizes <= _LONG_WORD)
     for k in range(_LONG_WORD):
