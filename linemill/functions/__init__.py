@@ -1,7 +1,7 @@
 """Column expressions shared by the operators and jobs."""
 
 from linemill.functions.checks import require
-from linemill.functions.crypto import aes_ecb_base64, check_key, hide_keys_in_plans
+from linemill.functions.crypto import aes_ecb_base64, check_key, key_column
 from linemill.functions.numbers import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
@@ -39,7 +39,7 @@ __all__ = [
     "epoch_to_date",
     "epoch_to_timestamp_ntz",
     "float_text",
-    "hide_keys_in_plans",
+    "key_column",
     "java_trim",
     "parse_decimal",
     "parse_epoch_seconds",

@@ -5,8 +5,8 @@ ECB mode with PKCS#7 padding over their UTF-8 bytes. ECB maps equal values to eq
 ciphertexts, which keeps columns joinable and countable but reveals value
 frequencies: the result is pseudonymised, not anonymous.
 
-The key travels in the plan as a binary literal. ``hide_keys_in_plans`` makes
-Spark redact such literals in ``explain`` output, so the key is never printed.
+The key reaches the executors as the value of a one-row subquery, not as a
+literal, so neither ``explain`` nor Spark's event log shows it.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 KEY_BYTES = 16
 
-# Binary literals of 16 bytes or more, as Spark prints them in plans.
-_KEY_LITERAL = r"(?i)0x[0-9A-F]{32,}"
-
 
 def check_key(key: bytes | str) -> bytes:
     """The key as bytes; raises ``ValueError`` unless it is exactly 16 bytes."""
@@ -28,17 +25,13 @@ def check_key(key: bytes | str) -> bytes:
     return raw
 
 
-def hide_keys_in_plans(spark: SparkSession) -> None:
-    """Make ``explain`` redact binary literals that are long enough to be keys."""
-    current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    if not current:
-        spark.conf.set("spark.sql.redaction.string.regex", _KEY_LITERAL)
-    elif _KEY_LITERAL not in current:
-        spark.conf.set("spark.sql.redaction.string.regex", f"{current}|{_KEY_LITERAL}")
+def key_column(spark: SparkSession, key: bytes | str) -> Column:
+    """The checked key for use in expressions, without its value in the plan."""
+    return spark.createDataFrame([(bytearray(check_key(key)),)], "key binary").scalar()
 
 
-def aes_ecb_base64(value: Column, key: bytes) -> Column:
-    """Base64 ciphertext of ``value``; NULL stays NULL, '' is encrypted too."""
-    cipher = F.aes_encrypt(value.cast("string"), F.lit(bytearray(key)), F.lit("ECB"), F.lit("PKCS"))
+def aes_ecb_base64(value: Column, key: Column) -> Column:
+    """Base64 ciphertext of ``value`` under a ``key_column``; NULL stays NULL, '' is encrypted too."""
+    cipher = F.aes_encrypt(value.cast("string"), key, F.lit("ECB"), F.lit("PKCS"))
     # Spark's base64 wraps lines every 76 characters; a record must stay one line.
     return F.translate(F.base64(cipher), "\r\n", "")

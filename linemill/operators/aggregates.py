@@ -56,7 +56,7 @@ def approx_distinct_by(
     col: str,
     name: str | None = None,
     lg_config_k: int = 14,
-    buckets: int | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """Estimated number of distinct non-NULL ``col`` values per key, as a double.
 
@@ -65,22 +65,13 @@ def approx_distinct_by(
     large key switches to 2^lg_config_k registers (16 KiB at the default 14, a
     relative standard error of about 0.8%), however many values it holds.
 
-    With ``buckets`` > 1, values are first split into buckets by their hash and
-    sketched per (key, bucket); the bucket sketches hold disjoint values, so
-    their union is the key's sketch. A key present in every map task (or the
-    single group of a global estimate) then merges its partial sketches on
-    ``buckets`` reducers instead of one. By default the bucket count follows the
-    shuffle parallelism: one bucket (a single aggregation) on a small session,
-    up to 64 on a large cluster.
+    Values are first split into ``buckets`` by their hash and sketched per (key,
+    bucket); the bucket sketches hold disjoint values, so their union is the key's
+    sketch. A key present in every map task (or the single group of a global
+    estimate) then merges its partial sketches on that many reducers instead of one.
     """
     keys = _keys(keys) if keys else []
-    if buckets is None:
-        shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(1, min(64, shuffle // 32))
     sketch = F.hll_sketch_agg(F.col(col), lg_config_k)
-    if buckets <= 1:
-        grouped = df.groupBy(*keys) if keys else df.groupBy()
-        return grouped.agg(F.hll_sketch_estimate(sketch).cast("double").alias(name or col))
     bucket = F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).alias("_bucket")
     partial = df.groupBy(*keys, bucket).agg(sketch.alias("_sketch"))
     merged = partial.groupBy(*keys) if keys else partial.groupBy()

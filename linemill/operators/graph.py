@@ -68,14 +68,14 @@ def _by(df: DataFrame, partitions: int | None, *cols: str) -> DataFrame:
     return df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
 
 
-def inner_closure(edges: DataFrame, partitions: int | None = None, max_rounds: int | None = None) -> DataFrame:
+def inner_closure(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """Shortest distances (src, dst, distance) over ``edges`` (src, dst), distinct, no NULLs."""
     n = partitions
     first = _materialise(_by(edges.withColumn("distance", F.lit(1)), n, "src", "dst"))
     pieces = [first]
     frontier = first
     rounds = 1
-    while max_rounds is None or rounds < max_rounds:
+    while True:
         rounds += 1
         step = (
             frontier.select(F.col("src").alias("origin"), F.col("dst").alias("via"))
@@ -97,14 +97,12 @@ def reachability(
     edges: DataFrame,
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """All pairs (src, dst) joined by a path of one or more edges, with its shortest length.
 
     Returns columns ``src``, ``dst`` (renamed from the given names) and ``distance``
-    (INT). Duplicate edges count once. ``max_rounds`` stops early for graphs known
-    to be shallow; by default rounds continue until no new pair appears.
+    (INT). Duplicate edges count once. Rounds continue until no new pair appears.
     ``partitions`` fixes the partition count of the checkpointed pieces; by
     default adaptive execution sizes them from the data.
     """
@@ -121,7 +119,7 @@ def reachability(
     if inner is None:
         anchors = sources.select("src", F.col("src").alias("via"), F.lit(0).alias("distance"))
     else:
-        closure = inner_closure(inner, n, None if max_rounds is None else max_rounds - 1)
+        closure = inner_closure(inner, n)
         anchors = sources.select("src", F.col("src").alias("via"), F.lit(0).alias("distance")).unionByName(
             closure.select("src", F.col("dst").alias("via"), "distance")
         )

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.checks import require
-from linemill.functions.crypto import aes_ecb_base64, check_key, hide_keys_in_plans
+from linemill.functions.checks import require, require_rows
+from linemill.functions.crypto import aes_ecb_base64, key_column
 from linemill.functions.numbers import parse_decimal, parse_int
 from linemill.functions.times import CALL_TIME_FORMAT, parse_epoch_seconds, whole_minutes
 
@@ -39,10 +39,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], on_error: str = "fail"
     cols = {}
     for name, dtype in types.items():
         text = F.col(name)
-        parsed = parse_int(text, dtype) if dtype in _INTEGRAL else parse_decimal(text, dtype)
+        cols[name] = parse_int(text, dtype) if dtype in _INTEGRAL else parse_decimal(text, dtype)
         if on_error == "fail":
-            parsed = require(parsed.isNotNull(), parsed, f"column {name} is not a valid {dtype}", text)
-        cols[name] = parsed
+            df = require_rows(df, cols[name].isNotNull(), f"column {name} is not a valid {dtype}", text)
     return df.withColumns(cols)
 
 
@@ -65,12 +64,10 @@ def with_duration_minutes(
 def encrypt_columns(df: DataFrame, cols: Sequence[str], key: bytes | str) -> DataFrame:
     """Replace ``cols`` by deterministic AES-128-ECB ciphertext in Base64.
 
-    The key must be 16 bytes. It is redacted from ``explain`` output and never
-    logged; NULL stays NULL and the empty string is encrypted too.
+    The key must be 16 bytes. It appears neither in plans nor in logs; NULL stays NULL and the empty string is encrypted too.
     """
-    raw = check_key(key)
-    hide_keys_in_plans(df.sparkSession)
-    return df.withColumns({c: aes_ecb_base64(F.col(c), raw) for c in cols})
+    secret = key_column(df.sparkSession, key)
+    return df.withColumns({c: aes_ecb_base64(F.col(c), secret) for c in cols})
 
 
 def format_report(df: DataFrame, key_cols: Sequence[str], value: str, gap: int = 3, key: str = "key", text: str = "value") -> DataFrame:

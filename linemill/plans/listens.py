@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.checks import require
+from linemill.functions.checks import require, require_rows
 from linemill.functions.numbers import parse_int
 from linemill.operators.transforms import with_columns_once
 from linemill.operators.aggregates import approx_distinct_by, count_by, count_distinct_by, count_invalid
@@ -35,7 +35,10 @@ def parse_listen_log(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) ->
     rec = read_delimited(lines, "|", ("user_text", "track_text"), keep=keep + ("value",), with_field_count=True)
     rec = with_columns_once(rec, {"user_id": parse_int(F.col("user_text")), "track_id": parse_int(F.col("track_text"))})
     ids_ok = (F.col("field_count") >= 2) & F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
-    valid = require(ids_ok, F.col("field_count") == FIELD_COUNT, "listen record without two integer ids", F.col("value"))
+    message = "listen record without two integer ids"
+    rec = require_rows(rec, ids_ok, message, F.col("value"))
+    # also in the flag, as a later filter on it may be applied before the check above
+    valid = require(ids_ok, F.col("field_count") == FIELD_COUNT, message, F.col("value"))
     return rec.select(
         *keep,
         "user_id",

@@ -146,13 +146,13 @@ SELECT patent, sub_patent, count(*)::BIGINT AS occurrences FROM ({PAIRS_SQL})
 GROUP BY patent, sub_patent HAVING count(*) >= 2
 """
 
-# Paths are followed up to 64 edges, far beyond the chains in patent listings.
+# Patent listings have no cycles, so following all paths ends.
 _REACH_SQL = f"""
 WITH RECURSIVE e AS (SELECT DISTINCT patent AS src, sub_patent AS dst FROM ({PAIRS_SQL})),
 r(src, dst, d) AS (
   SELECT src, dst, 1 FROM e
   UNION
-  SELECT r.src, e.dst, r.d + 1 FROM r JOIN e ON r.dst = e.src WHERE r.d < 64
+  SELECT r.src, e.dst, r.d + 1 FROM r JOIN e ON r.dst = e.src
 )
 SELECT src, dst, min(d) AS d FROM r GROUP BY src, dst
 """

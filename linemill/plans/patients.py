@@ -6,8 +6,8 @@ clear text), a missing trailing field is NULL and extra fields are dropped.
 
 Pseudonymisation replaces name, dob, phone, email, ssn and disease with
 deterministic AES ciphertext under a caller-supplied 16-byte key; patient_id,
-gender and weight stay readable. The key is never logged and is redacted from
-plans.
+gender and weight stay readable. The key appears
+neither in plans nor in logs.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ def parse_patient_records_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def deidentify_records_query(spark: SparkSession, tables_dir: str, key: bytes | str) -> DataFrame:
-    return deidentify_records(line_table(spark, tables_dir, TABLE, spread_rows=True), key)
+    return deidentify_records(line_table(spark, tables_dir, TABLE), key)
 
 
 def disease_counts_pseudonymised_query(spark: SparkSession, tables_dir: str, key: bytes | str) -> DataFrame:

@@ -6,16 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.sources.lines import read_line_table, spread
+from linemill.sources.lines import read_line_table
 
 
-def line_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """The line table ``name`` stored as ``<tables_dir>/<name>.parquet``.
-
-    With ``spread_rows`` (the default) the rows are spread over all cores when the
-    scan yields fewer splits than that, so parsing and tokenizing a table stored
-    in one row group does not run on one core. A large table already arrives in
-    many splits and is returned unchanged, with no extra shuffle.
-    """
-    df = read_line_table(spark, os.path.join(tables_dir, f"{name}.parquet"))
-    return spread(df) if spread_rows else df
+def line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The line table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
+    return read_line_table(spark, os.path.join(tables_dir, f"{name}.parquet"))

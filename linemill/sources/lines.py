@@ -44,21 +44,3 @@ def read_lines(spark: SparkSession, path: str, with_position: bool = False) -> D
             ).alias("line_pos")
         )
     return df.select(*cols, F.col("value"))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = "line_id") -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before per-row heavy work.
-
-    A Parquet row group is read by one task, so a small table in one row group
-    would tokenize on one core. Large inputs already arrive in many splits and are
-    returned unchanged: no shuffle is added where the scan is parallel enough.
-    Rows are hash-partitioned on ``key`` (a unique line id) when the frame has it,
-    which needs no sort; otherwise round-robin.
-    """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    if key and key in df.columns:
-        return df.repartition(wanted, key)
-    return df.repartition(wanted)

@@ -41,21 +41,8 @@ def test_no_python_and_pruned_scan(spark, data_dir, mod, attr):
 
 def test_deidentify_needs_no_key_shuffle(spark, data_dir):
     from linemill.plans import patients
-    from linemill.plans.tables import line_table
 
-    lines = line_table(spark, f"{data_dir}/sf0.001", patients.TABLE, spread_rows=False)
-    plan = _plan(patients.deidentify_records(lines, KEY))
-    assert "Exchange" not in plan
-
-
-def test_tables_at_scale_are_not_reshuffled(spark, data_dir):
-    from linemill.plans.tables import line_table
-
-    df = line_table(spark, f"{data_dir}/sf0.001", "call_lines")
-    wide = df.repartition(spark.sparkContext.defaultParallelism * 2)
-    from linemill.sources.lines import spread
-
-    assert spread(wide) is wide
+    assert "Exchange" not in _plan(patients.deidentify_records_query(spark, f"{data_dir}/sf0.001", KEY))
 
 
 def test_hot_cold_days_reads_the_table_once(spark, data_dir):
