@@ -31,14 +31,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes that are the smallest themselves.
 
     Each round hangs greater neighbours, then smaller ones, below the smallest in reach, until
-    nothing changes. Rounds grow with the logarithm of the number of nodes. The driver sees only
-    a count and a checksum; a node with very many links is pre-aggregated, and its join can be split.
+    no node hangs below another that does. Rounds grow with the logarithm of the number of nodes.
+    The driver sees only counts; a node with very many links is pre-aggregated, and its join can be split.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    edges, before = stored(edges, "links"), None
+    edges = stored(edges, "links")
     while True:
-        mark = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if mark == before or mark[0] == 0:
+        n, nodes = edges.agg(F.count("*"), F.count_distinct("a")).first()
+        tops = edges.select(F.col("b").alias("a")).join(edges, "a", "left_semi")
+        if n == nodes and tops.isEmpty():  # every node hangs directly below the smallest in reach
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = mark
         edges = stored(_hang(_hang(edges, above=True), above=False), "links")

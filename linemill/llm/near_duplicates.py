@@ -157,8 +157,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
         new = _confirmed(pairs, _full_sets(docs, wanted, shingle_words), percent)
         links = stored(new if links is None else links.unionByName(new), "links")
-        components = stored(connected_components(links), "components")
         large = members.where(~exhaustive).select("id", "path")
+        if large.isEmpty():
+            break
+        components = connected_components(links)
         large = large.join(components, large["id"] == components["node"], "left").withColumn("of", F.coalesce("component", "id"))
         main = large.groupBy("path", "of").count().groupBy("path").agg(
             F.max_by("of", "count").alias("main"), (F.sum("count") - F.max("count")).alias("others")
@@ -174,6 +176,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         for _ in range(STEPS):
             members = _branch(members, threshold)
 
+    components = connected_components(links)
     first = small(groups.where("n > 1").select("sum1", "sum2", "n_shingles", F.col("id").alias("first")))
     placed = described.drop("signature").join(first, ["sum1", "sum2", "n_shingles"], "left")
     placed = placed.withColumn("first", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")))
