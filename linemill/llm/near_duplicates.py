@@ -61,7 +61,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, two sums that identify the set, and the signature."""
+    """doc_id, n_shingles, two sums that identify the set, and the signature, of 16 bits a coordinate."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,22 +70,22 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
                 full = np.flatnonzero(np.diff(starts))
                 first = starts[full]
                 sums = [np.zeros(part.num_rows, np.uint64) for _ in range(2)]
-                signs = np.zeros((part.num_rows, COORDINATES), np.uint32)
+                signs = np.zeros((part.num_rows, COORDINATES), np.uint16)
                 if len(full):
                     sums[0][full] = np.add.reduceat(hashes, first)
                     sums[1][full] = np.add.reduceat(mixed(hashes), first)
                     for k, (a, b) in enumerate(_COORDINATES.T):
-                        signs[full, k] = np.minimum.reduceat(((hashes ^ b) * a) >> np.uint64(32), first)
+                        signs[full, k] = (np.minimum.reduceat((hashes ^ b) * a, first) >> np.uint64(24)).astype(np.uint16)
                 offsets = np.arange(part.num_rows + 1, dtype=np.int32) * COORDINATES
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"),
                     "n_shingles": pa.array(np.diff(starts)),
                     "sum1": pa.array(sums[0].view(np.int64)),
                     "sum2": pa.array(sums[1].view(np.int64)),
-                    "signature": pa.ListArray.from_arrays(pa.array(offsets), pa.array(signs.view(np.int32).ravel())),
+                    "signature": pa.ListArray.from_arrays(pa.array(offsets), pa.array(signs.view(np.int16).ravel())),
                 })
 
-    schema = "doc_id long, n_shingles long, sum1 long, sum2 long, signature array<int>"
+    schema = "doc_id long, n_shingles long, sum1 long, sum2 long, signature array<smallint>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
@@ -198,7 +198,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                 yield pa.record_batch({"id": part.column("id"), "shingles": pa.array(sets, pa.binary())})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(small(stored(ids, "ids")), "id", "left_semi")
-    return stored(texts.mapInArrow(shingles, "id long, shingles binary").dropDuplicates(["id"]), "full")
+    return texts.mapInArrow(shingles, "id long, shingles binary").dropDuplicates(["id"])
 
 
 def keep_distinct_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
