@@ -3,13 +3,16 @@
 Every string of ``length`` bytes names an anchor, the place of the least hash of the shorter runs in
 it. The bytes that strings with one anchor cover are a segment of under twice that length. Equal
 strings have anchors with equal hashes, so only segments that share one are compared. A segment that
-occurs as a whole earlier is repeated as a whole; different segments are put into suffix arrays, in
-which equal strings are neighbours.
+occurs as a whole earlier is repeated as a whole. A string around an anchor holds half of its other
+bytes on one side of it, at least. So different segments with equal bytes there, on the left or on the
+right, are put into suffix arrays, in which equal strings are neighbours. Where very many segments agree,
+as around a common line, their strings are grouped instead, which needs no large array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +25,23 @@ from linemill.llm.suffixes import common_prefixes, suffix_array
 from linemill.llm.textbytes import slices, text_bytes
 
 LENGTH, ANCHOR = 100, 32
-#: Different segments that go into one suffix array, unless one anchor has more.
+#: Different segments that go into one suffix array.
 ARRAY_SEGMENTS = 500
+#: Suffix arrays that a task builds.
+TASK_ARRAYS = 8
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
+def _content_keys(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of ``codes``, from the sums of a polynomial up to its begin and end."""
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(codes), _FACTOR)), dtype=np.uint64)
+    inverse = np.cumprod(np.append(np.uint64(1), np.full(len(codes), pow(int(_FACTOR), -1, 1 << 64), np.uint64)), dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(codes * powers[:-1], dtype=np.uint64))
+    return mixed((sums[ends] - sums[begins]) * inverse[begins])
+
+
 def _segments(docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """anchor, doc_id, start in the document's bytes, and content."""
+    """anchor, key of the content, doc_id, start in the document's bytes, size, and place of the anchor in it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,7 +51,8 @@ def _segments(docs: DataFrame, length: int, anchor: int) -> DataFrame:
                 begins = np.flatnonzero(starts[1:][doc] - np.arange(len(data)) >= length)
                 if not len(begins):
                     continue
-                runs = run_hashes(mixed(BYTE_CODES[data]), anchor, _FACTOR)
+                codes = mixed(BYTE_CODES[data])
+                runs = run_hashes(codes, anchor, _FACTOR)
                 # the least hash, and of equal ones the first, by a number that also holds the place
                 low = np.uint64((1 << 28) - 1)
                 marked = (runs & ~low) | (np.arange(len(data), dtype=np.uint64) & low)
@@ -47,27 +61,65 @@ def _segments(docs: DataFrame, length: int, anchor: int) -> DataFrame:
                 new[1:] = (least[1:] != least[:-1]) | (doc[begins[1:]] != doc[begins[:-1]])
                 first = np.flatnonzero(new)
                 last = np.append(first[1:], len(begins)) - 1
-                raw, a, b = data.tobytes(), begins[first], begins[last] + length
+                a, b = begins[first], begins[last] + length
                 yield pa.record_batch({
-                    "anchor": pa.array((least[first] & ~low).view(np.int64)),
+                    "anchor": pa.array((least[first] >> np.uint64(28)).view(np.int64)),
+                    "key": pa.array(_content_keys(codes, a, b).view(np.int64)),
                     "doc_id": part.column("doc_id").take(pa.array(doc[a])),
                     "start": pa.array(a - starts[doc[a]]),
-                    "content": pa.array([raw[x:y] for x, y in zip(a.tolist(), b.tolist(), strict=True)], pa.binary()),
+                    "size": pa.array(b - a),
+                    "at": pa.array((least[first] & low).astype(np.int64) - a),
                 })
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "anchor long, doc_id long, start long, content binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "anchor long, key long, doc_id long, start long, size long, at long")
+
+
+def _with_content(segments: DataFrame, docs: DataFrame, length: int, anchor: int) -> DataFrame:
+    """Segments (doc_id, start, size, at) with their bytes, once for each side of the anchor: side is a hash of
+    the anchor and half of a string's other bytes there."""
+    half = (length - anchor + 1) // 2
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, parts in zip(*(batch.column(n) for n in ("doc_id", "text", "parts")), strict=True):
+                raw, rows = text.as_py().encode(), []
+                for part in parts.as_py():
+                    start, at = part["start"], part["at"]
+                    content = raw[start : start + part["size"]]
+                    for mark, a, b in ((b"l", at - half, at + anchor), (b"r", at, at + anchor + half)):
+                        if a >= 0 and b <= len(content):
+                            side = int.from_bytes(blake2b(mark + content[a:b], digest_size=8).digest(), "little", signed=True)
+                            rows.append((side, doc_id.as_py(), start, content))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["side", "doc_id", "start", "content"])
+
+    parts = segments.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "at")).alias("parts"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(parts, "doc_id")
+    return texts.mapInArrow(cut, "side long, doc_id long, start long, content binary")
+
+
+def _grouped_strings(segments: DataFrame, length: int) -> DataFrame:
+    """Strings of segments that start earlier in another one, by grouping each string."""
+    places = F.sequence(F.lit(0).cast("long"), F.octet_length("content") - F.lit(length).cast("long"))
+    strings = segments.select("doc_id", "start", "content", F.explode(places).alias("i"))
+    cut = F.substring("content", F.col("i").cast("int") + 1, F.lit(length))
+    strings = strings.select("doc_id", (F.col("start") + F.col("i")).alias("start"), F.unhex(F.md5(cut)).alias("string")).distinct()
+    place = F.struct("doc_id", "start")
+    first = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return strings.join(first, "string").where(place != F.col("first")).select("doc_id", "start", F.lit(length).cast("long").alias("size"))
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
-    """Parts of documents (doc_id, start, size) whose strings of ``length`` bytes all start earlier too."""
+    """Parts of documents (doc_id, start, size) whose strings of ``length`` bytes all start earlier too.
+
+    Only hashes and places are kept of segments until it is known which must be compared."""
     found = stored(_segments(docs, length, anchor), "segments")
     common = small(stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors"))
-    found = stored(found.join(common, "anchor", "left_semi"), "common")
+    found = found.join(common, "anchor", "left_semi")
     place = F.struct("doc_id", "start")
-    first = stored(found.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")), "contents")
-    again = small(first.where("n > 1").select("anchor", "content", "first"))
-    whole = found.join(again, ["anchor", "content"]).where(place != F.col("first"))
-    whole = whole.select("doc_id", "start", F.octet_length("content").cast("long").alias("size"))
+    first = stored(found.groupBy("anchor", "key", "size").agg(F.min(F.struct("doc_id", "start", "at")).alias("first"), F.count("*").alias("n")), "contents")
+    again = small(first.where("n > 1").select("anchor", "key", "size", "first"))
+    whole = found.join(again, ["anchor", "key", "size"]).where(place != F.struct("first.doc_id", "first.start")).select("doc_id", "start", "size")
 
     def compare(group: pa.Table) -> pa.Table:
         """Strings of the segments that start earlier in another segment, by suffix array."""
@@ -97,11 +149,17 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
         docs_, starts = zip(*out, strict=True) if out else ((), ())
         return pa.table({"doc_id": pa.array(docs_, pa.int64()), "start": pa.array(starts, pa.int64()), "size": pa.array([length] * len(out), pa.int64())})
 
-    several = first.groupBy("anchor").count().where("count > 1")
-    groups = max(1, (several.agg(F.sum("count")).first()[0] or 0) // ARRAY_SEGMENTS)
-    different = first.join(small(several.select("anchor")), "anchor", "left_semi")
-    different = different.select(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("array"), "first.doc_id", "first.start", "content")
-    return whole.unionByName(different.groupBy("array").applyInArrow(compare, "doc_id long, start long, size long"))
+    several = small(first.groupBy("anchor").count().where("count > 1").select("anchor"))
+    different = first.join(several, "anchor", "left_semi").select("first.doc_id", "first.start", "size", "first.at")
+    different = stored(_with_content(different, docs, length, anchor), "sides")
+    sides = stored(different.groupBy("side").agg(F.count("*").alias("n")).where("n > 1"), "alike")
+    groups = max(1, (sides.where(F.col("n") <= ARRAY_SEGMENTS).agg(F.sum("n")).first()[0] or 0) // ARRAY_SEGMENTS)
+    different = different.join(small(sides), "side")
+    few = different.where(F.col("n") <= ARRAY_SEGMENTS).select(F.pmod("side", F.lit(groups)).alias("array"), "doc_id", "start", "content")
+    few = few.distinct().repartition(max(1, groups // TASK_ARRAYS), "array")  # little data, but long work
+    arrays = few.groupBy("array").applyInArrow(compare, "doc_id long, start long, size long")
+    many = different.where(F.col("n") > ARRAY_SEGMENTS)
+    return whole.unionByName(arrays).unionByName(_grouped_strings(many, length))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
