@@ -14,7 +14,7 @@ may carry broken times, never fail a job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.checks import require
@@ -207,6 +207,34 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_table(spark, tables_dir, TABLE)
 
 
+def peak_concurrent_calls(lines: DataFrame) -> DataFrame:
+    """(call_date, peak_calls, peak_at): the most flagged calls in progress at once on each day, and since when.
+
+    Repeated records count once. A call lasts up to, but not including, its end, and counts on every
+    day it touches. Begins and ends are summed by second first, so a day's window has at most 86,401 rows.
+    """
+    day_s = 86_400
+    calls = flagged_calls(lines).dropDuplicates(list(FIELDS)).where("end_s > start_s")
+    days = F.sequence(F.floor(F.col("start_s") / day_s), F.floor((F.col("end_s") - 1) / day_s))
+    calls = calls.select("start_s", "end_s", F.explode(days).alias("day"))
+    begin = F.greatest("start_s", F.col("day") * day_s)
+    end = F.least("end_s", (F.col("day") + 1) * day_s)
+    change = lambda second, by: F.struct(second.alias("second"), F.lit(by).alias("change"))
+    changes = calls.select("day", F.inline(F.array(change(begin, 1), change(end, -1))))
+    changes = changes.groupBy("day", "second").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("day").orderBy("second"))
+    top = changes.withColumn("calls", running).groupBy("day").agg(F.max(F.struct("calls", (-F.col("second")).alias("before"))).alias("top"))
+    return top.select(
+        epoch_to_date(F.col("day") * day_s).alias("call_date"),
+        F.col("top.calls").alias("peak_calls"),
+        epoch_to_timestamp_ntz(-F.col("top.before")).alias("peak_at"),
+    )
+
+
+def peak_concurrent_calls_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peak_concurrent_calls(line_table(spark, tables_dir, TABLE))
+
+
 def parse_call_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_call_records(_lines(spark, tables_dir))
 

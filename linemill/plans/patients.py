@@ -24,6 +24,8 @@ from linemill.sources.sinks import write_delimited
 
 TABLE = "patient_lines"
 FIELDS = ("patient_id", "name", "dob", "phone", "email", "ssn", "gender", "disease", "weight")
+#: Fields that identify a person.
+IDENTIFYING = ("patient_id", "name", "dob", "phone", "email", "ssn")
 ENCRYPTED = ("name", "dob", "phone", "email", "ssn", "disease")
 
 
@@ -90,6 +92,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_table(spark, tables_dir, TABLE)
 
 
+def patient_research_extract(lines: DataFrame, key: bytes | str, encrypted: tuple[str, ...] = IDENTIFYING) -> DataFrame:
+    """The nine fields with those in ``encrypted`` replaced by ciphertext; one row per line, no shuffle."""
+    if unknown := set(encrypted) - set(FIELDS):
+        raise ValueError(f"unknown patient fields: {sorted(unknown)}")
+    return encrypt_columns(parse_patient_records(lines, keep=()), encrypted, key).select(*FIELDS)
+
+
 def parse_patient_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_patient_records(_lines(spark, tables_dir))
 

@@ -7,7 +7,7 @@ length histogram, where a token's length is its number of UTF-16 code units.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import boundary_tokens
@@ -106,6 +106,26 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_table(spark, tables_dir, TABLE)
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """(file_name, rank, word, count, files, score): the ``k`` words that best set each file apart.
+
+    The score is the word's count in the file times ln(files in all / files with the word). Words
+    found in every file are never listed. Scores that agree to six decimals are ordered by word.
+    """
+    counts = word_count_by_file(lines).where(F.col("word").rlike(r"^[\p{L}\p{Nd}_]+\z"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.agg(F.count_distinct("file_name")).scalar()
+    scored = counts.join(files, "word").withColumn("total", total).where("files < total")
+    scored = scored.withColumn("score", F.col("count") * F.ln(F.col("total") / F.col("files")))
+    best = Window.partitionBy("file_name").orderBy(F.round("score", 6).desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("file_name", "rank", "word", "count", "files", "score")
+
+
+def file_keywords_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_keywords(line_table(spark, tables_dir, TABLE))
+
+
 def word_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(_lines(spark, tables_dir))
 

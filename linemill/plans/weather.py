@@ -14,7 +14,7 @@ correction files replace earlier values, independent of how input is split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import float_text, parse_decimal
@@ -245,6 +245,30 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_table(spark, tables_dir, TABLE)
 
 
+def heat_waves(lines: DataFrame, hot: float = HOT_ABOVE, min_days: int = 3) -> DataFrame:
+    """(station, first_day, last_day, days, peak): runs of at least ``min_days`` calendar days above ``hot``.
+
+    Only the current reading of a station and day counts. The missing marker and NaN are not
+    hot, and a day without a reading ends a run. A station has one row a day, so its window is small.
+    """
+    day = F.when(F.col("date").rlike(r"^[0-9]{8}\z"), F.try_to_timestamp("date", F.lit("yyyyMMdd"))).cast("date")
+    t_max = F.col("t_max")
+    is_hot = ~F.isnan(t_max) & (t_max > hot) & (t_max != -float(MISSING_MARKER))
+    days = latest_weather_readings(lines).where(is_hot).select("station", day.alias("day"), "t_max").where("day is not null")
+    place = F.row_number().over(Window.partitionBy("station").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", place)).groupBy("station", "run").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.max("t_max").alias("peak"),
+    )
+    return runs.where(F.col("days") >= min_days).drop("run")
+
+
+def heat_waves_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return heat_waves(line_table(spark, tables_dir, TABLE))
+
+
 def hot_cold_days_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_cold_days(_lines(spark, tables_dir))
 
