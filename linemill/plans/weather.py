@@ -37,6 +37,11 @@ LAYOUT = {
     "t_min_text": (47, 53, True),
 }
 MIN_LINE_LENGTH = 53
+# The second layout, in degrees Fahrenheit.
+WIDE_TABLE = "weather_wide_lines"
+WIDE_LAYOUT = {"date": (14, 22, False), "t_max_text": (104, 108, True), "t_min_text": (112, 116, True)}
+WIDE_HOT_ABOVE = 104.0
+WIDE_COLD_BELOW = 50.0
 HOT_ABOVE = 40.0
 COLD_BELOW = 10.0
 HOT_LABEL = "Hot Day"
@@ -44,9 +49,9 @@ COLD_LABEL = "Cold Day"
 MISSING_MARKER = "-9999.0"
 
 
-def _sliced(lines: DataFrame, order: str) -> DataFrame:
+def _sliced(lines: DataFrame, order: str, layout: dict = LAYOUT) -> DataFrame:
     keep = tuple(dict.fromkeys([order, "line_id", "file_name", "value"]))
-    out = read_fixed_width(lines, LAYOUT, keep=keep)
+    out = read_fixed_width(lines, layout, keep=keep)
     return with_columns_once(
         out,
         {
@@ -56,8 +61,8 @@ def _sliced(lines: DataFrame, order: str) -> DataFrame:
     )
 
 
-def _readable(sliced: DataFrame) -> DataFrame:
-    ok = (F.col("line_length") >= MIN_LINE_LENGTH) & F.col("t_max").isNotNull() & F.col("t_min").isNotNull()
+def _readable(sliced: DataFrame, layout: dict = LAYOUT) -> DataFrame:
+    ok = (F.col("line_length") >= max(end for _, end, _ in layout.values())) & F.col("t_max").isNotNull() & F.col("t_min").isNotNull()
     return sliced.where(ok)
 
 
@@ -76,24 +81,29 @@ def weather_rejects(lines: DataFrame) -> DataFrame:
     return s.select("line_id", "file_name", reason.alias("reason"), "value").where(F.col("reason").isNotNull())
 
 
-def labelled_readings(lines: DataFrame, order: str, keep: tuple[str, ...]) -> DataFrame:
+def labelled_readings(
+    lines: DataFrame, order: str, keep: tuple[str, ...], layout: dict = LAYOUT, hot: float = HOT_ABOVE, cold: float = COLD_BELOW
+) -> DataFrame:
     """(keep..., label, temperature): one row per threshold a readable line crosses."""
-    readings = _readable(_sliced(lines, order))
+    readings = _readable(_sliced(lines, order, layout), layout)
     t_max, t_min = F.col("t_max"), F.col("t_min")
     rules = [
-        (HOT_LABEL, ~F.isnan(t_max) & (t_max > HOT_ABOVE), t_max),
-        (COLD_LABEL, ~F.isnan(t_min) & (t_min < COLD_BELOW), t_min),
+        (HOT_LABEL, ~F.isnan(t_max) & (t_max > hot), t_max),
+        (COLD_LABEL, ~F.isnan(t_min) & (t_min < cold), t_min),
     ]
     return tag_thresholds(readings, rules, label="label", value="temperature", keep=keep)
 
 
-def hot_cold_days(lines: DataFrame, order: str = "line_id") -> DataFrame:
+def hot_cold_days(
+    lines: DataFrame, order: str = "line_id", layout: dict = LAYOUT, hot: float = HOT_ABOVE, cold: float = COLD_BELOW
+) -> DataFrame:
     """(date, label, temperature): per date and label, the value of the latest qualifying line.
 
     Both thresholds are strict and independent, so a date can be hot and cold;
-    NaN is neither. Stations are merged: the key is the date alone.
+    NaN is neither. Stations are merged: the key is the date alone. ``layout`` gives the
+    fields as (start, end, trim); lines that end before the last field does are skipped.
     """
-    labelled = labelled_readings(lines, order, ("date", order))
+    labelled = labelled_readings(lines, order, ("date", order), layout, hot, cold)
     return last_by(labelled, ["date", "label"], "temperature", order).select("date", "label", "temperature")
 
 
@@ -265,6 +275,12 @@ def heat_waves(lines: DataFrame, hot: float = HOT_ABOVE, min_days: int = 3) -> D
     return runs.where(F.col("days") >= min_days).drop("run")
 
 
+def hot_cold_days_wide_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot and cold days of station files in the second layout."""
+    lines = line_table(spark, tables_dir, WIDE_TABLE)
+    return hot_cold_days(lines, layout=WIDE_LAYOUT, hot=WIDE_HOT_ABOVE, cold=WIDE_COLD_BELOW)
+
+
 def heat_waves_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heat_waves(line_table(spark, tables_dir, TABLE))
 

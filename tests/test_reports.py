@@ -20,6 +20,13 @@ def test_heat_waves(spark):
     assert out == [("S1   ", date(2019, 12, 30), date(2020, 1, 1), 3, 43.0)]
 
 
+def test_hot_cold_days_of_another_layout(spark):
+    wide = lambda day, high, low: f"{'K1':14}{day}".ljust(104) + f"{high:>4}*   {low:>4}"
+    lines = make_lines(spark, [wide("20200101", "105", "49.5"), wide("20200102", "****", "1"), wide("20200103", "104", "50"), wide("20200104", "110", "1")[:115]])
+    out = weather.hot_cold_days(lines, layout=weather.WIDE_LAYOUT, hot=104.0, cold=50.0).collect()
+    assert sorted(map(tuple, out)) == [("20200101", "Cold Day", 49.5), ("20200101", "Hot Day", 105.0)]
+
+
 def test_file_keywords(spark):
     lines = make_lines(spark, ["both a a, b"], "f1").unionByName(make_lines(spark, ["both c ..."], "f2"))
     out = [tuple(r) for r in prose.file_keywords(lines).orderBy("file_name", "rank").collect()]
