@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from linemill.llm import substrings
 from linemill.llm.suffixes import common_prefixes, suffix_array
 
@@ -31,7 +33,10 @@ def plain(rows, length):
     return out
 
 
-def test_removed_strings(spark):
+@pytest.mark.parametrize("array_segments", [500, 3])
+def test_removed_strings(spark, monkeypatch, array_segments):
+    """With few segments to an array, strings in larger groups are compared without one."""
+    monkeypatch.setattr(substrings, "ARRAY_SEGMENTS", array_segments)
     rng = random.Random(4)
     passage = "".join(rng.choice("abcdé ") for _ in range(500))
     rows = [(0, None), (1, ""), (2, "ab" * 200), (3, "x" * 99), (4, "x" * 101), (5, "y" * 150 + "ab" * 60)]
