@@ -7,6 +7,10 @@ probability near their similarity at each step. Small nodes are compared exhaust
 large node are first compared with one of them. If the links found so far then join all but a few
 into one component, only these few are compared with the whole node; else it is branched again.
 
+Each further step loses some links, so trees end at a fixed depth. Sets whose nodes are still large
+there share long passages with many others. They are joined once more, all together, by their rarest
+shingles, which loses none: see ``_split``.
+
 Pairs found are confirmed on the full sets. Equal sets are one set from the start.
 """
 
@@ -24,14 +28,14 @@ from linemill.llm.repeats import mixed, run_hashes, words
 from linemill.llm.storage import read_table, small, stored
 from linemill.llm.textbytes import slices
 
-#: Coordinates of a signature, and independent trees. A pair at the threshold is missed by all
-#: trees about once in a thousand times if its nodes must be branched four times, else less often.
+#: Coordinates of a signature, and trees. With one step at the root and STEPS more for large nodes, a
+#: pair at the threshold is parted in all trees with a probability of 0.01% at 85% and 0.03% at 80%.
 COORDINATES, TREES = 32, 12
 #: Nodes with at most so many sets are compared exhaustively.
 SMALL_NODE = 40
-#: Large nodes are branched so many times before their descendants are looked at.
-STEPS = 4
-#: After so many rounds all coordinates have been used; what is left is compared exhaustively.
+#: Large nodes are branched so many times; what is large after that is split without loss.
+STEPS = 2
+#: After so many rounds what is left is compared exhaustively.
 LAST_ROUND = 12
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _COORDINATES = np.random.default_rng(2).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
@@ -98,6 +102,53 @@ def _branch(members: DataFrame, threshold: float) -> DataFrame:
     return members.select("id", "signature", F.explode(paths).alias("path"))
 
 
+def _split(members: DataFrame, full: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Split nodes (id, path) by shingles so that each link of a node is kept: child nodes, and pairs (a, b).
+
+    Shingles that over half of a node's sets have are turned round: a set now has those that it lacked.
+    This changes no difference between two sets, and a child has at most half of its node's sets.
+    Two sets A and B, turned round to A' and B', are linked if |A'| + |B'| - 2 |A' & B'| is at most
+    (100 - percent) / (100 + percent) of |A| + |B|. With ``excess`` as the part of each set in this:
+
+    - If the excess of both is 0 or less in sum, they are linked even if A' and B' have nothing in common.
+      Both are then also linked to the set of least excess, so pairs with that one are enough.
+    - Else they have some shingles in common, at least ``common``. So they share one even if each set leaves
+      out its ``common`` - 1 most frequent ones. Each set goes to one child for each shingle that is left.
+    """
+    plus, minus = 100 + percent, 100 - percent
+    nodes = members.groupBy("path").agg(F.count("*").alias("n"))
+    tokens = members.join(full, "id").select("path", "id", F.size("shingles").alias("size"), F.explode("shingles").alias("token"))
+    counts = tokens.groupBy("path", "token").agg(F.count("*").alias("times")).where("times > 1").join(nodes, "path")
+    counts = stored(counts.withColumn("most", 2 * F.col("times") > F.col("n")), "counts")
+    usual = counts.where("most").groupBy("path").agg(F.collect_list(F.struct((F.col("n") - F.col("times")).alias("times"), "token")).alias("usual"))
+
+    shared = F.struct("times", "token")
+    own = tokens.join(counts.drop("n"), ["path", "token"]).groupBy("path", "id", "size").agg(
+        F.collect_list(F.when(~F.col("most"), shared)).alias("rare"), F.collect_list(F.when(F.col("most"), F.col("token"))).alias("held")
+    )
+    own = own.join(usual, "path", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<struct<times:bigint,token:bigint>>")))
+    lacked = F.filter("usual", lambda x: ~F.array_contains("held", x["token"]))
+    own = own.withColumn("lacked", lacked).select(
+        "path", "id", "size", F.size("lacked").alias("lacks"),
+        (F.col("size") - F.size("rare") - F.size("held")).alias("alone"),
+        F.sort_array(F.concat("rare", "lacked")).alias("tokens"),
+    )
+    own = own.withColumn("turned", F.col("alone") + F.size("tokens"))
+    own = stored(own.withColumn("excess", plus * F.col("turned") - minus * F.col("size")), "turned")
+    least = own.groupBy("path").agg(F.min(F.struct("excess", "id")).alias("least"))
+    own = own.join(least, "path").withColumn("sum", F.col("excess") + F.col("least.excess"))
+    sure = own.where((F.col("sum") <= 0) & (F.col("id") != F.col("least.id")))
+    sure = sure.select(F.least("id", "least.id").alias("a"), F.greatest("id", "least.id").alias("b"))
+
+    # of a linked set, A' lacks at most what the sizes allow
+    apart = F.least(F.floor(minus * F.col("size") / percent), F.floor(minus * F.col("size") / 100) + F.col("lacks"))
+    common = F.greatest(F.lit(1), F.ceil(F.col("sum") / (2 * plus)), F.col("turned") - apart)
+    # shingles that no other set of the node has come first and need no child
+    first = F.greatest(F.lit(0), F.col("turned") - common + 1 - F.col("alone")).cast("int")
+    children = own.select("id", "path", F.explode(F.slice("tokens", F.lit(1), first)).alias("x"))
+    return children.select("id", F.xxhash64("path", "x.token").alias("path")), sure
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
 
@@ -105,7 +156,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = (v.values.to_numpy() for v in (x, y))
                 both = len(x) + len(y) - len(np.union1d(x, y))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -133,12 +184,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = groups.select("id", "signature", F.col("n_shingles").alias("size"))
 
     roots = sets.select("id", "signature", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("path"))
-    members, links, apart = _branch(roots, threshold), None, None
+    members, links, apart, full = _branch(roots, threshold), None, None, None
     least = COORDINATES * threshold - 4 * (COORDINATES * threshold * (1 - threshold)) ** 0.5
     for turn in range(LAST_ROUND + 1):
         members = members.select("id", "path")
-        nodes = members.groupBy("path").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "path")).alias("pivot"))
-        members = stored(members.join(nodes.where("n > 1"), "path"), "members")
+        nodes = members.groupBy("path").agg(
+            F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "path")).alias("pivot"), F.bit_xor(F.xxhash64("id")).alias("same")
+        ).where("n > 1")
+        if turn:  # of nodes with the same sets one is enough, unless they are branched at random
+            nodes = nodes.groupBy("n", "same").agg(F.min(F.struct("path", "pivot")).alias("x")).select("x.*", "n")
+        members = stored(members.join(nodes.drop("same"), "path"), "members")
         exhaustive = F.lit(True) if turn == LAST_ROUND else F.col("n") <= SMALL_NODE
         near = members.where(exhaustive).groupBy("path").agg(F.sort_array(F.collect_set("id")).alias("ids"))
         near = near.select(F.explode(F.transform("ids", lambda a, i: F.struct(a.alias("a"), F.slice("ids", i + 2, F.size("ids")).alias("rest")))).alias("x"))
@@ -172,9 +227,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         others = large.where(few & (F.col("of") != F.col("main"))).groupBy("path").agg(F.collect_list("id").alias("others"))
         apart = large.where(few).select("id", "path").join(others, "path").select("id", F.explode("others").alias("other"))
         apart = apart.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        members = large.where(~few).select("id", "path").join(sets.select("id", "signature"), "id")
-        for _ in range(STEPS):
-            members = _branch(members, threshold)
+        members = large.where(~few).select("id", "path")
+        if turn == 0:
+            members = members.join(sets.select("id", "signature"), "id")
+            for _ in range(STEPS):
+                members = _branch(members, threshold)
+            continue
+        if turn == 1:
+            members = stored(members.select("id", F.lit(0).cast("long").alias("path")).distinct(), "crowded")
+            full = stored(_full_sets(docs, members.select("id"), shingle_words), "full")
+        members, sure = _split(members, full, percent)
+        apart = apart.unionByName(sure)
 
     components = connected_components(links)
     first = small(groups.where("n > 1").select("sum1", "sum2", "n_shingles", F.col("id").alias("first")))
@@ -188,17 +251,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """(id, shingles binary) of the documents with these ids."""
+    """(id, shingles) of the documents with these ids."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 hashes, starts = shingle_sets(part.column("text"), size)
-                sets = [hashes[a:b].tobytes() for a, b in zip(starts, starts[1:])]
-                yield pa.record_batch({"id": part.column("id"), "shingles": pa.array(sets, pa.binary())})
+                sets = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64)))
+                yield pa.record_batch({"id": part.column("id"), "shingles": sets})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(small(stored(ids, "ids")), "id", "left_semi")
-    return texts.mapInArrow(shingles, "id long, shingles binary").dropDuplicates(["id"])
+    return texts.mapInArrow(shingles, "id long, shingles array<long>").dropDuplicates(["id"])
 
 
 def keep_distinct_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -49,6 +49,18 @@ def test_components_equal_all_pairs(spark):
     assert got == plain(rows, 3, 85)
 
 
+def test_links_within_a_large_template(spark):
+    rng = random.Random(5)
+    new = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    template, rows = new(164), []
+    for i in range(1500):
+        words = template + new(36)  # two of these texts are 70% alike
+        rows += [(i, " ".join(words)), (10_000 + i, " ".join(words[:-15] + new(15)))]  # 86% alike
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 3, 85).collect()}
+    assert got == {i: i % 10_000 for i, _ in rows}
+
+
 def test_kept_rows(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(2, text, 1), (1, text + " more", 2), (3, None, 3), (4, None, 4), (None, text, 5), (2, text, 6)]
