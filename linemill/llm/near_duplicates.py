@@ -17,6 +17,7 @@ Pairs found are confirmed on the full sets. Equal sets are one set from the star
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,6 @@ COORDINATES, TREES = 32, 12
 SMALL_NODE = 40
 #: Large nodes are branched so many times; what is large after that is split without loss.
 STEPS = 2
-#: After so many rounds what is left is compared exhaustively.
-LAST_ROUND = 12
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _COORDINATES = np.random.default_rng(2).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
 
@@ -186,7 +185,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     roots = sets.select("id", "signature", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("path"))
     members, links, apart, full = _branch(roots, threshold), None, None, None
     least = COORDINATES * threshold - 4 * (COORDINATES * threshold * (1 - threshold)) ** 0.5
-    for turn in range(LAST_ROUND + 1):
+    for turn in count():
         members = members.select("id", "path")
         nodes = members.groupBy("path").agg(
             F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "path")).alias("pivot"), F.bit_xor(F.xxhash64("id")).alias("same")
@@ -194,7 +193,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         if turn:  # of nodes with the same sets one is enough, unless they are branched at random
             nodes = nodes.groupBy("n", "same").agg(F.min(F.struct("path", "pivot")).alias("x")).select("x.*", "n")
         members = stored(members.join(nodes.drop("same"), "path"), "members")
-        exhaustive = F.lit(True) if turn == LAST_ROUND else F.col("n") <= SMALL_NODE
+        exhaustive = F.col("n") <= SMALL_NODE
         near = members.where(exhaustive).groupBy("path").agg(F.sort_array(F.collect_set("id")).alias("ids"))
         near = near.select(F.explode(F.transform("ids", lambda a, i: F.struct(a.alias("a"), F.slice("ids", i + 2, F.size("ids")).alias("rest")))).alias("x"))
         near = near.select("x.a", F.explode("x.rest").alias("b"))

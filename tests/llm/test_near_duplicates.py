@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from linemill.llm import near_duplicates
 
 
@@ -61,6 +63,27 @@ def test_links_within_a_large_template(spark):
     assert got == {i: i % 10_000 for i, _ in rows}
 
 
+def test_split_nodes_are_small_and_keep_all_links(spark):
+    rng = random.Random(6)
+    sets = []
+    for i in range(600):
+        own = set(rng.sample(range(100), 97)) | {1000 * i + k + 1000 for k in range(rng.randint(0, 14))}
+        sets.append(own | set(rng.sample(range(100, 160), 3)))
+        if i % 10 == 0:
+            sets.append(set(list(sets[-1])[:-5]) | {-i - 1})
+    full = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "id long, shingles array<long>")
+    alike = lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    children, sure = near_duplicates._split(full.select("id", F.lit(0).cast("long").alias("path")), full, 85)
+    sure = {(r.a, r.b) for r in sure.collect()}
+    assert all(alike(a, b) for a, b in sure)
+    hub = {i for pair in sure for i in pair}
+    nodes = [set(r.ids) for r in children.groupBy("path").agg(F.collect_list("id").alias("ids")).collect()]
+    assert max(map(len, nodes)) <= len(sets) / 2
+    together = {(a, b) for node in nodes for a in node for b in node if a < b}
+    links = {(a, b) for b in range(len(sets)) for a in range(b) if alike(a, b)}
+    assert links and all(x in together or hub.issuperset(x) for x in links)
+
+
 def test_kept_rows(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(2, text, 1), (1, text + " more", 2), (3, None, 3), (4, None, 4), (None, text, 5), (2, text, 6)]
