@@ -8,6 +8,8 @@ of their inclusion. Inclusion differs by source and, if a preference is given, b
 All steps are DataFrame expressions. A source is never sorted as a whole: its order is cut into
 about sqrt(n) buckets by sampling key, whose sizes are summed first, and only the bucket in which
 the target is reached is looked at row by row. So a source with a third of all rows is no problem.
+What a bucket leaves of the gap, because its next documents are too long, goes to later buckets in
+the same way, until no later document fits.
 """
 
 from __future__ import annotations
@@ -109,32 +111,50 @@ def mix_sources(
     sums = ranked.groupBy("source", "bucket").agg(
         F.sum("may_add").alias("bucket_size"), F.sum(F.col("certain") * F.col("size")).alias("bucket_certain")
     )
-    in_order = Window.partitionBy("source").orderBy("bucket")
     sums = by_source(sums, plan.select("source", "target"))
     gap = F.col("target") - F.sum("bucket_certain").over(Window.partitionBy("source"))
-    sums = sums.select(
-        F.col("source"),
-        F.col("bucket").alias("b"),
-        (gap - F.sum("bucket_size").over(in_order) + F.col("bucket_size")).alias("gap"),
-        "bucket_size",
-    )
-    # A bucket is taken whole, not at all, or, where the target lies in it, in part.
-    state = F.when(F.col("gap") >= F.col("bucket_size"), F.lit(1)).when(F.col("gap") <= 0, F.lit(0))
-    edges = stored(sums.withColumn("whole", state).drop("bucket_size"), "edges")
-    right = small(edges.withColumnRenamed("source", "s"))
-    placed = ranked.join(right, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))).drop("s", "b")
-
-    decided = placed.where("whole is not null").withColumn("more", F.col("whole"))
-    open_ = placed.where("whole is null").withColumn("more", F.lit(0))
-    order = Window.partitionBy("source").orderBy("pareto", "doc_id", "size")
-    for _ in range(FILLS):
-        fits = (F.col("more") == 0) & (F.col("may_add") <= F.col("gap"))
-        open_ = open_.withColumn("sum", F.sum(F.when(fits, F.col("may_add")).otherwise(F.lit(0))).over(order))
-        taken = fits & (F.col("sum") <= F.col("gap"))
-        open_ = open_.withColumn("new", F.when(taken, F.lit(1)).otherwise(F.lit(0)))
-        filled = F.sum(F.col("new") * F.col("may_add")).over(Window.partitionBy("source"))
-        open_ = open_.withColumn("gap", F.col("gap") - filled).withColumn("more", F.col("more") + F.col("new"))
-    both = decided.unionByName(open_.drop("sum", "new"))
+    sums = sums.select("source", F.col("bucket").alias("b"), gap.alias("gap"), "bucket_size")
+
+    def reached(sums: DataFrame) -> DataFrame:
+        """A bucket is taken whole (1), not at all (0), or, where the gap ends in it, in part (null)."""
+        before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("b")) - F.col("bucket_size")
+        left = sums.withColumn("limit", F.col("gap")).withColumn("gap", F.col("gap") - before)
+        state = F.when(F.col("gap") >= F.col("bucket_size"), F.lit(1)).when(F.col("gap") <= 0, F.lit(0))
+        return left.withColumn("whole", state).drop("bucket_size")
+
+    def in_buckets(edges: DataFrame) -> DataFrame:
+        right = small(edges.withColumnRenamed("source", "s"))
+        return ranked.join(right, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))).drop("s", "b")
+
+    def filled(edges: DataFrame) -> DataFrame:
+        """The documents of buckets that are taken in part, with what is left of the gap."""
+        open_ = in_buckets(edges.where("whole is null")).withColumn("more", F.lit(0))
+        order = Window.partitionBy("source", "bucket").orderBy("pareto", "doc_id", "size")
+        for _ in range(FILLS):
+            fits = (F.col("more") == 0) & (F.col("may_add") <= F.col("gap"))
+            open_ = open_.withColumn("sum", F.sum(F.when(fits, F.col("may_add")).otherwise(F.lit(0))).over(order))
+            taken = fits & (F.col("sum") <= F.col("gap"))
+            open_ = open_.withColumn("new", F.when(taken, F.lit(1)).otherwise(F.lit(0)))
+            new = F.sum(F.col("new") * F.col("may_add")).over(Window.partitionBy("source", "bucket"))
+            open_ = open_.withColumn("gap", F.col("gap") - new).withColumn("more", F.col("more") + F.col("new"))
+        return open_.drop("sum", "new")
+
+    # in the first pass, documents of any size are taken
+    last = edges = stored(reached(sums).withColumn("limit", F.lit(None).cast("double")), "edges")
+    while True:
+        left = filled(last).groupBy("source").agg(F.max("bucket").alias("edge"), F.min("gap").alias("gap"))
+        later = by_source(ranked, stored(left.where("gap >= 1"), "gaps"))
+        later = later.where((F.col("bucket") > F.col("edge")) & (F.col("may_add") > 0) & (F.col("may_add") <= F.col("gap")))
+        sums = later.groupBy("source", F.col("bucket").alias("b"), "gap").agg(F.sum("may_add").alias("bucket_size"))
+        last = stored(reached(sums), "edges")
+        if last.isEmpty():
+            break
+        kept = edges.alias("e").join(last.alias("l"), F.expr("e.source <=> l.source and e.b = l.b"), "left_anti")
+        edges = stored(kept.unionByName(last), "edges")
+
+    fits = F.col("limit").isNull() | ((F.col("may_add") > 0) & (F.col("may_add") <= F.col("limit")))
+    decided = in_buckets(edges.where("whole is not null")).withColumn("more", F.when(fits, F.col("whole")).otherwise(F.lit(0)))
+    both = decided.unionByName(filled(edges))
     copies = F.col("certain") + F.when(F.col("certain") < most_copies, F.col("more")).otherwise(F.lit(0))
     return both.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
 

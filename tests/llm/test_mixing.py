@@ -60,6 +60,17 @@ def test_preferred_documents_are_taken_more_often(spark):
     assert by[1] > 3 * by[0] > 0
 
 
+def test_a_very_long_document_leaves_no_gap(spark):
+    rng = random.Random(4)
+    rows = [(i, f"s{s}", 200_000 if i == 0 else rng.randint(300, 600)) for s in range(40) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weights = docs.select("source").distinct().withColumn("weight", F.lit(1.0))
+    out = mixing.mix_sources(docs, weights, share=0.5)
+    taken = out.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target")).collect()
+    assert len(taken) == 40
+    assert all(0.99 * r.target <= r.taken <= r.target for r in taken)
+
+
 def test_rows_of_the_mix(spark):
     rows = [(1, "a b c", "x", 4), (2, None, "x", 4), (3, "d", None, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
