@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from linemill.llm.storage import read_table, small, stored
 
 #: Vectors whose parts share a tree, and parts of a ball that is not divided further.
-TREE_VECTORS, LEAF = 4096, 48
+TREE_VECTORS, LEAF = 4096, 200
 #: Scaled components must be smaller, so that sums of squares are exact.
 LARGEST = 1 << 28
 _SLACK = 1e-9
@@ -36,25 +36,16 @@ _SLACK = 1e-9
 
 def _anchors(points: np.ndarray) -> list[np.ndarray]:
     """Divide points among about as many anchors as the square root of their number."""
-    away = np.linalg.norm(points - points[0], axis=1)
-    places, owned, radii = [0], [np.arange(len(points))], [away.max()]
-    while len(owned) < round(len(points) ** 0.5) and max(radii) > 0:
-        widest = int(np.argmax(radii))
-        new = owned[widest][np.argmax(away[owned[widest]])]
+    away, owner, places = np.linalg.norm(points - points[0], axis=1), np.zeros(len(points), np.int64), [0]
+    while len(places) < round(len(points) ** 0.5) and away.max() > 0:
+        new = int(away.argmax())
         half = np.linalg.norm(points[places] - points[new], axis=1) / 2
-        taken = []
-        for k in np.flatnonzero(np.array(radii) > half):  # points within half of the way stay where they are
-            own = owned[k]
-            now = np.linalg.norm(points[own] - points[new], axis=1)
-            moves = (away[own] > half[k]) & (now < away[own])
-            away[own[moves]] = now[moves]
-            taken.append(own[moves])
-            owned[k] = own[~moves]
-            radii[k] = away[owned[k]].max()
+        maybe = np.flatnonzero(away > half[owner])  # points within half of the way stay where they are
+        now = np.linalg.norm(points[maybe] - points[new], axis=1)
+        moves = now < away[maybe]
+        away[maybe[moves]], owner[maybe[moves]] = now[moves], len(places)
         places.append(new)
-        owned.append(np.concatenate(taken))
-        radii.append(away[owned[-1]].max())
-    return owned
+    return np.split(np.argsort(owner, kind="stable"), np.cumsum(np.bincount(owner))[:-1])
 
 
 def _joined(points: np.ndarray, groups: list[np.ndarray]) -> list | int:
