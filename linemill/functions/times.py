@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 CALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-
 def parse_epoch_seconds(text: Column, fmt: str = CALL_TIME_FORMAT) -> Column:
     """Seconds since 1970-01-01 00:00:00 of the wall-clock time ``text``, or NULL.
 
     The text is read strictly as ``fmt`` and as a UTC time, whatever the session
     time zone: a ``Z`` is appended and parsed as the offset, so one parse gives a
-    zone-free instant. Impossible dates (``2030-02-30``), unpadded fields and
-    trailing text give NULL.
+    zone-free instant. Impossible dates (``2030-02-30``), unpadded fields,
+    trailing text and signed years of five digits give NULL: ``fmt`` has one letter
+    for each character, and the text must be as long.
     """
-    return F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(fmt + "X")))
+    time = F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(fmt + "X")))
+    return F.when(F.length(text) == len(fmt), time)
 
 
 def epoch_to_timestamp_ntz(seconds: Column) -> Column:

@@ -46,19 +46,26 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], on_error: str = "fail"
 
 
 def with_duration_minutes(
-    df: DataFrame, start: str, end: str, fmt: str = CALL_TIME_FORMAT, minutes: str = "minutes", on_error: str = "fail"
+    df: DataFrame, start: str, end: str, fmt: str = CALL_TIME_FORMAT, minutes: str = "minutes", on_error: str = "fail",
+    seconds: tuple[str, str] | None = None, message: str = "unreadable call time",
 ) -> DataFrame:
     """Add the whole minutes from ``start`` to ``end``, truncated toward zero per row.
 
-    Times are read strictly as ``fmt`` with no time zone. With ``on_error='fail'``
-    an unreadable time fails the job; with ``'null'`` the minutes are NULL.
+    Times are read strictly as ``fmt`` with no time zone, each once. With ``on_error='fail'``
+    an unreadable time fails the job with ``message``, whichever columns are read afterwards; with ``'null'``
+    the minutes are NULL. ``seconds`` names two columns that keep the times, in seconds since 1970.
     """
-    t0 = parse_epoch_seconds(F.col(start), fmt)
-    t1 = parse_epoch_seconds(F.col(end), fmt)
-    value = whole_minutes(t1 - t0)
+    if on_error not in ("fail", "null"):
+        raise ValueError("on_error must be 'fail' or 'null'")
+    t0, t1 = seconds or ("_start_s", "_end_s")
+    df = with_columns_once(df, {t0: parse_epoch_seconds(F.col(start), fmt), t1: parse_epoch_seconds(F.col(end), fmt)})
     if on_error == "fail":
-        value = require(t0.isNotNull() & t1.isNotNull(), value, "unreadable call time", F.concat_ws("|", F.col(start), F.col(end)))
-    return df.withColumn(minutes, value)
+        check = (F.col(t0).isNotNull() & F.col(t1).isNotNull(), message, F.concat_ws("|", start, end))
+        df = require_rows(df, *check)
+        # also in the times, as a later filter on them may drop missing ones before the check above
+        df = df.withColumns({t: require(check[0], F.col(t), *check[1:]) for t in (t0, t1)})
+    df = df.withColumn(minutes, whole_minutes(F.col(t1) - F.col(t0)))
+    return df if seconds else df.drop(t0, t1)
 
 
 def encrypt_columns(df: DataFrame, cols: Sequence[str], key: bytes | str) -> DataFrame:

@@ -21,14 +21,13 @@ from linemill.functions.checks import require
 from linemill.functions.times import (
     epoch_to_date,
     epoch_to_timestamp_ntz,
-    parse_epoch_seconds,
     lenient_parts,
     timestamp_from_lenient_parts,
     whole_minutes,
 )
-from linemill.operators.aggregates import approx_distinct_by
-from linemill.operators.filters import having_at_least
-from linemill.operators.transforms import with_columns_once
+from linemill.operators.aggregates import approx_distinct_by, sum_by
+from linemill.operators.filters import filter_flag, having_at_least
+from linemill.operators.transforms import with_columns_once, with_duration_minutes
 from linemill.plans.tables import line_table
 from linemill.sources.delimited import read_delimited
 from linemill.sources.lines import read_line_table, read_lines
@@ -55,22 +54,16 @@ def flagged_calls(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Adds ``start_s`` and ``end_s`` (seconds since 1970 of the wall-clock times),
     ``seconds`` (end minus start) and whole ``minutes``. Each time is parsed once.
     """
-    rec = _records(lines, keep).where(_is_flagged(F.col("flag")))
-    rec = with_columns_once(rec, {"start_s": parse_epoch_seconds(F.col("call_start")), "end_s": parse_epoch_seconds(F.col("call_end"))})
-    seconds = require(
-        F.col("start_s").isNotNull() & F.col("end_s").isNotNull(),
-        F.col("end_s") - F.col("start_s"),
-        "unreadable time on a flagged call record",
-        F.concat_ws("|", "call_start", "call_end"),
-    )
-    rec = rec.withColumn("seconds", seconds)
-    return rec.withColumn("minutes", whole_minutes(F.col("seconds")))
+    rec = filter_flag(_records(lines, keep), "flag", FLAG_COUNTED)
+    message = "unreadable time on a flagged call record"
+    rec = with_duration_minutes(rec, "call_start", "call_end", seconds=("start_s", "end_s"), message=message)
+    return rec.withColumn("seconds", F.col("end_s") - F.col("start_s"))
 
 
 def parse_call_records(lines: DataFrame) -> DataFrame:
     """Typed table of every record: parsed times (NULL when unreadable), flagged and minutes."""
     rec = _records(lines, ("line_id",))
-    rec = with_columns_once(rec, {"start_s": parse_epoch_seconds(F.col("call_start")), "end_s": parse_epoch_seconds(F.col("call_end"))})
+    rec = with_duration_minutes(rec, "call_start", "call_end", on_error="null", seconds=("start_s", "end_s"))
     return rec.select(
         "line_id",
         "from_phone",
@@ -79,7 +72,7 @@ def parse_call_records(lines: DataFrame) -> DataFrame:
         epoch_to_timestamp_ntz(F.col("end_s")).alias("call_end_ts"),
         "flag",
         _is_flagged(F.col("flag")).alias("flagged"),
-        whole_minutes(F.col("end_s") - F.col("start_s")).alias("minutes"),
+        "minutes",
     )
 
 
@@ -99,8 +92,7 @@ def call_minutes_by_caller(lines: DataFrame) -> DataFrame:
 
 def heavy_callers(lines: DataFrame, min_minutes: int = HEAVY_MINUTES) -> DataFrame:
     """(from_phone, minutes) of callers whose flagged minutes reach ``min_minutes``."""
-    totals = flagged_calls(lines).groupBy("from_phone").agg(F.sum("minutes").alias("minutes"))
-    return having_at_least(totals, "minutes", min_minutes)
+    return having_at_least(sum_by(flagged_calls(lines), "from_phone", "minutes"), "minutes", min_minutes)
 
 
 def daily_call_minutes(lines: DataFrame) -> DataFrame:
@@ -143,7 +135,7 @@ def approx_callers_per_callee(lines: DataFrame, lg_config_k: int = 14) -> DataFr
 
     Times are not needed, so none are parsed.
     """
-    rec = _records(lines, ()).where(_is_flagged(F.col("flag")))
+    rec = filter_flag(_records(lines, ()), "flag", FLAG_COUNTED)
     return approx_distinct_by(rec, "to_phone", "from_phone", "callers_estimate", lg_config_k=lg_config_k)
 
 
@@ -174,7 +166,7 @@ def heavy_callers_lenient(lines: DataFrame, min_minutes: int = HEAVY_MINUTES) ->
     machine whose local clock observes it. A flagged time that does not even
     start with six numbers still fails the job.
     """
-    rec = _records(lines, ()).where(_is_flagged(F.col("flag")))
+    rec = filter_flag(_records(lines, ()), "flag", FLAG_COUNTED)
     rec = with_columns_once(rec, {"start_p": lenient_parts(F.col("call_start")), "end_p": lenient_parts(F.col("call_end"))})
     rec = with_columns_once(
         rec,

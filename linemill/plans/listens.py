@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from linemill.functions.checks import require, require_rows
 from linemill.functions.numbers import parse_int
-from linemill.operators.transforms import with_columns_once
 from linemill.operators.aggregates import approx_distinct_by, count_by, count_distinct_by, count_invalid
+from linemill.operators.filters import validate_field_count
+from linemill.operators.transforms import with_columns_once
 from linemill.plans.tables import line_table
 from linemill.sources.delimited import read_delimited
 from linemill.sources.lines import read_line_table, read_lines
@@ -37,26 +38,23 @@ def parse_listen_log(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) ->
     ids_ok = (F.col("field_count") >= 2) & F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
     message = "listen record without two integer ids"
     rec = require_rows(rec, ids_ok, message, F.col("value"))
-    # also in the flag, as a later filter on it may be applied before the check above
-    valid = require(ids_ok, F.col("field_count") == FIELD_COUNT, message, F.col("value"))
-    return rec.select(
-        *keep,
-        "user_id",
-        "track_id",
-        F.col("field_count").cast("int").alias("field_count"),
-        valid.alias("valid"),
-    )
+    # also in the count, as a later filter on it may be applied before the check above
+    count = require(ids_ok, F.col("field_count").cast("int"), message, F.col("value"))
+    rec = rec.select(*keep, "user_id", "track_id", count.alias("field_count"))
+    return rec.withColumn("valid", F.col("field_count") == FIELD_COUNT)
 
 
 def valid_listens(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(user_id, track_id) of valid records."""
-    return parse_listen_log(lines, keep=keep).where("valid").select(*keep, "user_id", "track_id")
+    valid, _ = validate_field_count(parse_listen_log(lines, keep=keep), "field_count", FIELD_COUNT)
+    return valid.select(*keep, "user_id", "track_id")
 
 
 def invalid_listen_lines(lines: DataFrame) -> DataFrame:
     """(line_id, file_name, field_count, value) of records skipped for not having five fields."""
     parsed = parse_listen_log(lines, keep=("line_id", "file_name", "value"))
-    return parsed.where(~F.col("valid")).select("line_id", "file_name", "field_count", "value")
+    _, rejected = validate_field_count(parsed, "field_count", FIELD_COUNT)
+    return rejected.select("line_id", "file_name", "field_count", "value")
 
 
 def unique_listeners(lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.numbers import float_text, parse_decimal
 from linemill.operators.aggregates import last_by
-from linemill.operators.filters import tag_thresholds
+from linemill.operators.filters import skip_malformed, tag_thresholds
 from linemill.operators.transforms import format_report, with_columns_once
 from linemill.plans.tables import line_table
 from linemill.sources.fixed_width import read_fixed_width
@@ -61,9 +61,13 @@ def _sliced(lines: DataFrame, order: str, layout: dict = LAYOUT) -> DataFrame:
     )
 
 
+def _split_readable(sliced: DataFrame, layout: dict = LAYOUT) -> tuple[DataFrame, DataFrame]:
+    """Readings, and the lines that are too short or lack a number."""
+    return skip_malformed(sliced, ["t_max", "t_min"], F.col("line_length") >= max(end for _, end, _ in layout.values()))
+
+
 def _readable(sliced: DataFrame, layout: dict = LAYOUT) -> DataFrame:
-    ok = (F.col("line_length") >= max(end for _, end, _ in layout.values())) & F.col("t_max").isNotNull() & F.col("t_min").isNotNull()
-    return sliced.where(ok)
+    return _split_readable(sliced, layout)[0]
 
 
 def parse_weather_readings(lines: DataFrame) -> DataFrame:
@@ -73,12 +77,9 @@ def parse_weather_readings(lines: DataFrame) -> DataFrame:
 
 def weather_rejects(lines: DataFrame) -> DataFrame:
     """(line_id, file_name, reason, value) for every skipped line: 'short' or 'bad_number'."""
-    s = _sliced(lines, "line_id")
-    reason = (
-        F.when(F.col("line_length") < MIN_LINE_LENGTH, F.lit("short"))
-        .when(F.col("t_max").isNull() | F.col("t_min").isNull(), F.lit("bad_number"))
-    )
-    return s.select("line_id", "file_name", reason.alias("reason"), "value").where(F.col("reason").isNotNull())
+    _, skipped = _split_readable(_sliced(lines, "line_id"))
+    reason = F.when(F.col("line_length") < MIN_LINE_LENGTH, F.lit("short")).otherwise(F.lit("bad_number"))
+    return skipped.select("line_id", "file_name", reason.alias("reason"), "value")
 
 
 def labelled_readings(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.operators.ordering import sort_by_key
+
 
 def _as_text(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
@@ -16,7 +18,7 @@ def _as_text(c: str | Column) -> Column:
 def write_lines(df: DataFrame, path: str, line: str | Column = "line", sort_by: Sequence[str | Column] = ()) -> None:
     """Write one text line per row, sorted by ``sort_by``; fail if ``path`` exists."""
     if sort_by:
-        df = df.orderBy(*sort_by)
+        df = sort_by_key(df, sort_by)
     df.select(_as_text(line).alias("value")).write.mode("errorifexists").text(path)
 
 

@@ -87,3 +87,18 @@ def test_lenient_times_follow_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     # The clocks jump forward at 02:00: one hour passes, two hours of wall clock.
     assert lenient == {"0300": 60} and strict == {"0300": 120}
+
+
+@pytest.mark.parametrize("time", ["garbage", "+12020-01-01 00:00:00", "2030-01-01 1:00:00", "2030-02-30 10:00:00"])
+def test_unreadable_times_fail_every_job_whatever_is_read(spark, time):
+    # made-up calls: only flagged ones have their times checked
+    good = make_lines(spark, ["a|b|2030-01-01 00:00:00|2030-01-01 02:00:00|1", f"a|b|{time}|x|0"])
+    bad = make_lines(spark, ["a|b|2030-01-01 00:00:00|2030-01-01 02:00:00|1", f"a|b|2030-01-01 00:00:00|{time}|1"])
+    jobs = [calls.heavy_callers, calls.call_minutes_by_caller, calls.daily_call_minutes, calls.minutes_received_by_callee,
+            calls.call_minutes_by_pair, calls.negative_duration_calls, calls.peak_concurrent_calls]
+    for job in jobs:
+        job(good).count()
+        with pytest.raises(Exception, match="unreadable time"):
+            job(bad).count()
+        with pytest.raises(Exception, match="unreadable time"):
+            job(bad).collect()
