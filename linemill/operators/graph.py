@@ -21,39 +21,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-
-def _require_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        raise RuntimeError(
-            "reachability needs a reliable checkpoint folder: set spark.checkpoint.dir "
-            "to a shared path (or call SparkContext.setCheckpointDir)"
-        )
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably, computing it once.
-
-    An eager checkpoint of an unpersisted plan runs it twice (once to count, once
-    to write the files); persisting first lets the write read the computed rows.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
-
-
-def _materialise_if_any(df: DataFrame) -> DataFrame | None:
-    """Like ``_materialise``, but return None, writing nothing, when ``df`` is empty."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.isEmpty():
-        df.unpersist()
-        return None
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+from linemill.operators.checkpoints import materialise, materialise_if_any, require_checkpoint_dir
 
 
 def _union(pieces: list[DataFrame]) -> DataFrame:
@@ -71,7 +40,7 @@ def _by(df: DataFrame, partitions: int | None, *cols: str) -> DataFrame:
 def inner_closure(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """Shortest distances (src, dst, distance) over ``edges`` (src, dst), distinct, no NULLs."""
     n = partitions
-    first = _materialise(_by(edges.withColumn("distance", F.lit(1)), n, "src", "dst"))
+    first = materialise(_by(edges.withColumn("distance", F.lit(1)), n, "src", "dst"))
     pieces = [first]
     frontier = first
     rounds = 1
@@ -85,7 +54,7 @@ def inner_closure(edges: DataFrame, partitions: int | None = None) -> DataFrame:
         )
         seen = _union(pieces).select("src", "dst")
         new = step.join(seen, ["src", "dst"], "left_anti").withColumn("distance", F.lit(rounds))
-        new = _materialise_if_any(_by(new, n, "src", "dst"))
+        new = materialise_if_any(_by(new, n, "src", "dst"))
         if new is None:
             break
         pieces.append(new)
@@ -106,15 +75,15 @@ def reachability(
     ``partitions`` fixes the partition count of the checkpointed pieces; by
     default adaptive execution sizes them from the data.
     """
-    _require_checkpoint_dir(edges)
+    require_checkpoint_dir(edges)
     n = partitions
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
-    e = _materialise(_by(e.distinct(), n, "src"))
+    e = materialise(_by(e.distinct(), n, "src"))
     sources = e.select("src").distinct()
     inner = e.join(sources.withColumnRenamed("src", "dst"), "dst", "left_semi").select("src", "dst")
-    inner = _materialise_if_any(_by(inner, n, "src"))
+    inner = materialise_if_any(_by(inner, n, "src"))
 
     if inner is None:
         anchors = sources.select("src", F.col("src").alias("via"), F.lit(0).alias("distance"))

@@ -26,6 +26,7 @@ from linemill.functions.times import (
     whole_minutes,
 )
 from linemill.operators.aggregates import approx_distinct_by, sum_by
+from linemill.operators.chunks import merged_intervals
 from linemill.operators.filters import filter_flag, having_at_least
 from linemill.operators.transforms import with_columns_once, with_duration_minutes
 from linemill.plans.tables import line_table
@@ -223,6 +224,26 @@ def peak_concurrent_calls(lines: DataFrame) -> DataFrame:
     )
 
 
+def caller_busy_periods(lines: DataFrame) -> DataFrame:
+    """(from_phone, busy_from, busy_to, calls): when each caller's line was in use without a break.
+
+    Repeated records count once, and calls that end at or before their start are left out. Calls that overlap
+    or follow each other within the second belong to one period, also across midnight.
+    """
+    used = flagged_calls(lines).dropDuplicates(list(FIELDS)).where("end_s > start_s")
+    busy = merged_intervals(used, ["from_phone"], "start_s", "end_s", chunk=86_400)
+    return busy.select(
+        "from_phone",
+        epoch_to_timestamp_ntz(F.col("start")).alias("busy_from"),
+        epoch_to_timestamp_ntz(F.col("end")).alias("busy_to"),
+        F.col("intervals").alias("calls"),
+    )
+
+
+def caller_busy_periods_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return caller_busy_periods(line_table(spark, tables_dir, TABLE))
+
+
 def peak_concurrent_calls_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peak_concurrent_calls(line_table(spark, tables_dir, TABLE))
 
@@ -348,3 +369,20 @@ WHERE len(p) < 5
 DUPLICATE_CALL_LINES_SQL = """
 SELECT value, count(*)::BIGINT AS copies, min(line_id) AS first_line_id FROM call_lines GROUP BY value HAVING count(*) >= 2
 """
+
+CALLER_BUSY_PERIODS_SQL = f"""
+WITH used AS (
+    SELECT from_phone, epoch(call_start_ts)::BIGINT AS s, epoch(call_end_ts)::BIGINT AS e FROM ({CALL_RECORDS_SQL})
+    JOIN (SELECT min(line_id) AS line_id FROM (
+        SELECT line_id, string_split(regexp_replace(value, '\\|+$', ''), '|')[1:5] AS record FROM call_lines
+    ) GROUP BY record) USING (line_id)
+    WHERE flagged AND call_end_ts > call_start_ts
+), marked AS (
+    SELECT *, max(e) OVER (PARTITION BY from_phone ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM used
+), numbered AS (
+    SELECT *, sum((reach IS NULL OR s > reach)::INTEGER) OVER (PARTITION BY from_phone ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS period
+    FROM marked
+)
+SELECT from_phone, make_timestamp(min(s) * 1000000) AS busy_from, make_timestamp(max(e) * 1000000) AS busy_to, count(*) AS calls
+FROM numbered GROUP BY from_phone, period
+"""

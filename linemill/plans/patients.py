@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import split_fields
+from linemill.operators.filters import drop_empty
+from linemill.operators.spelling import one_edit_apart
 from linemill.operators.transforms import encrypt_columns
 from linemill.plans.tables import line_table
 from linemill.sources.delimited import read_delimited
@@ -99,6 +101,33 @@ def patient_research_extract(lines: DataFrame, key: bytes | str, encrypted: tupl
     return encrypt_columns(parse_patient_records(lines, keep=()), encrypted, key).select(*FIELDS)
 
 
+def possible_duplicate_patients(lines: DataFrame) -> DataFrame:
+    """(patient_a, patient_b, distance, same_dob): different ids with names that are equal or one typing error apart.
+
+    All names of a patient count. ``distance`` is the smallest between any two of their names, and ``same_dob`` tells
+    whether both have a line with the same birth date. A name that many patients share gives a row for each two
+    of them; only different names are compared, each once.
+    """
+    records = parse_patient_records(lines, keep=())
+    named = drop_empty(records, "name").select("patient_id", "name").distinct()
+    born = drop_empty(records, "dob").select("patient_id", "dob").distinct()
+    side = lambda of, as_name: named.select(F.col("patient_id").alias(of), F.col("name").alias(as_name))
+    same = side("x", "a").join(side("y", "a"), "a").where("x < y").select("x", "y", F.lit(0).alias("distance"))
+    near = one_edit_apart(named, "name").join(side("x", "a"), "a").join(side("y", "b"), "b").where("x != y")
+    pairs = same.unionByName(near.select("x", "y", F.lit(1).alias("distance")))
+    pairs = pairs.groupBy(F.least("x", "y").alias("patient_a"), F.greatest("x", "y").alias("patient_b")).agg(F.min("distance").alias("distance"))
+    dob_a = born.select(F.col("patient_id").alias("patient_a"), "dob")
+    dob_b = born.select(F.col("patient_id").alias("patient_b"), "dob", F.lit(True).alias("same"))
+    pairs = pairs.join(dob_a, "patient_a", "left").join(dob_b, ["patient_b", "dob"], "left")
+    return pairs.groupBy("patient_a", "patient_b").agg(
+        F.min("distance").alias("distance"), F.coalesce(F.bool_or("same"), F.lit(False)).alias("same_dob")
+    )
+
+
+def possible_duplicate_patients_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return possible_duplicate_patients(line_table(spark, tables_dir, TABLE))
+
+
 def parse_patient_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_patient_records(_lines(spark, tables_dir))
 
@@ -138,3 +167,20 @@ PATIENT_EMPTY_FIELD_COUNTS_SQL = "\nUNION ALL\n".join(
     f"FROM (SELECT string_split(value, ',') AS p FROM patient_lines)"
     for i, name in enumerate(FIELDS)
 )
+
+POSSIBLE_DUPLICATE_PATIENTS_SQL = """
+WITH people AS (SELECT DISTINCT p[1] AS id, p[2] AS name, p[3] AS dob FROM (SELECT string_split(value, ',') AS p FROM patient_lines)),
+named AS (SELECT DISTINCT id, name FROM people WHERE name <> ''),
+born AS (SELECT DISTINCT id, dob FROM people WHERE dob <> ''),
+names AS (SELECT DISTINCT name, length(name) AS n FROM named),
+near AS (
+    SELECT a.name AS name_a, b.name AS name_b, (a.name <> b.name)::INTEGER AS distance FROM names a JOIN names b
+    ON b.n BETWEEN a.n - 1 AND a.n + 1
+    WHERE a.name = b.name OR (a.n = b.n AND len(list_filter(range(1, a.n + 1), lambda i: a.name[i] <> b.name[i])) = 1)
+       OR (a.n = b.n + 1 AND len(list_filter(range(1, a.n + 1), lambda i: a.name[:i - 1] || a.name[i + 1:] = b.name)) > 0)
+       OR (b.n = a.n + 1 AND len(list_filter(range(1, b.n + 1), lambda i: b.name[:i - 1] || b.name[i + 1:] = a.name)) > 0)
+)
+SELECT a.id AS patient_a, b.id AS patient_b, min(distance) AS distance,
+       EXISTS (SELECT 1 FROM born x JOIN born y USING (dob) WHERE x.id = a.id AND y.id = b.id) AS same_dob
+FROM near JOIN named a ON a.name = name_a JOIN named b ON b.name = name_b WHERE a.id < b.id GROUP BY a.id, b.id
+"""

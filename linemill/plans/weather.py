@@ -14,11 +14,12 @@ correction files replace earlier values, independent of how input is split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import float_text, parse_decimal
 from linemill.operators.aggregates import last_by
+from linemill.operators.chunks import with_previous_max
 from linemill.operators.filters import skip_malformed, tag_thresholds
 from linemill.operators.transforms import format_report, with_columns_once
 from linemill.plans.tables import line_table
@@ -256,16 +257,42 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_table(spark, tables_dir, TABLE)
 
 
+def calendar_day(date: Column) -> Column:
+    """The date written as yyyyMMdd, or NULL if there is no such day."""
+    return F.when(date.rlike(r"^[0-9]{8}\z"), F.try_to_timestamp(date, F.lit("yyyyMMdd"))).cast("date")
+
+
+def measured_days(lines: DataFrame) -> DataFrame:
+    """(station, day, t_max): current readings on real days, without NaN, infinite values and the missing marker."""
+    t_max = F.col("t_max")
+    measured = ~F.isnan(t_max) & (F.abs(t_max) != float("inf")) & (t_max != -float(MISSING_MARKER))
+    days = latest_weather_readings(lines).where(measured)
+    return days.select("station", calendar_day(F.col("date")).alias("day"), "t_max").where("day is not null")
+
+
+def record_hot_days(lines: DataFrame) -> DataFrame:
+    """(date, temperature, station, previous): days hotter than all earlier ones, over all stations.
+
+    ``previous`` is the record until then, NULL for the first day measured. On a tie the first station counts.
+    """
+    days = measured_days(lines).groupBy("day").agg(F.min(F.struct((-F.col("t_max")).alias("below"), "station")).alias("top"))
+    days = days.select("day", (-F.col("top.below")).alias("temperature"), "top.station")
+    days = with_previous_max(days, "day", "temperature", F.year("day"))
+    records = days.where(F.col("previous").isNull() | (F.col("temperature") > F.col("previous")))
+    return records.select(F.col("day").alias("date"), "temperature", "station", "previous")
+
+
+def record_hot_days_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_hot_days(line_table(spark, tables_dir, TABLE))
+
+
 def heat_waves(lines: DataFrame, hot: float = HOT_ABOVE, min_days: int = 3) -> DataFrame:
     """(station, first_day, last_day, days, peak): runs of at least ``min_days`` calendar days above ``hot``.
 
     Only the current reading of a station and day counts. The missing marker and NaN are not
     hot, and a day without a reading ends a run. A station has one row a day, so its window is small.
     """
-    day = F.when(F.col("date").rlike(r"^[0-9]{8}\z"), F.try_to_timestamp("date", F.lit("yyyyMMdd"))).cast("date")
-    t_max = F.col("t_max")
-    is_hot = ~F.isnan(t_max) & (t_max > hot) & (t_max != -float(MISSING_MARKER))
-    days = latest_weather_readings(lines).where(is_hot).select("station", day.alias("day"), "t_max").where("day is not null")
+    days = measured_days(lines).where(F.col("t_max") > hot)
     place = F.row_number().over(Window.partitionBy("station").orderBy("day"))
     runs = days.withColumn("run", F.date_sub("day", place)).groupBy("station", "run").agg(
         F.min("day").alias("first_day"),
@@ -408,3 +435,15 @@ SELECT substr(value, 1, 5) AS station, count(*)::BIGINT AS lines,
        count(*) FILTER (WHERE trim(substr(value, 47, 7)) = '-9999.0')::BIGINT AS missing_min
 FROM weather_lines WHERE length(value) >= 53 GROUP BY station
 """
+
+MEASURED_DAYS_SQL = f"""
+SELECT station, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS day, t_max FROM ({LATEST_WEATHER_READINGS_SQL})
+WHERE regexp_full_match(date, '[0-9]{{8}}') AND try_strptime(date, '%Y%m%d') IS NOT NULL AND isfinite(t_max) AND t_max <> 9999
+"""
+
+RECORD_HOT_DAYS_SQL = f"""
+WITH days AS (SELECT day, max(t_max) AS high, min(station) FILTER (WHERE t_max = top) AS station FROM (
+    SELECT *, max(t_max) OVER (PARTITION BY day) AS top FROM ({MEASURED_DAYS_SQL})) GROUP BY day),
+known AS (SELECT *, max(high) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous FROM days)
+SELECT day AS date, high AS temperature, station, previous FROM known WHERE previous IS NULL OR high > previous
+"""

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 
-MODULES = ["prose", "weather", "patents", "temperatures", "payroll", "patients", "listens", "calls"]
+MODULES = ["prose", "weather", "patents", "temperatures", "payroll", "patients", "listens", "calls", "suggestions"]
 
 
 def _pairs():
