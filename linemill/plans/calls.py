@@ -27,7 +27,8 @@ from linemill.functions.times import (
 )
 from linemill.operators.aggregates import approx_distinct_by, sum_by
 from linemill.operators.chunks import merged_intervals
-from linemill.operators.filters import filter_flag, having_at_least
+from linemill.operators.filters import drop_empty, filter_flag, having_at_least
+from linemill.operators.influence import influence
 from linemill.operators.transforms import with_columns_once, with_duration_minutes
 from linemill.plans.tables import line_table
 from linemill.sources.delimited import read_delimited
@@ -224,6 +225,20 @@ def peak_concurrent_calls(lines: DataFrame) -> DataFrame:
     )
 
 
+def influential_callers(lines: DataFrame) -> DataFrame:
+    """(phone, contacts, score): how well connected each number is, where well-connected contacts count for more.
+
+    Any flagged call links two numbers, whoever called and however often. Times are not needed, so none are parsed.
+    """
+    rec = filter_flag(_records(lines, ()), "flag", FLAG_COUNTED)
+    linked = drop_empty(drop_empty(rec, "from_phone"), "to_phone")
+    return influence(linked, "from_phone", "to_phone").withColumnRenamed("node", "phone")
+
+
+def influential_callers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return influential_callers(line_table(spark, tables_dir, TABLE))
+
+
 def caller_busy_periods(lines: DataFrame) -> DataFrame:
     """(from_phone, busy_from, busy_to, calls): when each caller's line was in use without a break.
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.numbers import parse_decimal
 from linemill.functions.text import split_fields
+from linemill.operators.anonymity import coarsened
 from linemill.operators.filters import drop_empty
 from linemill.operators.spelling import one_edit_apart
 from linemill.operators.transforms import encrypt_columns
@@ -101,6 +103,27 @@ def patient_research_extract(lines: DataFrame, key: bytes | str, encrypted: tupl
     return encrypt_columns(parse_patient_records(lines, keep=()), encrypted, key).select(*FIELDS)
 
 
+def k_anonymous_patients(lines: DataFrame, k: int = 5) -> DataFrame:
+    """(gender, birth_year_from, birth_year_to, weight_from, weight_to, disease): records for release.
+
+    Birth year and weight are given as ranges that at least ``k`` patients of one gender share, as narrow as that
+    allows. Lines without a birth year of four digits or a weight, and those of a gender with fewer
+    than ``k`` patients, are withheld.
+    """
+    year = F.regexp_extract("dob", r"(?<![0-9])([0-9]{4})(?![0-9])", 1)
+    weight = parse_decimal(F.col("weight"), "double")
+    records = parse_patient_records(lines, keep=()).select(
+        "patient_id", "gender", "disease", F.when(year != "", year.cast("int")).alias("birth_year"),
+        F.when(~F.isnan(weight) & (F.abs(weight) != float("inf")), weight).alias("weight"),
+    )
+    groups = coarsened(records, "patient_id", "gender", ["birth_year", "weight"], k)
+    return groups.select("gender", "birth_year_from", "birth_year_to", "weight_from", "weight_to", "disease")
+
+
+def k_anonymous_patients_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return k_anonymous_patients(line_table(spark, tables_dir, TABLE))
+
+
 def possible_duplicate_patients(lines: DataFrame) -> DataFrame:
     """(patient_a, patient_b, distance, same_dob): different ids with names that are equal or one typing error apart.
 

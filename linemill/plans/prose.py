@@ -19,6 +19,8 @@ from linemill.sources.lines import read_lines
 from linemill.sources.sinks import write_key_value
 
 TABLE = "prose_lines"
+# Letters, decimal digits and underscores.
+WORD = r"^[\p{L}\p{Nd}_]+\z"
 
 
 def word_count(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -106,6 +108,21 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_table(spark, tables_dir, TABLE)
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """(word, file_name, lines): the numbers of all lines that hold a word, per file, in ascending order.
+
+    Words are tokens of letters, decimal digits and underscores. Repeats in a line are dropped before the
+    shuffle, so a frequent word sends each of its lines once.
+    """
+    tokens = tokenize_boundaries(lines, keep=("file_name", "line_no")).where(F.col("word").rlike(WORD))
+    places = tokens.distinct().groupBy("word", "file_name")
+    return places.agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
+
+
+def word_index_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_index(_lines(spark, tables_dir))
+
+
 def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     """(file_name, rank, word, count, files, score): the ``k`` words that best set each file apart.
 

@@ -23,6 +23,7 @@ from linemill.operators.chunks import with_previous_max
 from linemill.operators.filters import skip_malformed, tag_thresholds
 from linemill.operators.transforms import format_report, with_columns_once
 from linemill.plans.tables import line_table
+from linemill.sources.compaction import compact_slices, read_slices
 from linemill.sources.fixed_width import read_fixed_width
 from linemill.sources.lines import read_line_table, read_lines
 from linemill.sources.tables import append_slice, write_table
@@ -41,6 +42,7 @@ MIN_LINE_LENGTH = 53
 # The second layout, in degrees Fahrenheit.
 WIDE_TABLE = "weather_wide_lines"
 WIDE_LAYOUT = {"date": (14, 22, False), "t_max_text": (104, 108, True), "t_min_text": (112, 116, True)}
+WIDE_STATION_LAYOUT = {"station": (0, 6, False)} | WIDE_LAYOUT
 WIDE_HOT_ABOVE = 104.0
 WIDE_COLD_BELOW = 50.0
 HOT_ABOVE = 40.0
@@ -233,7 +235,17 @@ def upsert_readings_table(spark: SparkSession, table_dir: str, lines: DataFrame)
 
 def read_readings_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """(station, date, line_id, t_max, t_min): the current reading per station and day."""
-    return latest_readings(spark.read.parquet(table_dir))
+    return latest_readings(read_slices(spark, table_dir))
+
+
+def compact_readings_table(spark: SparkSession, table_dir: str) -> bool:
+    """Store the current readings once, without replaced ones, while streams and readers go on; False if nothing is new."""
+    return compact_slices(spark, table_dir, latest_readings)
+
+
+def run_station_readings(spark: SparkSession, lines_path: str, wide_lines_path: str, output_path: str) -> None:
+    """Write the temperatures of all stations, from line tables in both layouts, as one table; fail if it exists."""
+    write_table(station_readings(read_line_table(spark, lines_path), read_line_table(spark, wide_lines_path)), output_path)
 
 
 # File-to-file job ----------------------------------------------------------
@@ -270,6 +282,52 @@ def measured_days(lines: DataFrame) -> DataFrame:
     return days.select("station", calendar_day(F.col("date")).alias("day"), "t_max").where("day is not null")
 
 
+def station_drift(lines: DataFrame, min_days: int = 30) -> DataFrame:
+    """(station, break_date, shift, strength): the day from which a station's temperatures differ most from before.
+
+    Temperatures are compared without their seasons, as differences from the station's mean of that calendar month. Each
+    day with at least ``min_days`` days measured before, and as many from it on, is a possible break. ``shift`` is the
+    mean difference from it on less that before, and ``strength`` weighs its square against the usual variation. The
+    earliest of equally strong breaks counts. A station has one row a day, so its window is small.
+    """
+    month = Window.partitionBy("station", F.month("day"))
+    days = measured_days(lines).withColumn("anomaly", F.col("t_max").cast("double") - F.avg(F.col("t_max").cast("double")).over(month))
+    station = Window.partitionBy("station")
+    before = station.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    n1, n2 = F.count("anomaly").over(before), F.count("anomaly").over(station) - F.count("anomaly").over(before)
+    sum1 = F.sum("anomaly").over(before)
+    sums = {"n1": n1, "n2": n2, "sum1": sum1, "sum2": F.sum("anomaly").over(station) - sum1, "v": F.avg(F.pow("anomaly", F.lit(2))).over(station)}
+    cuts = days.withColumns(sums).where((F.col("n1") >= min_days) & (F.col("n2") >= min_days) & (F.col("v") > 0))
+    cuts = cuts.withColumn("shift", F.col("sum2") / F.col("n2") - F.col("sum1") / F.col("n1"))
+    cuts = cuts.withColumn("strength", F.col("n1") * F.col("n2") / (F.col("n1") + F.col("n2")) * F.pow("shift", F.lit(2)) / F.col("v"))
+    order = F.struct(F.round("strength", 6), -F.unix_date("day"))
+    best = cuts.groupBy("station").agg(F.max_by(F.struct("day", "shift", "strength"), order).alias("best"))
+    return best.select("station", F.col("best.day").alias("break_date"), "best.shift", "best.strength")
+
+
+def station_drift_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_drift(line_table(spark, tables_dir, TABLE))
+
+
+def station_readings(lines: DataFrame, wide_lines: DataFrame) -> DataFrame:
+    """(station, date, t_max, t_min): current readings of all stations in degrees Celsius, from both layouts.
+
+    Missing, NaN and infinite values are NULL; their rows stay. Readings without a real date are left out.
+    """
+    wide = latest_readings(_readable(_sliced(wide_lines, "line_id", WIDE_STATION_LAYOUT), WIDE_STATION_LAYOUT))
+    finite = lambda t: F.when(~F.isnan(t) & (F.abs(t) != float("inf")), t.cast("double"))
+    celsius = lambda t: (finite(t) - 32) * 5 / 9
+    present = lambda t: F.when(t != -float(MISSING_MARKER), finite(t))
+    rows = lambda readings, value: readings.select(
+        "station", calendar_day(F.col("date")).alias("date"), *(value(F.col(t)).alias(t) for t in ("t_max", "t_min"))
+    )
+    return rows(latest_weather_readings(lines), present).unionByName(rows(wide, celsius)).where("date is not null")
+
+
+def station_readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_readings(line_table(spark, tables_dir, TABLE), line_table(spark, tables_dir, WIDE_TABLE))
+
+
 def record_hot_days(lines: DataFrame) -> DataFrame:
     """(date, temperature, station, previous): days hotter than all earlier ones, over all stations.
 
@@ -447,3 +505,15 @@ WITH days AS (SELECT day, max(t_max) AS high, min(station) FILTER (WHERE t_max =
 known AS (SELECT *, max(high) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous FROM days)
 SELECT day AS date, high AS temperature, station, previous FROM known WHERE previous IS NULL OR high > previous
 """
+
+STATION_DRIFT_SQL = f"""
+WITH days AS (SELECT *, t_max::DOUBLE - avg(t_max::DOUBLE) OVER (PARTITION BY station, month(day)) AS anomaly FROM ({MEASURED_DAYS_SQL})),
+sums AS (
+    SELECT station, day, count(*) OVER before AS n1, count(*) OVER whole - count(*) OVER before AS n2, sum(anomaly) OVER before AS sum1,
+           sum(anomaly) OVER whole - sum(anomaly) OVER before AS sum2, avg(anomaly * anomaly) OVER whole AS v
+    FROM days WINDOW whole AS (PARTITION BY station), before AS (PARTITION BY station ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), cuts AS (SELECT *, sum2 / n2 - sum1 / n1 AS shift, n1 * n2 / (n1 + n2)::DOUBLE * (sum2 / n2 - sum1 / n1) ** 2 / v AS strength
+    FROM sums WHERE n1 >= 30 AND n2 >= 30 AND v > 0)
+SELECT station, day AS break_date, shift, strength FROM cuts
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY round(strength, 6) DESC, day) = 1
+"""

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-MODULES = ["prose", "weather", "patents", "temperatures", "payroll", "patients", "listens", "calls"]
+MODULES = ["prose", "weather", "patents", "temperatures", "payroll", "patients", "listens", "calls", "suggestions"]
 KEY = b"0123456789abcdef"  # test-only key
 
 
@@ -36,7 +36,8 @@ def test_no_python_and_pruned_scan(spark, data_dir, mod, attr):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
         cols = {c.split(":")[0] for c in schema.split(",")}
-        assert cols <= {"line_id", "file_name", "value"}, schema
+        used = {"line_id", "file_name", "value"} | ({"line_no"} if attr == "word_index_query" else set())
+        assert cols <= used, schema
 
 
 def test_deidentify_needs_no_key_shuffle(spark, data_dir):
