@@ -39,7 +39,8 @@ def parse_timestamp_strict(text: Column, fmt: str = CALL_TIME_FORMAT) -> Column:
     return epoch_to_timestamp_ntz(parse_epoch_seconds(text, fmt))
 
 
-_LENIENT = r"^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)"
+# Blanks may stand before each number.
+_LENIENT = r"^[ \t]*\d+-[ \t]*\d+-[ \t]*\d+ [ \t]*\d+:[ \t]*\d+:[ \t]*\d+"
 
 
 def lenient_parts(text: Column) -> Column:
@@ -49,7 +50,7 @@ def lenient_parts(text: Column) -> Column:
     separators.
     """
     head = F.regexp_extract(text, _LENIENT, 0)
-    return F.when(head != "", F.split(head, "[- :]"))
+    return F.when(head != "", F.split(F.btrim(head, F.lit(" \t")), r"[ \t]*[- :][ \t]*"))
 
 
 def timestamp_from_lenient_parts(parts: Column) -> Column:

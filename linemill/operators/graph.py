@@ -94,3 +94,29 @@ def reachability(
         )
     hung = anchors.join(e.select(F.col("src").alias("via"), F.col("dst").alias("dst")), "via")
     return hung.groupBy("src", "dst").agg((F.min("distance") + 1).cast("int").alias("distance"))
+
+
+def approx_reachable_counts(edges: DataFrame, src: str, dst: str, lg_config_k: int = 12) -> DataFrame:
+    """(src, reachable): estimated number of different nodes that each source reaches, itself only through a cycle.
+
+    No pair of nodes is ever listed. Each source keeps a HyperLogLog sketch of what it reaches, of a few KiB at most, and
+    takes over those of its targets until no estimate changes. Sketches don't count a node twice, so shared
+    descendants, repeated edges and cycles do no harm. The relative standard error is 1.04 / sqrt(2^lg_config_k),
+    1.6% by default, and small sets are counted almost exactly. A source with very many targets
+    merges their sketches in each task before the shuffle.
+    """
+    require_checkpoint_dir(edges)
+    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    reached = e.groupBy("src").agg(F.hll_sketch_agg("dst", lg_config_k).alias("sketch"))
+    reached = materialise(reached.withColumn("reachable", F.hll_sketch_estimate("sketch").cast("double")))
+    sources = reached.select(F.col("src").alias("dst"))
+    inner = materialise_if_any(e.join(sources, "dst", "left_semi").select("src", "dst").distinct())
+    changed = inner is not None
+    while changed:
+        below = inner.join(reached.select(F.col("src").alias("dst"), "sketch"), "dst").groupBy("src").agg(F.hll_union_agg("sketch").alias("below"))
+        both = F.when(F.col("below").isNull(), F.col("sketch")).otherwise(F.hll_union("sketch", "below"))
+        after = reached.join(below, "src", "left").select("src", both.alias("sketch"), F.col("reachable").alias("last"))
+        reached = materialise(after.withColumn("reachable", F.hll_sketch_estimate("sketch").cast("double")))
+        changed = not reached.where("reachable != last").isEmpty()
+        reached = reached.drop("last")
+    return reached.select("src", "reachable")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linemill.operators.aggregates import count_by, count_distinct_by
 from linemill.operators.filters import having_at_least
-from linemill.operators.graph import reachability
+from linemill.operators.graph import approx_reachable_counts, reachability
 from linemill.plans.tables import line_table
 from linemill.sources.lines import read_lines
 from linemill.sources.pairs import read_pairs
@@ -86,6 +86,17 @@ def patent_family_roots(lines: DataFrame) -> DataFrame:
     return roots.select("patent", (F.col("descendants") + 1).alias("family_size"), "depth")
 
 
+def approx_patent_family_sizes(lines: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """(patent, descendants_estimate): direct and transitive sub-patents per patent, for families too large to list."""
+    pairs = read_pairs(lines, "patent", "sub_patent", keep=())
+    counts = approx_reachable_counts(pairs, "patent", "sub_patent", lg_config_k)
+    return counts.select(F.col("src").alias("patent"), F.col("reachable").alias("descendants_estimate"))
+
+
+def approx_patent_family_sizes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_patent_family_sizes(_lines(spark, tables_dir))
+
+
 def run_sub_patent_count(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Read pair files, write ``patent<TAB>count`` sorted by patent text; fail if the output exists."""
     write_key_value(sub_patent_count(read_lines(spark, input_path)), output_path, "patent", "count")

@@ -102,3 +102,8 @@ def test_unreadable_times_fail_every_job_whatever_is_read(spark, time):
             job(bad).count()
         with pytest.raises(Exception, match="unreadable time"):
             job(bad).collect()
+
+
+def test_lenient_times_may_have_blanks_before_numbers(spark):
+    rows = ["a|b|2020-01-01  9:00:00|2020- 1-\t1 10: 5:59|1"]
+    assert [tuple(r) for r in calls.heavy_callers_lenient(make_lines(spark, rows)).collect()] == [("a", 65)]

@@ -105,3 +105,14 @@ def test_minutes_by_pair(spark):
     ])
     out = sorted(tuple(r) for r in calls.call_minutes_by_pair(lines).collect())
     assert out == [("0100", "0900", 2, 40), ("0100", "0901", 1, 1)]
+
+
+def test_approximate_family_sizes(spark):
+    rng = random.Random(9)
+    wide = [f"hub w{i}" for i in range(20_000)] + ["top hub top w3"]  # a hub with many leaves, reached through one patent
+    shared = [f"a{rng.randrange(300)} a{rng.randrange(300)}" for _ in range(400)]
+    lines = make_lines(spark, wide + shared + ["p p.1 p p.2", "p.1 p.1.1", "p.1.1 p.1.1.1 q q.1", "q.1 q"] * 2, partitions=3)
+    exact = {r.patent: r.descendants for r in patents.patent_descendant_counts(lines).collect()}
+    got = dict(patents.approx_patent_family_sizes(lines).collect())
+    assert set(got) == set(exact) and exact["top"] == 20_001
+    assert all(abs(got[k] - n) <= max(0.01, 0.05 * n) for k, n in exact.items())
