@@ -118,10 +118,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     known = stored(known.withColumn("part", third), "labels")
     texts = docs.select("doc_id", "text")
     first = _part(known.where("part = 0"), SAMPLE_TOXIC, SAMPLE_CLEAN)
-    lexicon = learn_lexicon(texts.join(first, "doc_id"))
+    # samples are bounded by their sizes above, so they are sent to the texts and not the other way
+    lexicon = learn_lexicon(texts.join(F.broadcast(first), "doc_id"))
     rest = _part(known.where("part > 0"), 2 * SAMPLE_TOXIC, 2 * SAMPLE_CLEAN)
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    examples = vector.transform(with_features(texts.join(rest, "doc_id"), lexicon))
+    examples = vector.transform(with_features(texts.join(F.broadcast(rest), "doc_id"), lexicon))
     examples = stored(examples.select("part", F.col("toxic").cast("double").alias("label"), *FEATURES), "examples")
     kinds = {(r["part"], r["label"]): r["count"] for r in examples.groupBy("part", "label").count().collect()}
     scored = docs.select("doc_id", "text")
