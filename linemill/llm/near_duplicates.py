@@ -1,23 +1,22 @@
 """Near duplicates by a chosen-path join over sets of word shingles.
 
-A document is the set of its shingles. Several independent trees branch all sets by minwise
-tokens: at each node one coordinate of the signature is selected, sometimes a second, and sets
-with the same token there go to the same child. Sets that are alike stay together with a
-probability near their similarity at each step. Small nodes are compared exhaustively. Sets in a
-large node are first compared with one of them. If the links found so far then join all but a few
-into one component, only these few are compared with the whole node; else it is branched again.
-
-Each further step loses some links, so trees end at a fixed depth. Sets whose nodes are still large
-there share long passages with many others. They are joined once more, all together, by their rarest
-shingles, which loses none: see ``_split``.
-
-Pairs found are confirmed on the full sets. Equal sets are one set from the start.
+A document is the set of its shingles. Several independent trees branch all sets by minwise tokens: sets with the same
+token at a node's coordinate go to the same child, so sets that are alike stay together with a probability near their
+similarity at each step.
+
+1. The first step of each tree makes nodes of all sets with one token. Each set is compared with one other of its
+   node, which already joins large groups of copies. Links are confirmed on the full sets.
+2. Then only sets of different components need comparing, and a node with one component is done. Where all but a few
+   sets of a node are of one component, these few are compared with the others. Small nodes are compared
+   exhaustively, and the rest are branched again, inside one task, or by Spark as long as they are too large for that.
+
+Nodes are compared by signatures, which rule out nearly all pairs below the threshold. What remains is confirmed on the
+full sets. Equal sets are one set from the start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +28,19 @@ from linemill.llm.repeats import mixed, run_hashes, words
 from linemill.llm.storage import read_table, small, stored
 from linemill.llm.textbytes import slices
 
-#: Coordinates of a signature, and trees. With one step at the root and STEPS more for large nodes, a
-#: pair at the threshold is parted in all trees with a probability of 0.01% at 85% and 0.03% at 80%.
-COORDINATES, TREES = 32, 12
+#: Trees, and coordinates of a signature (an even number below 256), of one byte each.
+TREES, COORDINATES = 16, 250
 #: Nodes with at most so many sets are compared exhaustively.
-SMALL_NODE = 40
-#: Large nodes are branched so many times; what is large after that is split without loss.
-STEPS = 2
+SMALL_NODE = 1500
+#: Nodes with more sets are branched by Spark, and a task gets nodes with about so many in all.
+TASK_SETS = 20_000
+#: Pairs are ruled out if their signatures agree in fewer coordinates than a pair at the threshold does, by so many
+#: standard deviations: 0.1% of such pairs.
+DEVIATIONS = 3
+#: Nodes of up to so many sets are compared many at a time.
+_TINY = 30
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_COORDINATES = np.random.default_rng(2).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
+_COORDINATES = np.random.default_rng(2).integers(1, 1 << 63, (2, TREES + COORDINATES // 2), dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,105 +67,121 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, two sums that identify the set, and the signature, of 16 bits a coordinate."""
+    """doc_id, n_shingles, two sums that identify the set, its first node in each tree, and its signature."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=2_000_000):
                 hashes, starts = shingle_sets(part.column("text"), size)
                 full = np.flatnonzero(np.diff(starts))
                 first = starts[full]
-                sums = [np.zeros(part.num_rows, np.uint64) for _ in range(2)]
-                signs = np.zeros((part.num_rows, COORDINATES), np.uint16)
+                sums = np.zeros((2, part.num_rows), np.uint64)
+                roots, signs = np.zeros((part.num_rows, TREES), np.uint64), np.zeros((part.num_rows, COORDINATES), np.uint8)
                 if len(full):
-                    sums[0][full] = np.add.reduceat(hashes, first)
-                    sums[1][full] = np.add.reduceat(mixed(hashes), first)
+                    sums[:, full] = [np.add.reduceat(x, first) for x in (hashes, mixed(hashes))]
                     for k, (a, b) in enumerate(_COORDINATES.T):
-                        signs[full, k] = (np.minimum.reduceat((hashes ^ b) * a, first) >> np.uint64(24)).astype(np.uint16)
-                offsets = np.arange(part.num_rows + 1, dtype=np.int32) * COORDINATES
+                        tokens = (hashes ^ b) * a
+                        if k < TREES:
+                            roots[full, k] = mixed(np.minimum.reduceat(tokens, first) + np.uint64(k))
+                            continue
+                        halves = (tokens ^ (tokens >> np.uint64(32))).view(np.uint32).reshape(-1, 2)
+                        least = np.minimum.reduceat(halves, first, axis=0)
+                        signs[full, 2 * (k - TREES) : 2 * (k - TREES) + 2] = (least * np.uint32(2654435761)) >> np.uint32(24)
+                ends = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * TREES)
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"),
                     "n_shingles": pa.array(np.diff(starts)),
                     "sum1": pa.array(sums[0].view(np.int64)),
                     "sum2": pa.array(sums[1].view(np.int64)),
-                    "signature": pa.ListArray.from_arrays(pa.array(offsets), pa.array(signs.view(np.int16).ravel())),
+                    "roots": pa.ListArray.from_arrays(ends, pa.array(roots.view(np.int64).ravel())),
+                    "signature": pa.array([row.tobytes() for row in signs], pa.binary()),
                 })
 
-    schema = "doc_id long, n_shingles long, sum1 long, sum2 long, signature array<smallint>"
+    schema = "doc_id long, n_shingles long, sum1 long, sum2 long, roots array<long>, signature binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
 def _branch(members: DataFrame, threshold: float) -> DataFrame:
-    """Send each set (id, path, signature) to the children of its node that its tokens select."""
+    """Send each set (id, path, of, size, signature) to the children of its node that its tokens select."""
     place = lambda k: F.pmod(F.xxhash64("path", F.lit(k)), F.lit(COORDINATES)).cast("int")
-    child = lambda k: F.xxhash64("path", F.lit(k), F.get("signature", place(k)))
+    child = lambda k: F.xxhash64("path", F.lit(k), F.substring("signature", place(k) + 1, F.lit(1)))
     second = F.pmod(F.xxhash64("path", F.lit("second")), F.lit(1000)) < int(1000 * (1 / threshold - 1))
     paths = F.when(second, F.array(child(0), child(1))).otherwise(F.array(child(0)))
-    return members.select("id", "signature", F.explode(paths).alias("path"))
+    return members.withColumn("path", F.explode(paths))
+
+
+def _agreeing(x: np.ndarray, y: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of two signature matrices that agree in at least ``least`` coordinates."""
+    found = []
+    y = np.ascontiguousarray(y.T)
+    for at in range(0, len(x), step := max(1, 2_000_000 // max(1, y.shape[1]))):
+        same = np.zeros((len(x[at : at + step]), y.shape[1]), np.uint8)
+        for k in range(COORDINATES):
+            same += x[at : at + step, k, None] == y[k]
+        a, b = np.nonzero(same >= least)
+        found.append((a + at, b))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
+
+
+def _pairs_below(path: np.ndarray, of: np.ndarray, signs: np.ndarray, threshold: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different components that may be linked, found by branching the nodes given by ``path``, which is sorted."""
+    _, starts, sizes = np.unique(path, return_index=True, return_counts=True)
+    tiny = np.repeat(sizes <= _TINY, sizes)
+    found = []
+    for apart in range(1, _TINY):
+        a = np.flatnonzero(tiny[:-apart] & (path[apart:] == path[:-apart]) & (of[apart:] != of[:-apart]))
+        for own in np.array_split(a, len(a) // 50_000 + 1):
+            own = own[(signs[own] == signs[own + apart]).sum(1) >= least]
+            found.append((own, own + apart))
+    todo = [(np.arange(s, s + n), int(p) & ((1 << 62) - 1), 0) for p, s, n in zip(path[starts], starts, sizes, strict=True) if n > _TINY]
+    while todo:
+        own, seed, depth = todo.pop()
+        parts, n = np.unique(of[own], return_counts=True)
+        few = own[of[own] != parts[n.argmax()]]
+        if not len(few):
+            continue
+        if len(few) <= SMALL_NODE or depth == COORDINATES:
+            # after so many equal tokens, sets are so alike that links with one of them join all
+            some, others = (few, own) if len(few) <= SMALL_NODE else (own[:1], own)
+            a, b = _agreeing(signs[some], signs[others], least)
+            a, b = some[a], others[b]
+            new = of[a] != of[b]
+            found.append((a[new], b[new]))
+            continue
+        draw = np.random.default_rng([seed, depth])
+        for k in draw.integers(0, COORDINATES, 1 + (draw.random() < 1 / threshold - 1)):
+            order = np.argsort(signs[own, k], kind="stable")
+            cuts = np.flatnonzero(np.diff(signs[own[order], k])) + 1
+            todo += [(x, seed + int(signs[x[0], k]) + 256 * int(k), depth + 1) for x in np.split(own[order], cuts) if len(x) > 1]
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _split(members: DataFrame, full: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Split nodes (id, path) by shingles so that each link of a node is kept: child nodes, and pairs (a, b).
+def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "pairs")
+    sets = stored(_full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), shingle_words), "full")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    linked = 100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)
+    return stored(pairs.where(linked).select("a", "b"), "links")
 
-    Shingles that over half of a node's sets have are turned round: a set now has those that it lacked.
-    This changes no difference between two sets, and a child has at most half of its node's sets.
-    Two sets A and B, turned round to A' and B', are linked if |A'| + |B'| - 2 |A' & B'| is at most
-    (100 - percent) / (100 + percent) of |A| + |B|. With ``excess`` as the part of each set in this:
 
-    - If the excess of both is 0 or less in sum, they are linked even if A' and B' have nothing in common.
-      Both are then also linked to the set of least excess, so pairs with that one are enough.
-    - Else they have some shingles in common, at least ``common``. So they share one even if each set leaves
-      out its ``common`` - 1 most frequent ones. Each set goes to one child for each shingle that is left.
-    """
-    plus, minus = 100 + percent, 100 - percent
-    nodes = members.groupBy("path").agg(F.count("*").alias("n"))
-    tokens = members.join(full, "id").select("path", "id", F.size("shingles").alias("size"), F.explode("shingles").alias("token"))
-    counts = tokens.groupBy("path", "token").agg(F.count("*").alias("times")).where("times > 1").join(nodes, "path")
-    counts = stored(counts.withColumn("most", 2 * F.col("times") > F.col("n")), "counts")
-    usual = counts.where("most").groupBy("path").agg(F.collect_list(F.struct((F.col("n") - F.col("times")).alias("times"), "token")).alias("usual"))
-
-    shared = F.struct("times", "token")
-    own = tokens.join(counts.drop("n"), ["path", "token"]).groupBy("path", "id", "size").agg(
-        F.collect_list(F.when(~F.col("most"), shared)).alias("rare"), F.collect_list(F.when(F.col("most"), F.col("token"))).alias("held")
-    )
-    own = own.join(usual, "path", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<struct<times:bigint,token:bigint>>")))
-    lacked = F.filter("usual", lambda x: ~F.array_contains("held", x["token"]))
-    own = own.withColumn("lacked", lacked).select(
-        "path", "id", "size", F.size("lacked").alias("lacks"),
-        (F.col("size") - F.size("rare") - F.size("held")).alias("alone"),
-        F.sort_array(F.concat("rare", "lacked")).alias("tokens"),
-    )
-    own = own.withColumn("turned", F.col("alone") + F.size("tokens"))
-    own = stored(own.withColumn("excess", plus * F.col("turned") - minus * F.col("size")), "turned")
-    least = own.groupBy("path").agg(F.min(F.struct("excess", "id")).alias("least"))
-    own = own.join(least, "path").withColumn("sum", F.col("excess") + F.col("least.excess"))
-    sure = own.where((F.col("sum") <= 0) & (F.col("id") != F.col("least.id")))
-    sure = sure.select(F.least("id", "least.id").alias("a"), F.greatest("id", "least.id").alias("b"))
-
-    # of a linked set, A' lacks at most what the sizes allow
-    apart = F.least(F.floor(minus * F.col("size") / percent), F.floor(minus * F.col("size") / 100) + F.col("lacks"))
-    common = F.greatest(F.lit(1), F.ceil(F.col("sum") / (2 * plus)), F.col("turned") - apart)
-    # shingles that no other set of the node has come first and need no child
-    first = F.greatest(F.lit(0), F.col("turned") - common + 1 - F.col("alone")).cast("int")
-    children = own.select("id", "path", F.explode(F.slice("tokens", F.lit(1), first)).alias("x"))
-    return children.select("id", F.xxhash64("path", "x.token").alias("path")), sure
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of sets (id, path, of, size, signature) that share a node, differ in component and may be linked."""
+    least = int(COORDINATES * threshold - DEVIATIONS * (COORDINATES * threshold * (1 - threshold)) ** 0.5)
+    tasks = max(1, members.count() // TASK_SETS)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = (v.values.to_numpy() for v in (x, y))
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("path", "ascending"), ("id", "ascending")])
+        ids, sizes = group["id"].to_numpy(), group["size"].to_numpy()
+        signs = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
+        a, b = _pairs_below(group["path"].to_numpy(), group["of"].to_numpy(), signs, threshold, least)
+        near = np.minimum(sizes[a], sizes[b]) >= threshold * np.maximum(sizes[a], sizes[b]) - 1e-9
+        pairs = np.unique(np.sort(np.stack([ids[a[near]], ids[b[near]]], 1), 1), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    return pairs.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    return members.groupBy(F.pmod("path", F.lit(tasks)).alias("task")).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -177,70 +196,46 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     described = stored(_described(docs, shingle_words), "shingles")
     usable = described.where("n_shingles > 0 and doc_id is not null")
     groups = usable.groupBy("sum1", "sum2", "n_shingles").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("n"), F.min_by("signature", "doc_id").alias("signature")
+        F.min("doc_id").alias("id"), F.count("*").alias("n"), F.min_by(F.struct("roots", "signature"), "doc_id").alias("x")
     )
-    groups = stored(groups, "sets")
-    sets = groups.select("id", "signature", F.col("n_shingles").alias("size"))
-
-    roots = sets.select("id", "signature", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("path"))
-    members, links, apart, full = _branch(roots, threshold), None, None, None
-    least = COORDINATES * threshold - 4 * (COORDINATES * threshold * (1 - threshold)) ** 0.5
-    for turn in count():
-        members = members.select("id", "path")
-        nodes = members.groupBy("path").agg(
-            F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "path")).alias("pivot"), F.bit_xor(F.xxhash64("id")).alias("same")
-        ).where("n > 1")
-        if turn:  # of nodes with the same sets one is enough, unless they are branched at random
-            nodes = nodes.groupBy("n", "same").agg(F.min(F.struct("path", "pivot")).alias("x")).select("x.*", "n")
-        members = stored(members.join(nodes.drop("same"), "path"), "members")
-        exhaustive = F.col("n") <= SMALL_NODE
-        near = members.where(exhaustive).groupBy("path").agg(F.sort_array(F.collect_set("id")).alias("ids"))
-        near = near.select(F.explode(F.transform("ids", lambda a, i: F.struct(a.alias("a"), F.slice("ids", i + 2, F.size("ids")).alias("rest")))).alias("x"))
-        near = near.select("x.a", F.explode("x.rest").alias("b"))
-        far = members.where(~exhaustive & (F.col("id") != F.col("pivot"))).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        pairs = near.unionByName(far)
-        pairs = (pairs if apart is None else pairs.unionByName(apart)).distinct()
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("signature").alias(f"s{side}"), F.col("size").alias(f"n{side}")), side)
-        alike = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same)) >= int(least)
-        sizes = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
-        pairs = stored(pairs.where(sizes & alike).select("a", "b"), "pairs")
-        if links is not None:
-            pairs = pairs.join(links, ["a", "b"], "left_anti")
-
-        wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-        new = _confirmed(pairs, _full_sets(docs, wanted, shingle_words), percent)
-        links = stored(new if links is None else links.unionByName(new), "links")
-        large = members.where(~exhaustive).select("id", "path")
-        if large.isEmpty():
-            break
-        components = connected_components(links)
-        large = large.join(components, large["id"] == components["node"], "left").withColumn("of", F.coalesce("component", "id"))
-        main = large.groupBy("path", "of").count().groupBy("path").agg(
-            F.max_by("of", "count").alias("main"), (F.sum("count") - F.max("count")).alias("others")
+    groups = stored(groups.select("sum1", "sum2", "id", "n", F.col("n_shingles").alias("size"), "x.*"), "sets")
+
+    roots = groups.select("id", F.explode("roots").alias("path"))
+    nodes = roots.groupBy("path").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "path")).alias("pivot"))
+    members = stored(roots.join(nodes.where("n > 1").drop("n"), "path"), "members")
+    pivots = groups.select(F.col("id").alias("pivot"), F.col("size").alias("pivot_size"))
+    near = members.where("id != pivot").select("id", "pivot").distinct().join(groups.select("id", "size"), "id").join(pivots, "pivot")
+    near = near.where(100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size"))
+    links = _confirmed(near.select(F.col("id").alias("a"), F.col("pivot").alias("b")), docs, shingle_words, percent)
+    components = connected_components(links)
+
+    placed = members.select("id", "path").join(components, F.col("id") == F.col("node"), "left")
+    placed = placed.select("id", "path", F.coalesce("component", "id").alias("of"))
+    open_, found = placed.join(groups.select("id", "size", "signature"), "id"), None
+    while True:
+        parts = open_.groupBy("path", "of").count().groupBy("path").agg(
+            F.max_by("of", "count").alias("main"), F.sum("count").alias("n"), (F.sum("count") - F.max("count")).alias("others")
         )
-        large = stored(large.join(main.where("others > 0"), "path").select("id", "path", "of", "main", "others"), "open")
+        open_ = stored(open_.join(parts.where("others > 0"), "path"), "open")
+        # where few sets are apart from the main component, the others are dealt, and each part gets these few
+        dealt = (F.col("n") > TASK_SETS) & (F.col("others") <= SMALL_NODE)
+        n_parts = F.when(dealt, F.ceil(F.col("n") / TASK_SETS)).otherwise(1).cast("int")
+        own = F.pmod(F.xxhash64("id"), n_parts).cast("int")
+        to = F.when(F.col("of") != F.col("main"), F.sequence(F.lit(0), n_parts - 1)).otherwise(F.array(own))
+        ready = open_.where((F.col("n") <= TASK_SETS) | dealt).withColumn("part", F.explode(to))
+        ready = ready.select("id", F.when(dealt, F.xxhash64("path", "part")).otherwise(F.col("path")).alias("path"), "of", "size", "signature")
+        pairs = _candidates(ready, threshold)
+        found = pairs if found is None else found.unionByName(pairs)
+        large = open_.where((F.col("n") > TASK_SETS) & ~dealt).select("id", "path", "of", "size", "signature")
         if large.isEmpty():
             break
-        few = F.col("others") <= SMALL_NODE
-        others = large.where(few & (F.col("of") != F.col("main"))).groupBy("path").agg(F.collect_list("id").alias("others"))
-        apart = large.where(few).select("id", "path").join(others, "path").select("id", F.explode("others").alias("other"))
-        apart = apart.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        members = large.where(~few).select("id", "path")
-        if turn == 0:
-            members = members.join(sets.select("id", "signature"), "id")
-            for _ in range(STEPS):
-                members = _branch(members, threshold)
-            continue
-        if turn == 1:
-            members = stored(members.select("id", F.lit(0).cast("long").alias("path")).distinct(), "crowded")
-            full = stored(_full_sets(docs, members.select("id"), shingle_words), "full")
-        members, sure = _split(members, full, percent)
-        apart = apart.unionByName(sure)
+        open_ = stored(_branch(large, threshold), "children")
 
-    components = connected_components(links)
-    first = small(groups.where("n > 1").select("sum1", "sum2", "n_shingles", F.col("id").alias("first")))
-    placed = described.drop("signature").join(first, ["sum1", "sum2", "n_shingles"], "left")
+    more = _confirmed(found, docs, shingle_words, percent)
+    if not more.isEmpty():
+        components = connected_components(links.unionByName(more))
+    first = small(groups.where("n > 1").select("sum1", "sum2", F.col("size").alias("n_shingles"), F.col("id").alias("first")))
+    placed = described.drop("roots", "signature").join(first, ["sum1", "sum2", "n_shingles"], "left")
     placed = placed.withColumn("first", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")))
     placed = placed.join(small(components), F.col("first") == F.col("node"), "left")
     component = F.coalesce("component", "first", "doc_id")

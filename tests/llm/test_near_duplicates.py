@@ -3,8 +3,6 @@
 import random
 import re
 
-from pyspark.sql import functions as F
-
 from linemill.llm import near_duplicates
 
 
@@ -63,25 +61,22 @@ def test_links_within_a_large_template(spark):
     assert got == {i: i % 10_000 for i, _ in rows}
 
 
-def test_split_nodes_are_small_and_keep_all_links(spark):
+def test_branched_nodes_keep_links(spark, monkeypatch):
+    """One template whose nodes are branched by Spark and in tasks many times still gives nine in ten of its links."""
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 40)
+    monkeypatch.setattr(near_duplicates, "TASK_SETS", 500)
     rng = random.Random(6)
-    sets = []
+    new = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    template, rows = new(150), []
     for i in range(600):
-        own = set(rng.sample(range(100), 97)) | {1000 * i + k + 1000 for k in range(rng.randint(0, 14))}
-        sets.append(own | set(rng.sample(range(100, 160), 3)))
-        if i % 10 == 0:
-            sets.append(set(list(sets[-1])[:-5]) | {-i - 1})
-    full = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "id long, shingles array<long>")
-    alike = lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
-    children, sure = near_duplicates._split(full.select("id", F.lit(0).cast("long").alias("path")), full, 85)
-    sure = {(r.a, r.b) for r in sure.collect()}
-    assert all(alike(a, b) for a, b in sure)
-    hub = {i for pair in sure for i in pair}
-    nodes = [set(r.ids) for r in children.groupBy("path").agg(F.collect_list("id").alias("ids")).collect()]
-    assert max(map(len, nodes)) <= len(sets) / 2
-    together = {(a, b) for node in nodes for a in node for b in node if a < b}
-    links = {(a, b) for b in range(len(sets)) for a in range(b) if alike(a, b)}
-    assert links and all(x in together or hub.issuperset(x) for x in links)
+        words = template + new(50)  # two of these texts are 60% alike
+        rows += [(i, " ".join(words)), (10_000 + i, " ".join(words[:-14] + new(14)))]  # 87% alike
+    rows += [(20_000 + i, " ".join(template + [f"c{i}"])) for i in range(700)]  # all linked with each other
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 3, 85).collect()}
+    assert {got[i] for i, _ in rows if i >= 20_000} == {20_000}
+    assert all(got[i] in (i, i % 10_000) for i, _ in rows if i < 20_000)
+    assert sum(got[10_000 + i] == i for i in range(600)) >= 540
 
 
 def test_kept_rows(spark):
