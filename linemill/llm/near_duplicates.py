@@ -4,8 +4,9 @@ A document is the set of its shingles. Several independent trees branch all sets
 token at a node's coordinate go to the same child, so sets that are alike stay together with a probability near their
 similarity at each step.
 
-1. The first step of each tree makes nodes of all sets with one token. Each set is compared with one other of its
-   node, which already joins large groups of copies. Links are confirmed on the full sets.
+1. The first step of each tree makes nodes of all sets with one token. Each set is compared with the most central one
+   of its node, such as the original of many copies, which already joins large groups. Links are confirmed on the
+   full sets.
 2. Then only sets of different components need comparing, and a node with one component is done. Where all but a few
    sets of a node are of one component, these few are compared with the others. Small nodes are compared
    exhaustively, and the rest are branched again, inside one task, or by Spark as long as they are too large for that.
@@ -29,7 +30,7 @@ from linemill.llm.storage import read_table, small, stored
 from linemill.llm.textbytes import slices
 
 #: Trees, and coordinates of a signature (an even number below 256), of one byte each.
-TREES, COORDINATES = 16, 250
+TREES, COORDINATES = 12, 250
 #: Nodes with at most so many sets are compared exhaustively.
 SMALL_NODE = 1500
 #: Nodes with more sets are branched by Spark, and a task gets nodes with about so many in all.
@@ -37,6 +38,8 @@ TASK_SETS = 20_000
 #: Pairs are ruled out if their signatures agree in fewer coordinates than a pair at the threshold does, by so many
 #: standard deviations: 0.1% of such pairs.
 DEVIATIONS = 3
+#: So many ids alone, about 30 MB, are sent to the texts; beyond that, texts are shuffled.
+BROADCAST_IDS = 1_000_000
 #: Nodes of up to so many sets are compared many at a time.
 _TINY = 30
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -123,6 +126,20 @@ def _agreeing(x: np.ndarray, y: np.ndarray, least: int) -> tuple[np.ndarray, np.
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
 
 
+def _pairs_with_centres(path: np.ndarray, signs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of each set with the most central one of its node, if they may be linked; ``path`` is sorted."""
+    _, starts, sizes = np.unique(path, return_index=True, return_counts=True)
+    centres = starts.copy()
+    for i in np.flatnonzero(sizes > _TINY):
+        own = signs[starts[i] : starts[i] + sizes[i]]
+        some = own[np.random.default_rng(int(sizes[i])).integers(0, len(own), 64)]
+        centres[i] += np.argmax(sum((own == x).sum(1) for x in some))
+    a, b = np.arange(len(path)), np.repeat(centres, sizes)
+    near = [own[(signs[own] == signs[b[own]]).sum(1) >= least] for own in np.array_split(a, len(a) // 50_000 + 1)]
+    a = np.concatenate(near)
+    return a, b[a]
+
+
 def _pairs_below(path: np.ndarray, of: np.ndarray, signs: np.ndarray, threshold: float, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of different components that may be linked, found by branching the nodes given by ``path``, which is sorted."""
     _, starts, sizes = np.unique(path, return_index=True, return_counts=True)
@@ -168,7 +185,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of sets (id, path, of, size, signature) that share a node, differ in component and may be linked."""
+    """Pairs (a, b) of sets (id, path, size, signature) that share a node and may be linked: those with the centre of their
+    node or, if the column ``of`` tells their components, all of different ones."""
     least = int(COORDINATES * threshold - DEVIATIONS * (COORDINATES * threshold * (1 - threshold)) ** 0.5)
     tasks = max(1, members.count() // TASK_SETS)
 
@@ -176,8 +194,13 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
         group = group.sort_by([("path", "ascending"), ("id", "ascending")])
         ids, sizes = group["id"].to_numpy(), group["size"].to_numpy()
         signs = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
-        a, b = _pairs_below(group["path"].to_numpy(), group["of"].to_numpy(), signs, threshold, least)
+        path = group["path"].to_numpy()
+        if "of" in group.column_names:
+            a, b = _pairs_below(path, group["of"].to_numpy(), signs, threshold, least)
+        else:
+            a, b = _pairs_with_centres(path, signs, least)
         near = np.minimum(sizes[a], sizes[b]) >= threshold * np.maximum(sizes[a], sizes[b]) - 1e-9
+        near &= ids[a] != ids[b]
         pairs = np.unique(np.sort(np.stack([ids[a[near]], ids[b[near]]], 1), 1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -201,17 +224,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = stored(groups.select("sum1", "sum2", "id", "n", F.col("n_shingles").alias("size"), "x.*"), "sets")
 
     roots = groups.select("id", F.explode("roots").alias("path"))
-    nodes = roots.groupBy("path").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "path")).alias("pivot"))
-    members = stored(roots.join(nodes.where("n > 1").drop("n"), "path"), "members")
-    pivots = groups.select(F.col("id").alias("pivot"), F.col("size").alias("pivot_size"))
-    near = members.where("id != pivot").select("id", "pivot").distinct().join(groups.select("id", "size"), "id").join(pivots, "pivot")
-    near = near.where(100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size"))
-    links = _confirmed(near.select(F.col("id").alias("a"), F.col("pivot").alias("b")), docs, shingle_words, percent)
+    nodes = roots.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(roots.join(nodes, "path").join(groups.select("id", "size", "signature"), "id"), "members")
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / TASK_SETS))  # each part of a very large node has a centre of its own
+    near = members.withColumn("path", F.when(F.col("n") > TASK_SETS, F.xxhash64("path", part)).otherwise(F.col("path")))
+    links = _confirmed(_candidates(near.drop("n"), threshold), docs, shingle_words, percent)
     components = connected_components(links)
 
-    placed = members.select("id", "path").join(components, F.col("id") == F.col("node"), "left")
-    placed = placed.select("id", "path", F.coalesce("component", "id").alias("of"))
-    open_, found = placed.join(groups.select("id", "size", "signature"), "id"), None
+    open_ = members.drop("n").join(components, F.col("id") == F.col("node"), "left")
+    open_, found = open_.select("id", "path", F.coalesce("component", "id").alias("of"), "size", "signature"), None
     while True:
         parts = open_.groupBy("path", "of").count().groupBy("path").agg(
             F.max_by("of", "count").alias("main"), F.sum("count").alias("n"), (F.sum("count") - F.max("count")).alias("others")
@@ -254,7 +275,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                 sets = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64)))
                 yield pa.record_batch({"id": part.column("id"), "shingles": sets})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(small(stored(ids, "ids")), "id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(small(stored(ids, "ids"), BROADCAST_IDS), "id", "left_semi")
     return texts.mapInArrow(shingles, "id long, shingles array<long>").dropDuplicates(["id"])
 
 
