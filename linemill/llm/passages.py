@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm.repeats import Windows, repeated_places, repeats_elsewhere, text_blocks, unpack, words
+from linemill.llm.repeats import BLOCK_BYTES, Windows, repeated_places, repeats_elsewhere, text_blocks, unpack, words
 from linemill.llm.storage import read_table
 from linemill.llm.textbytes import text_bytes
 
@@ -30,9 +30,10 @@ def without_words(texts: pa.Array, ends: np.ndarray, starts: np.ndarray, removed
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[keep])).cast(pa.string())
 
 
-def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut every word that lies in a run of ``passage_words`` words which also starts earlier: in a
     document of a smaller doc_id, or earlier in the same one. Runs are judged on the input.
+    A task holds ``block_bytes`` of text at a time, or a single longer document, and some thirty times that in memory.
 
     Returns the rows of ``docs`` with the text that is left, and n_words (before) and n_removed, which
     replace columns of these names. Null texts become empty. Documents with a null doc_id come last;
@@ -41,7 +42,7 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
     """
     kind = Windows(words, passage_words, max(1, min(ANCHOR_WORDS, passage_words // 2)))
     docs = docs.drop("n_words", "n_removed")
-    blocks = text_blocks(docs)
+    blocks = text_blocks(docs, block_bytes)
     names = docs.columns
 
     def cut(rows: pa.Table, found: pa.Table) -> pa.Table:

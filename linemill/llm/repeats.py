@@ -143,7 +143,7 @@ def unpack(packed: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed).read_next_batch()
 
 
-def text_blocks(docs: DataFrame) -> DataFrame:
+def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` as one row for each block: block, n_bytes, and its rows as compressed Arrow data.
     Blocks are written once, so that their numbers stay the same."""
 
@@ -157,7 +157,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 own = int(pa.compute.sum(pa.compute.binary_length(part.column("text"))).as_py() or 0)
-                if held and size + own > BLOCK_BYTES:
+                if held and size + own > block_bytes:
                     yield block()
                     held, size = [], 0
                 held.append(part)
