@@ -16,6 +16,9 @@ from linemill.llm.quality import keep_good_documents
 from linemill.llm.storage import read_table, stored
 from linemill.llm.tokens import tokenizer_file
 
+#: Executors that earlier stages have run on have less memory left, so this stage reads its texts in smaller blocks.
+STAGE_BLOCK_BYTES = 3_000_000
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a rule."""
@@ -29,7 +32,7 @@ def near_duplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which nothing is left."""
-    left = remove_repeated_passages(docs)
+    left = remove_repeated_passages(docs, block_bytes=STAGE_BLOCK_BYTES)
     return left.where("n_removed < n_words or n_removed = 0").select(*docs.columns)
 
 
