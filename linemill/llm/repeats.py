@@ -185,17 +185,18 @@ def _cells(anchors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return (rest % np.uint64(WIDTH)).astype("<u4"), (mixed(rest) % np.uint64(WIDTH)).astype("<u4")
 
 
-def repeats_elsewhere(blocks: DataFrame, kind: Windows) -> DataFrame:
-    """For each block, hashes of its windows that start earlier in another one: (block, windows binary).
+def slice_count(blocks: DataFrame) -> int:
+    """As many slices as there are full blocks."""
+    return max(1, (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // BLOCK_BYTES)
 
-    Earlier means in a document of a smaller doc_id, or of the same in an earlier block."""
-    n = max(1, (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // BLOCK_BYTES)  # slices, as many as full blocks
+
+def shared_anchors(blocks: DataFrame, anchors_in: Callable[[pa.Array], np.ndarray], n: int) -> DataFrame:
+    """For each block and slice, the counters of its anchors that another block raised too: (block, slice, first, second)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows"), strict=True):
-                own, places, _ = kind.of(unpack(rows.as_py()).column("text"))
-                anchors = np.unique(kind.anchors(own)[places])
+                anchors = np.unique(anchors_in(unpack(rows.as_py()).column("text")))
                 out = [(s, block, *(np.unique(c).tobytes() for c in _cells(anchors[i], n))) for s, i in _cut(anchors, n)]
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["slice", "block", "first", "second"])
@@ -213,7 +214,31 @@ def repeats_elsewhere(blocks: DataFrame, kind: Windows) -> DataFrame:
 
     parts = "slice long, block long, first binary, second binary"
     sketches = blocks.select("block", "rows").mapInArrow(sketch, parts)
-    common = sketches.groupBy("slice").applyInArrow(merge, "block long, slice long, first binary, second binary")
+    return sketches.groupBy("slice").applyInArrow(merge, "block long, slice long, first binary, second binary")
+
+
+def maybe_elsewhere(distinct: np.ndarray, found: pa.Table, n: int) -> np.ndarray:
+    """Which of a block's anchors may be in another block, by its rows of ``shared_anchors``."""
+    maybe = np.zeros(len(distinct), bool)
+    seen = {s: (a, b) for s, a, b in zip(*(found[c].to_pylist() for c in ("slice", "first", "second")), strict=True)}
+    for s, i in _cut(distinct, n):
+        if s in seen:
+            a, b = _cells(distinct[i], n)
+            maybe[i] = np.isin(a, np.frombuffer(seen[s][0], "<u4")) & np.isin(b, np.frombuffer(seen[s][1], "<u4"))
+    return maybe
+
+
+def repeats_elsewhere(blocks: DataFrame, kind: Windows) -> DataFrame:
+    """For each block, hashes of its windows that start earlier in another one: (block, windows binary).
+
+    Earlier means in a document of a smaller doc_id, or of the same in an earlier block."""
+    n = slice_count(blocks)
+
+    def anchors_in(texts: pa.Array) -> np.ndarray:
+        own, places, _ = kind.of(texts)
+        return kind.anchors(own)[places]
+
+    common = shared_anchors(blocks, anchors_in, n)
 
     def candidates(rows: pa.Table, found: pa.Table) -> pa.Table:
         """First occurrences in a block of the windows whose anchors may be in another block."""
@@ -221,12 +246,7 @@ def repeats_elsewhere(blocks: DataFrame, kind: Windows) -> DataFrame:
         own, places, hashes = kind.of(batch.column("text"))
         anchors = kind.anchors(own)[places]
         distinct, back = np.unique(anchors, return_inverse=True)
-        maybe = np.zeros(len(distinct), bool)
-        seen = {s: (a, b) for s, a, b in zip(*(found[c].to_pylist() for c in ("slice", "first", "second")), strict=True)}
-        for s, i in _cut(distinct, n):
-            if s in seen:
-                a, b = _cells(distinct[i], n)
-                maybe[i] = np.isin(a, np.frombuffer(seen[s][0], "<u4")) & np.isin(b, np.frombuffer(seen[s][1], "<u4"))
+        maybe = maybe_elsewhere(distinct, found, n)
         places = places[maybe[back]]
         keys, first = np.unique(hashes[places], return_index=True)
         places = places[first]

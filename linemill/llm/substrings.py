@@ -2,34 +2,59 @@
 
 Every string of ``length`` bytes names an anchor, the place of the least hash of the shorter runs in
 it. The bytes that strings with one anchor cover are a segment of under twice that length. Equal
-strings have anchors with equal hashes, so only segments that share one are compared. A segment that
-occurs as a whole earlier is repeated as a whole. A string around an anchor holds half of its other
-bytes on one side of it, at least. So different segments with equal bytes there, on the left or on the
-right, are put into suffix arrays, in which equal strings are neighbours. Where very many segments agree,
-as around a common line, their strings are grouped instead, which needs no large array.
+strings have anchors with equal hashes, so only segments that share one are compared.
+
+1. Blocks of documents merge sketches of their anchors. Segments whose anchor is nowhere else go no further.
+2. Of equal segments all but the first are repeated as a whole.
+3. Different segments with one anchor are cut down to the strings that may repeat, by hash. What is left
+   goes into suffix arrays, in which equal strings are neighbours.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from hashlib import blake2b
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.repeats import BYTE_CODES, mixed, run_hashes, run_minima
+from linemill.llm.repeats import BYTE_CODES, maybe_elsewhere, mixed, run_hashes, run_minima, shared_anchors, slice_count, text_blocks, unpack
 from linemill.llm.storage import read_table, small, stored
-from linemill.llm.suffixes import common_prefixes, suffix_array
+from linemill.llm.suffixes import suffix_array
 from linemill.llm.textbytes import slices, text_bytes
 
 LENGTH, ANCHOR = 100, 32
-#: Different segments that go into one suffix array.
-ARRAY_SEGMENTS = 500
+#: About so many different segments go into one suffix array. The strings of segments whose anchor has more
+#: are grouped one by one, which needs no large array.
+ARRAY_SEGMENTS = 2_000
 #: Suffix arrays that a task builds.
-TASK_ARRAYS = 8
+TASK_ARRAYS = 4
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_LAST = (1 << 63) - 1
+#: Where a segment or string is, in the order that decides which one is first.
+PLACE = ("doc_id", "block", "row", "start")
+
+
+@dataclass
+class Segments:
+    """Segments of a block: hash of the anchor, hash of the content, row of the block, start in its bytes, and size."""
+
+    anchors: np.ndarray
+    keys: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def later(self) -> np.ndarray:
+        """Which ones equal an earlier one of the same block."""
+        _, first = np.unique(self.keys, return_index=True)
+        out = np.ones(len(self.keys), bool)
+        out[first] = False
+        return out
 
 
 def _content_keys(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -40,126 +65,165 @@ def _content_keys(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[begins]) * inverse[begins])
 
 
-def _segments(docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """anchor, key of the content, doc_id, start in the document's bytes, size, and place of the anchor in it."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, most=1_000_000):
-                data, starts = text_bytes(part.column("text"))
-                doc = np.repeat(np.arange(part.num_rows), np.diff(starts))
-                begins = np.flatnonzero(starts[1:][doc] - np.arange(len(data)) >= length)
-                if not len(begins):
-                    continue
-                codes = mixed(BYTE_CODES[data])
-                runs = run_hashes(codes, anchor, _FACTOR)
-                # the least hash, and of equal ones the first, by a number that also holds the place
-                low = np.uint64((1 << 28) - 1)
-                marked = (runs & ~low) | (np.arange(len(data), dtype=np.uint64) & low)
-                least = run_minima(marked, length - anchor + 1)[begins]
-                new = np.ones(len(begins), bool)
-                new[1:] = (least[1:] != least[:-1]) | (doc[begins[1:]] != doc[begins[:-1]])
-                first = np.flatnonzero(new)
-                last = np.append(first[1:], len(begins)) - 1
-                a, b = begins[first], begins[last] + length
-                yield pa.record_batch({
-                    "anchor": pa.array((least[first] >> np.uint64(28)).view(np.int64)),
-                    "key": pa.array(_content_keys(codes, a, b).view(np.int64)),
-                    "doc_id": part.column("doc_id").take(pa.array(doc[a])),
-                    "start": pa.array(a - starts[doc[a]]),
-                    "size": pa.array(b - a),
-                    "at": pa.array((least[first] & low).astype(np.int64) - a),
-                })
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "anchor long, key long, doc_id long, start long, size long, at long")
-
-
-def _with_content(segments: DataFrame, docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """Segments (doc_id, start, size, at) with their bytes, once for each side of the anchor: side is a hash of
-    the anchor and half of a string's other bytes there."""
-    half = (length - anchor + 1) // 2
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, parts in zip(*(batch.column(n) for n in ("doc_id", "text", "parts")), strict=True):
-                raw, rows = text.as_py().encode(), []
-                for part in parts.as_py():
-                    start, at = part["start"], part["at"]
-                    content = raw[start : start + part["size"]]
-                    for mark, a, b in ((b"l", at - half, at + anchor), (b"r", at, at + anchor + half)):
-                        if a >= 0 and b <= len(content):
-                            side = int.from_bytes(blake2b(mark + content[a:b], digest_size=8).digest(), "little", signed=True)
-                            rows.append((side, doc_id.as_py(), start, content))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["side", "doc_id", "start", "content"])
-
-    parts = segments.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "at")).alias("parts"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(parts, "doc_id")
-    return texts.mapInArrow(cut, "side long, doc_id long, start long, content binary")
+def segments_in(texts: pa.Array, length: int, anchor: int) -> Segments:
+    """All segments of the texts, in order."""
+    found, before = [[np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64)]], 0
+    for part in slices(pa.record_batch({"text": texts}), most=1_000_000):
+        data, starts = text_bytes(part.column("text"))
+        doc = np.repeat(np.arange(part.num_rows), np.diff(starts))
+        begins = np.flatnonzero(starts[1:][doc] - np.arange(len(data)) >= length)
+        if len(begins):
+            codes = mixed(BYTE_CODES[data])
+            runs = run_hashes(codes, anchor, _FACTOR)
+            # the least hash, and of equal ones the first, by a number that also holds the place
+            low = np.uint64((1 << 28) - 1)
+            marked = (runs & ~low) | (np.arange(len(data), dtype=np.uint64) & low)
+            least = run_minima(marked, length - anchor + 1)[begins]
+            new = np.ones(len(begins), bool)
+            new[1:] = (least[1:] != least[:-1]) | (doc[begins[1:]] != doc[begins[:-1]])
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(begins)) - 1
+            a, b = begins[first], begins[last] + length
+            anchors = mixed(least[first] >> np.uint64(28))
+            found.append([anchors, _content_keys(codes, a, b) ^ anchors, doc[a] + before, a - starts[doc[a]], b - a])
+        before += part.num_rows
+    return Segments(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def _shared_segments(blocks: DataFrame, length: int, anchor: int) -> DataFrame:
+    """Segments whose anchor may occur twice, the first of equal ones of each block."""
+    n = slice_count(blocks)
+    common = shared_anchors(blocks, lambda texts: segments_in(texts, length, anchor).anchors, n)
+
+    def choose(rows: pa.Table, found: pa.Table) -> pa.Table:
+        batch = unpack(rows["rows"][0].as_py())
+        own = segments_in(batch.column("text"), length, anchor)
+        distinct, back, counts = np.unique(own.anchors, return_inverse=True, return_counts=True)
+        shared = maybe_elsewhere(distinct, found, n) | (counts > 1)
+        i = np.flatnonzero(shared[back] & ~own.later())
+        doc_ids = pa.compute.fill_null(batch.column("doc_id").cast(pa.int64()), _LAST)
+        return pa.table({
+            "anchor": own.anchors[i].view(np.int64), "key": own.keys[i].view(np.int64), "size": own.sizes[i],
+            "doc_id": doc_ids.take(pa.array(own.rows[i])), "block": pa.repeat(rows["block"][0], len(i)),
+            "row": own.rows[i], "start": own.starts[i],
+        })
+
+    both = blocks.select("block", "rows").groupBy("block").cogroup(common.groupBy("block"))
+    return both.applyInArrow(choose, "anchor long, key long, size long, doc_id long, block long, row long, start long")
+
+
+def _with_content(segments: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Segments with their bytes."""
+
+    def read(rows: pa.Table, wanted: pa.Table) -> pa.Table:
+        content: list[bytes] = []
+        if wanted.num_rows:
+            wanted = wanted.sort_by("row")
+            texts, last, raw = unpack(rows["rows"][0].as_py()).column("text"), None, b""
+            for row, start, size in zip(*(wanted[c].to_pylist() for c in ("row", "start", "size")), strict=True):
+                if row != last:
+                    last, raw = row, texts[row].as_py().encode()
+                content.append(raw[start : start + size])
+        return wanted.select(["anchor", *PLACE]).append_column("content", pa.array(content, pa.binary()))
+
+    both = blocks.select("block", "rows").groupBy("block").cogroup(segments.groupBy("block"))
+    return both.applyInArrow(read, "anchor long, doc_id long, block long, row long, start long, content binary")
+
+
+def _maybe_repeated(contents: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
+    """Stretches (content, start, end) made of strings whose hash occurs twice in ``contents``."""
+    data = np.frombuffer(b"".join(contents), np.uint8)
+    ends = np.cumsum([len(c) for c in contents])
+    of = np.repeat(np.arange(len(contents)), np.diff(ends, prepend=0))
+    begins = np.flatnonzero(ends[of] - np.arange(len(data)) >= length)
+    _, back, counts = np.unique(run_hashes(mixed(BYTE_CODES[data]), length, _FACTOR)[begins], return_inverse=True, return_counts=True)
+    begins = begins[counts[back] > 1]
+    if len(begins):
+        new = np.flatnonzero(np.append(True, (np.diff(begins) > 1) | (np.diff(of[begins]) > 0)))
+        first, last = begins[new], begins[np.append(new[1:], len(begins)) - 1] + length
+        before = ends[of[first]] - np.array([len(contents[k]) for k in of[first]])
+        yield from zip(of[first].tolist(), (first - before).tolist(), (last - before).tolist(), strict=True)
+
+
+def later_strings(contents: list[bytes], places: list[tuple], length: int) -> Iterator[tuple[tuple, int]]:
+    """Runs (place, size) of strings that start earlier in another of ``contents``, by suffix array.
+
+    A place is a tuple that ends with the start in its text."""
+    copies = defaultdict(list)
+    for k, a, b in _maybe_repeated(contents, length):
+        copies[contents[k][a:b]].append((*places[k][:-1], places[k][-1] + a))
+    pieces, symbols, owner = list(copies), [], []
+    for k, piece in enumerate(pieces):
+        owner += [(k, i) for i in range(len(piece) + 1)]
+        symbols += [*(x + len(pieces) for x in piece), k]  # each end is a symbol of its own
+        copies[piece].sort()
+        yield from ((place, len(piece)) for place in copies[piece][1:])
+    starts: list[list[int]] = [[] for _ in pieces]  # of strings that start earlier in another piece
+    equal, string = [], None
+
+    def close() -> None:
+        if len(equal) > 1:
+            first = min(equal)
+            for place in equal:
+                if place != first:
+                    starts[place[1]].append(place[2])
+
+    for at in suffix_array(symbols) if pieces else ():
+        k, i = owner[at]
+        own = pieces[k][i : i + length]
+        if len(own) == length:
+            if own != string:
+                close()
+                equal, string = [], own
+            place = copies[pieces[k]][0]
+            equal.append(((*place[:-1], place[-1] + i), k, i))
+    close()
+    for piece, own in zip(pieces, starts, strict=True):
+        own.sort()
+        place = copies[piece][0]
+        cuts = [0, *(n for n in range(1, len(own)) if own[n] > own[n - 1] + 1), len(own)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if b > a:
+                yield (*place[:-1], place[-1] + own[a]), own[b - 1] - own[a] + length
 
 
 def _grouped_strings(segments: DataFrame, length: int) -> DataFrame:
     """Strings of segments that start earlier in another one, by grouping each string."""
     places = F.sequence(F.lit(0).cast("long"), F.octet_length("content") - F.lit(length).cast("long"))
-    strings = segments.select("doc_id", "start", "content", F.explode(places).alias("i"))
+    strings = segments.select("doc_id", "block", "row", "start", "content", F.explode(places).alias("i"))
     cut = F.substring("content", F.col("i").cast("int") + 1, F.lit(length))
-    strings = strings.select("doc_id", (F.col("start") + F.col("i")).alias("start"), F.unhex(F.md5(cut)).alias("string")).distinct()
-    place = F.struct("doc_id", "start")
+    strings = strings.select("doc_id", "block", "row", (F.col("start") + F.col("i")).alias("start"), F.unhex(F.md5(cut)).alias("string"))
+    place = F.struct(*PLACE)
     first = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return strings.join(first, "string").where(place != F.col("first")).select("doc_id", "start", F.lit(length).cast("long").alias("size"))
-
-
-def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
-    """Parts of documents (doc_id, start, size) whose strings of ``length`` bytes all start earlier too.
-
-    Only hashes and places are kept of segments until it is known which must be compared."""
-    found = stored(_segments(docs, length, anchor), "segments")
-    common = small(stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors"))
-    found = found.join(common, "anchor", "left_semi")
-    place = F.struct("doc_id", "start")
-    first = stored(found.groupBy("anchor", "key", "size").agg(F.min(F.struct("doc_id", "start", "at")).alias("first"), F.count("*").alias("n")), "contents")
-    again = small(first.where("n > 1").select("anchor", "key", "size", "first"))
-    whole = found.join(again, ["anchor", "key", "size"]).where(place != F.struct("first.doc_id", "first.start")).select("doc_id", "start", "size")
+    return strings.join(first, "string").where(place != F.col("first")).select("block", "row", "start", F.lit(length).cast("long").alias("size"))
+
+
+def repeated_strings(blocks: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+    """What starts earlier in another segment: (block, key) for segments that are repeated as a whole in
+    another block, and (block, row, start, size) for parts of others."""
+    place = F.struct(*PLACE)
+    first = F.min(place).over(Window.partitionBy("anchor", "key", "size"))  # one row for each block, at most
+    found = _shared_segments(blocks, length, anchor).withColumn("later", place != first)
+    found = stored(found, "segments")
+    whole = found.where("later").select("block", "key", *(F.lit(None).cast("long").alias(c) for c in ("row", "start", "size")))
+    different = found.where("not later")
+    several = stored(different.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "several")
+    total = several.where(F.col("n") <= ARRAY_SEGMENTS).agg(F.sum("n")).first()[0] or 0
+    arrays = total // ARRAY_SEGMENTS + 1
+    different = stored(_with_content(different.join(small(several), "anchor").select("anchor", *PLACE, "size"), blocks), "contents")
+    large = several.where(F.col("n") > ARRAY_SEGMENTS).select("anchor")
 
     def compare(group: pa.Table) -> pa.Table:
-        """Strings of the segments that start earlier in another segment, by suffix array."""
-        contents = group["content"].to_pylist()
-        places = list(zip(group["doc_id"].to_pylist(), group["start"].to_pylist(), strict=True))
-        symbols, owner = [], []
-        for k, content in enumerate(contents):
-            owner += [(k, i) for i in range(len(content) + 1)]
-            symbols += [*(x + len(contents) for x in content), k]  # each end is a symbol of its own
-        order = suffix_array(symbols)
-        shared = common_prefixes(symbols, order)
-        out, equal = [], []
-
-        def close() -> None:
-            if len(equal) > 1:
-                equal.sort()
-                out.extend(x for x in equal[1:] if x != equal[0])
-            equal.clear()
-
-        for at, n in zip(order, shared, strict=True):
-            if n < length:
-                close()
-            k, i = owner[at]
-            if len(contents[k]) - i >= length:
-                equal.append((places[k][0], places[k][1] + i))
-        close()
-        docs_, starts = zip(*out, strict=True) if out else ((), ())
-        return pa.table({"doc_id": pa.array(docs_, pa.int64()), "start": pa.array(starts, pa.int64()), "size": pa.array([length] * len(out), pa.int64())})
-
-    several = small(first.groupBy("anchor").count().where("count > 1").select("anchor"))
-    different = first.join(several, "anchor", "left_semi").select("first.doc_id", "first.start", "size", "first.at")
-    different = stored(_with_content(different, docs, length, anchor), "sides")
-    sides = stored(different.groupBy("side").agg(F.count("*").alias("n")).where("n > 1"), "alike")
-    groups = max(1, (sides.where(F.col("n") <= ARRAY_SEGMENTS).agg(F.sum("n")).first()[0] or 0) // ARRAY_SEGMENTS)
-    different = different.join(small(sides), "side")
-    few = different.where(F.col("n") <= ARRAY_SEGMENTS).select(F.pmod("side", F.lit(groups)).alias("array"), "doc_id", "start", "content")
-    few = few.distinct().repartition(max(1, groups // TASK_ARRAYS), "array")  # little data, but long work
-    arrays = few.groupBy("array").applyInArrow(compare, "doc_id long, start long, size long")
-    many = different.where(F.col("n") > ARRAY_SEGMENTS)
-    return whole.unionByName(arrays).unionByName(_grouped_strings(many, length))
+        places = list(zip(*(group[c].to_pylist() for c in PLACE), strict=True))
+        out = [(*place[1:], size) for place, size in later_strings(group["content"].to_pylist(), places, length)]
+        columns = zip(*out, strict=True) if out else [[]] * 4
+        return pa.table([pa.array(c, pa.int64()) for c in columns], ["block", "row", "start", "size"])
+
+    few = different.join(small(large), "anchor", "left_anti").withColumn("array", F.pmod("anchor", F.lit(arrays)))
+    few = few.repartition(arrays // TASK_ARRAYS + 1, "array")  # little data, but long work
+    parts = few.groupBy("array").applyInArrow(compare, "block long, row long, start long, size long")
+    parts = parts.unionByName(_grouped_strings(different.join(small(large), "anchor", "left_semi"), length))
+    return whole.unionByName(parts.withColumn("key", F.lit(None).cast("long")))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -167,33 +231,34 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     doc_id, or earlier in the same one. Strings are judged on the input and never cross documents.
 
     Returns doc_id, n_bytes, spans (start and end of each removed run) and kept (the bytes that are left).
-    A null text is empty. doc_id must be unique and not null: other rows are left as they are. An
-    empty table gives an empty result.
+    A null text is empty. Documents with a null doc_id come last; rows that repeat a doc_id are compared
+    with each other in any fixed order. Other columns are ignored. An empty table gives an empty result.
     """
-    twice = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    unique = docs.where("doc_id is not null").join(small(twice), "doc_id", "left_anti")
-    parts = repeated_strings(unique, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("parts"))
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(parts, "doc_id", "left")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans, kept, sizes = [], [], []
-            for text, own in zip(batch.column("text"), batch.column("parts").to_pylist(), strict=True):
-                raw, runs = (text.as_py() or "").encode(), []
-                for part in sorted(own or [], key=lambda x: x["start"]):
-                    start, end = part["start"], part["start"] + part["size"]
-                    if runs and start <= runs[-1][1]:
-                        runs[-1][1] = max(end, runs[-1][1])
-                    else:
-                        runs.append([start, end])
-                edges = [0, *(x for run in runs for x in run), len(raw)]
-                kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                spans.append([{"start": a, "end": b} for a, b in runs])
-                sizes.append(len(raw))
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "spans": pa.array(spans, kind), "kept": pa.array(kept, pa.binary())})
-
-    return rows.mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    anchor = min(ANCHOR, max(1, length // 3))
+    blocks = text_blocks(docs.select(F.col("doc_id").cast("long"), "text"))
+
+    def cut(rows: pa.Table, found: pa.Table) -> pa.Table:
+        batch = unpack(rows["rows"][0].as_py())
+        own = segments_in(batch.column("text"), length, anchor)
+        whole = found["key"].is_valid()
+        lost = own.later() | np.isin(own.keys, found.filter(whole)["key"].to_numpy().view(np.uint64))
+        parts = found.filter(pa.compute.invert(whole))
+        data, offsets = text_bytes(batch.column("text"))
+        begins = np.append(offsets[own.rows[lost]] + own.starts[lost], offsets[parts["row"].to_numpy()] + parts["start"].to_numpy())
+        steps = np.zeros(len(data) + 1, np.int64)
+        np.add.at(steps, begins, 1)
+        np.add.at(steps, begins + np.append(own.sizes[lost], parts["size"].to_numpy()), -1)
+        removed = np.cumsum(steps[:-1]) > 0
+        spans, kept = [], []
+        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            edges = np.flatnonzero(np.diff(removed[a:b], prepend=False, append=False))
+            spans.append([{"start": x, "end": y} for x, y in edges.reshape(-1, 2).tolist()])
+            kept.append(data[a:b][~removed[a:b]].tobytes())
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return pa.table({"doc_id": batch.column("doc_id"), "n_bytes": np.diff(offsets), "spans": pa.array(spans, kind), "kept": pa.array(kept, pa.binary())})
+
+    both = blocks.select("block", "rows").groupBy("block").cogroup(repeated_strings(blocks, length, anchor).groupBy("block"))
+    return both.applyInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
 
 def repeated_strings_query(spark: SparkSession, folder: str) -> DataFrame:

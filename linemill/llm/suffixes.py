@@ -71,21 +71,3 @@ def suffix_array(symbols: Sequence[int]) -> list[int]:
     for k in range(n):
         emit(order[k] - 1)
     return order
-
-
-def common_prefixes(symbols: Sequence[int], order: list[int]) -> list[int]:
-    """How many symbols each suffix in ``order`` shares with the one before it."""
-    n = len(order)
-    rank, out, shared = [0] * n, [0] * n, 0
-    for k, i in enumerate(order):
-        rank[i] = k
-    for i in range(n):
-        if rank[i]:
-            j = order[rank[i] - 1]
-            while i + shared < n and j + shared < n and symbols[i + shared] == symbols[j + shared]:
-                shared += 1
-            out[rank[i]] = shared
-            shared = max(0, shared - 1)
-        else:
-            shared = 0
-    return out
