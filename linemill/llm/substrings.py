@@ -6,8 +6,9 @@ strings have anchors with equal hashes, so only segments that share one are comp
 
 1. Blocks of documents merge sketches of their anchors. Segments whose anchor is nowhere else go no further.
 2. Of equal segments all but the first are repeated as a whole.
-3. Different segments with one anchor are cut down to the strings that may repeat, by hash. What is left
-   goes into suffix arrays, in which equal strings are neighbours.
+3. Different segments with one anchor are cut down to the strings that may repeat, by hash. Of equal pieces,
+   again, all but the first are repeated. Different pieces with strings in common go into suffix arrays, in
+   which equal strings are neighbours.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ LENGTH, ANCHOR = 100, 32
 #: About so many different segments go into one suffix array. The strings of segments whose anchor has more
 #: are grouped one by one, which needs no large array.
 ARRAY_SEGMENTS = 2_000
+#: Bytes hashed at once: the arrays for so many stay in the processor's cache.
+HASHED_BYTES = 250_000
 #: Suffix arrays that a task builds.
 TASK_ARRAYS = 4
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -68,7 +71,7 @@ def _content_keys(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np
 def segments_in(texts: pa.Array, length: int, anchor: int) -> Segments:
     """All segments of the texts, in order."""
     found, before = [[np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64)]], 0
-    for part in slices(pa.record_batch({"text": texts}), most=1_000_000):
+    for part in slices(pa.record_batch({"text": texts}), most=HASHED_BYTES):
         data, starts = text_bytes(part.column("text"))
         doc = np.repeat(np.arange(part.num_rows), np.diff(starts))
         begins = np.flatnonzero(starts[1:][doc] - np.arange(len(data)) >= length)
@@ -132,6 +135,8 @@ def _with_content(segments: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def _maybe_repeated(contents: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
     """Stretches (content, start, end) made of strings whose hash occurs twice in ``contents``."""
+    if not contents:
+        return
     data = np.frombuffer(b"".join(contents), np.uint8)
     ends = np.cumsum([len(c) for c in contents])
     of = np.repeat(np.arange(len(contents)), np.diff(ends, prepend=0))
@@ -152,13 +157,19 @@ def later_strings(contents: list[bytes], places: list[tuple], length: int) -> It
     copies = defaultdict(list)
     for k, a, b in _maybe_repeated(contents, length):
         copies[contents[k][a:b]].append((*places[k][:-1], places[k][-1] + a))
-    pieces, symbols, owner = list(copies), [], []
-    for k, piece in enumerate(pieces):
-        owner += [(k, i) for i in range(len(piece) + 1)]
-        symbols += [*(x + len(pieces) for x in piece), k]  # each end is a symbol of its own
-        copies[piece].sort()
-        yield from ((place, len(piece)) for place in copies[piece][1:])
-    starts: list[list[int]] = [[] for _ in pieces]  # of strings that start earlier in another piece
+    for places_ in copies.values():
+        places_.sort()
+    for piece, (_, *others) in copies.items():
+        yield from ((place, len(piece)) for place in others)
+    pieces = list(copies)
+    alike = list(_maybe_repeated(pieces, length))  # without strings that only copies of their piece hold
+    texts = [pieces[k][a:b] for k, a, b in alike]
+    firsts = [(*copies[pieces[k]][0][:-1], copies[pieces[k]][0][-1] + a) for k, a, _ in alike]
+    symbols, owner = [], []
+    for k, text in enumerate(texts):
+        owner += [(k, i) for i in range(len(text) + 1)]
+        symbols += [*(x + len(texts) for x in text), k]  # each end is a symbol of its own
+    starts: list[list[int]] = [[] for _ in texts]  # of strings that start earlier in another place
     equal, string = [], None
 
     def close() -> None:
@@ -168,23 +179,21 @@ def later_strings(contents: list[bytes], places: list[tuple], length: int) -> It
                 if place != first:
                     starts[place[1]].append(place[2])
 
-    for at in suffix_array(symbols) if pieces else ():
+    for at in suffix_array(symbols) if texts else ():
         k, i = owner[at]
-        own = pieces[k][i : i + length]
+        own = texts[k][i : i + length]
         if len(own) == length:
             if own != string:
                 close()
                 equal, string = [], own
-            place = copies[pieces[k]][0]
-            equal.append(((*place[:-1], place[-1] + i), k, i))
+            equal.append(((*firsts[k][:-1], firsts[k][-1] + i), k, i))
     close()
-    for piece, own in zip(pieces, starts, strict=True):
+    for first, own in zip(firsts, starts, strict=True):
         own.sort()
-        place = copies[piece][0]
         cuts = [0, *(n for n in range(1, len(own)) if own[n] > own[n - 1] + 1), len(own)]
         for a, b in zip(cuts, cuts[1:], strict=False):
             if b > a:
-                yield (*place[:-1], place[-1] + own[a]), own[b - 1] - own[a] + length
+                yield (*first[:-1], first[-1] + own[a]), own[b - 1] - own[a] + length
 
 
 def _grouped_strings(segments: DataFrame, length: int) -> DataFrame:

@@ -28,32 +28,39 @@ def suffix_array(symbols: Sequence[int]) -> list[int]:
     starts = {g + len(m) - 1: g for g, m in members.items()}  # by last place
     smaller = [-1] * n
 
+    def move(old: int, moved: list[int]) -> None:
+        """Put members of a group into a new one right after it."""
+        left = members[old]
+        if len(moved) == len(left):
+            return  # the whole group moves right after itself
+        last = old + len(left) - 1
+        new = last - len(moved) + 1
+        left.difference_update(moved)
+        members[new] = set(moved)
+        for j in moved:
+            group[j] = new
+        starts[last], starts[new - 1] = new, old
+
     end = n - 1
     while end >= 0:
         g = starts[end]
-        pointers: Counter[int] = Counter()
-        for i in sorted(members[g]):
+        pointed = []
+        for i in sorted(members[g]) if g < end else members[g]:
             j = i - 1
             while j >= 0 and group[j] >= g:
                 j = smaller[j]
             smaller[i] = j
             if j >= 0:
-                pointers[j] += 1
-        by_count: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for j, count in pointers.items():
-            by_count[count][group[j]].append(j)
-        for count in sorted(by_count, reverse=True):
-            for old, moved in by_count[count].items():
-                left = members[old]
-                if len(moved) == len(left):
-                    continue  # the whole group moves right after itself
-                last = old + len(left) - 1
-                new = last - len(moved) + 1
-                left.difference_update(moved)
-                members[new] = set(moved)
-                for j in moved:
-                    group[j] = new
-                starts[last], starts[new - 1] = new, old
+                pointed.append(j)
+        if len(pointed) == 1:
+            move(group[pointed[0]], pointed)
+        elif pointed:
+            by_count: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+            for j, count in Counter(pointed).items():
+                by_count[count][group[j]].append(j)
+            for count in sorted(by_count, reverse=True):
+                for old, moved in by_count[count].items():
+                    move(old, moved)
         end = g - 1
 
     order = [-1] * n
