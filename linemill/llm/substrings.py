@@ -29,9 +29,10 @@ from linemill.llm.suffixes import suffix_array
 from linemill.llm.textbytes import slices, text_bytes
 
 LENGTH, ANCHOR = 100, 32
-#: About so many different segments go into one suffix array. The strings of segments whose anchor has more
-#: are grouped one by one, which needs no large array.
+#: About so many different segments are compared at once, or all of one anchor.
 ARRAY_SEGMENTS = 2_000
+#: The strings of segments whose anchor has more are grouped one by one, so that no suffix array outgrows a task.
+ANCHOR_SEGMENTS = 10_000
 #: Bytes hashed at once: the arrays for so many stay in the processor's cache.
 HASHED_BYTES = 250_000
 #: Suffix arrays that a task builds.
@@ -217,10 +218,10 @@ def repeated_strings(blocks: DataFrame, length: int = LENGTH, anchor: int = ANCH
     whole = found.where("later").select("block", "key", *(F.lit(None).cast("long").alias(c) for c in ("row", "start", "size")))
     different = found.where("not later")
     several = stored(different.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "several")
-    total = several.where(F.col("n") <= ARRAY_SEGMENTS).agg(F.sum("n")).first()[0] or 0
+    total = several.where(F.col("n") <= ANCHOR_SEGMENTS).agg(F.sum("n")).first()[0] or 0
     arrays = total // ARRAY_SEGMENTS + 1
     different = stored(_with_content(different.join(small(several), "anchor").select("anchor", *PLACE, "size"), blocks), "contents")
-    large = several.where(F.col("n") > ARRAY_SEGMENTS).select("anchor")
+    large = several.where(F.col("n") > ANCHOR_SEGMENTS).select("anchor")
 
     def compare(group: pa.Table) -> pa.Table:
         places = list(zip(*(group[c].to_pylist() for c in PLACE), strict=True))

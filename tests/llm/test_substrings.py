@@ -45,10 +45,11 @@ def plain(rows, length):
     return out
 
 
-@pytest.mark.parametrize("array_segments", [500, 3])
-def test_removed_strings(spark, monkeypatch, array_segments):
+@pytest.mark.parametrize("most", [500, 3])
+def test_removed_strings(spark, monkeypatch, most):
     """With few segments to an array, strings in larger groups are compared without one."""
-    monkeypatch.setattr(substrings, "ARRAY_SEGMENTS", array_segments)
+    monkeypatch.setattr(substrings, "ARRAY_SEGMENTS", most)
+    monkeypatch.setattr(substrings, "ANCHOR_SEGMENTS", most)
     rng = random.Random(4)
     passage = "".join(rng.choice("abcdé ") for _ in range(500))
     rows = [(0, None), (1, ""), (2, "ab" * 200), (3, "x" * 99), (4, "x" * 101), (5, "y" * 150 + "ab" * 60)]
