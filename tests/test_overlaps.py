@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from linemill.operators import overlaps
 from linemill.operators.overlaps import exact_ratio, most_overlapping
 
 
@@ -35,6 +36,25 @@ def test_equals_a_full_comparison(spark, min_common):
     assert all(0 < r.similarity <= 1 for r in got.collect())
 
 
+def test_pairs_never_become_rows(spark):
+    rows = [(f"s{a}", m) for a in range(300) for m in (0, 1, 2, 10 + a // 3)]  # three members of all sets
+    df = spark.createDataFrame([*rows, (None, 0), (None, 1), ("s1", None), ("s2", None)], "s string, m int")
+    got = most_overlapping(df, "s", "m", 3, blocks=5)
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.of, r.rank, r.other, r.common) for r in got.collect()) == plain(rows, 3, 2)
+
+
+def test_few_pairs_at_once(monkeypatch):
+    rng = random.Random(4)
+    rows = sorted({(rng.randrange(50), rng.randrange(30)) for _ in range(500)})
+    sets, members = ([[r[i] for r in rows]] * 2 for i in (0, 1))
+    cell = overlaps.pa.table({"left": [True, False], "sets": sets, "members": members})
+    for pairs in (1, 300, 10**6):
+        monkeypatch.setattr(overlaps, "PAIRS_AT_ONCE", pairs)
+        got = overlaps._compared(4, 2)(cell).to_pylist()
+        assert sorted((r["of"], r["other"], r["common"]) for r in got) == sorted((a, b, n) for a, _, b, n in plain(rows, 4, 2))
+
+
 def test_fractions_that_doubles_confuse(spark):
     n = 2**31 - 1
     rows = [(n - 2, n - 1), (n - 1, n), (1, 3), (2, 6), (10**9, 3 * 10**9 // 2), (4, 6), (0, 5)]
