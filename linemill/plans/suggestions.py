@@ -30,8 +30,11 @@ def recommended_tracks(lines: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """
     heard = valid_listens(lines).distinct()
     related = related_tracks(lines).select("track_id", F.col("related_track_id").alias("suggested"), "similarity")
-    scores = heard.join(related, "track_id").groupBy("user_id", "suggested").agg(F.sum("similarity").alias("score"))
-    unheard = scores.withColumnRenamed("suggested", "track_id").join(heard, ["user_id", "track_id"], "left_anti")
+    # all rows of a user meet in one shuffle; those of heard tracks only mark what to leave out
+    suggested = heard.join(related, "track_id").select("user_id", F.col("suggested").alias("track_id"), "similarity")
+    rows = suggested.unionByName(heard.withColumn("similarity", F.lit(None).cast("double"))).repartition("user_id")
+    scores = rows.groupBy("user_id", "track_id").agg(F.sum("similarity").alias("score"), F.bool_or(F.col("similarity").isNull()).alias("heard"))
+    unheard = scores.where(~F.col("heard"))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc(F.round("score", 6)), "track_id"))
     return unheard.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "track_id", "score")
 
