@@ -45,8 +45,7 @@ def coarsened(df: DataFrame, person: str, same: str, ranges: Sequence[str], k: i
         df = df.where(F.col(column).isNotNull())
     names = df.columns
     df = df.withColumn("_same", F.struct(F.col(same).alias("same")))  # a struct is never NULL, so NULLs join too
-    enough = df.groupBy("_same").agg(F.count_distinct(person).alias("people")).where(F.col("people") >= k)
-    open_ = df.join(enough.select("_same"), "_same", "left_semi").withColumn("_group", F.lit(""))
+    open_ = df.withColumn("_group", F.lit(""))
     group, done = ["_same", "_group"], []
     while True:
         large = open_.groupBy(*group).count().where(F.col("count") > task_rows).select(*group)
@@ -54,8 +53,15 @@ def coarsened(df: DataFrame, person: str, same: str, ranges: Sequence[str], k: i
             done.append(open_)
             break
         require_checkpoint_dir(df)
-        done.append(open_.join(large, group, "left_anti"))
-        rows = open_.join(large, group)
+        large = materialise(large)
+        if not done:
+            open_ = materialise(open_)  # read several times below
+        # there are few large groups: sent to all tasks, they leave rows where they are; a shuffle would put each group into one task
+        done.append(open_.join(F.broadcast(large), group, "left_anti"))
+        rows = open_.join(F.broadcast(large), group)
+        if len(done) == 1:  # later groups have enough people, as their cut left
+            enough = rows.groupBy(*group).agg(F.count_distinct(person).alias("people")).where(F.col("people") >= k)
+            rows = rows.join(F.broadcast(enough.select(*group)), group)
         cuts = None
         for i, column in enumerate(ranges):
             people = rows.groupBy(*group, person).agg(F.min(column).cast("double").alias("least"), F.max(column).cast("double").alias("most"))
@@ -63,22 +69,24 @@ def coarsened(df: DataFrame, person: str, same: str, ranges: Sequence[str], k: i
             counts = people.select(*group, F.inline(F.array(end("least", 1, 0), end("most", 0, 1))))
             counts = counts.groupBy(*group, "cut").agg(F.sum("low").alias("low"), F.sum("high").alias("high"))
             up = Window.partitionBy(*group).orderBy("cut").rowsBetween(Window.unboundedPreceding, 0)
-            down = Window.partitionBy(*group).orderBy("cut").rowsBetween(1, Window.unboundedFollowing)
-            smaller = F.least(F.sum("low").over(up), F.coalesce(F.sum("high").over(down), F.lit(0)))
+            above = F.sum("high").over(Window.partitionBy(*group)) - F.sum("high").over(up)
+            smaller = F.least(F.sum("low").over(up), above)
             own = counts.select(*group, F.struct(smaller.alias("people"), F.lit(i).alias("column"), "cut").alias("best"))
             cuts = own if cuts is None else cuts.unionByName(own)
         cuts = cuts.groupBy(*group).agg(F.max("best").alias("best"))
-        rows = materialise(rows.join(cuts, group))
+        rows = materialise(rows.join(F.broadcast(cuts), group))
         done.append(rows.where(F.col("best.people") < k).withColumn("_group", F.concat("_group", F.lit("."))).drop("best"))
         value = F.element_at(F.array(*(F.col(c).cast("double") for c in ranges)), F.col("best.column") + 1)
         side = F.when(value <= F.col("best.cut"), "0").otherwise("1")
         open_ = rows.where(F.col("best.people") >= k).withColumn("_group", F.concat("_group", side)).drop("best")
 
     def divide(rows: pd.DataFrame) -> pd.DataFrame:
-        """Divide a group as far as it goes, and give its rows the ranges they end in."""
+        """Divide a group as far as it goes, and give its rows the ranges they end in; none if it has too few people."""
+        if rows[person].nunique() < k:
+            rows = rows[:0]
         who = pd.factorize(rows[person])[0]
         values = [rows[c].to_numpy() for c in ranges]
-        todo = [np.arange(len(rows))]
+        todo = [np.arange(len(rows))] if len(rows) else []
         low, high = ([v.copy() for v in values] for _ in range(2))
         while todo:
             own = todo.pop()
@@ -100,4 +108,4 @@ def coarsened(df: DataFrame, person: str, same: str, ranges: Sequence[str], k: i
     if len(done) == 1:
         return small
     ends = whole.where(final).groupBy(*group).agg(*(f(c).alias(f"{c}_{side}") for side, f in (("from", F.min), ("to", F.max)) for c in ranges))
-    return small.unionByName(whole.where(final).join(ends, group).select(*schema.names))
+    return small.unionByName(whole.where(final).join(F.broadcast(ends), group).select(*schema.names))

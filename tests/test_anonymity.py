@@ -37,3 +37,16 @@ def test_groups(spark, task_rows):
     for a, b in combinations(groups, 2):
         if a[0] == b[0]:
             assert a[2] < b[1] or b[2] < a[1] or a[4] < b[3] or b[4] < a[3]
+
+
+def test_large_groups_are_not_shuffled_whole(spark):
+    rows = [*made_up_people(), *(("only", "one", 1950 + i % 40, 70.0, i) for i in range(200))]
+    df = spark.createDataFrame(rows, "id string, gender string, year int, weight double, line int").repartition(4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins without a hint now shuffle by group
+    try:
+        got = coarsened(df, "id", "gender", ["year", "weight"], 5, 60)
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert {r.gender for r in got.collect()} == {"F", "M", None}  # one person with many rows is no group
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
