@@ -12,7 +12,8 @@ similarity at each step.
    exhaustively, and the rest are branched again, inside one task, or by Spark as long as they are too large for that.
 
 Nodes are compared by signatures, which rule out nearly all pairs below the threshold. What remains is confirmed on the
-full sets. Equal sets are one set from the start.
+full sets. Where many sets are about as alike as the threshold asks, most pairs remain; such a crowd is not listed pair by
+pair, but its full sets are brought together and compared there. Equal sets are one set from the start.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,8 @@ TASK_SETS = 20_000
 DEVIATIONS = 3
 #: So many ids alone, about 30 MB, are sent to the texts; beyond that, texts are shuffled.
 BROADCAST_IDS = 1_000_000
+#: Crowds are compared in cells of two parts with about so many shingles each, 8 bytes a shingle.
+CELL_SHINGLES = 1_000_000
 #: Nodes of up to so many sets are compared many at a time.
 _TINY = 30
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -140,8 +144,11 @@ def _pairs_with_centres(path: np.ndarray, signs: np.ndarray, least: int) -> tupl
     return a, b[a]
 
 
-def _pairs_below(path: np.ndarray, of: np.ndarray, signs: np.ndarray, threshold: float, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different components that may be linked, found by branching the nodes given by ``path``, which is sorted."""
+def _pairs_below(
+    path: np.ndarray, of: np.ndarray, signs: np.ndarray, threshold: float, least: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of different components that may be linked, found by branching the nodes given by ``path``, which is sorted.
+    Those of a larger node stand by themselves."""
     _, starts, sizes = np.unique(path, return_index=True, return_counts=True)
     tiny = np.repeat(sizes <= _TINY, sizes)
     found = []
@@ -170,23 +177,76 @@ def _pairs_below(path: np.ndarray, of: np.ndarray, signs: np.ndarray, threshold:
             order = np.argsort(signs[own, k], kind="stable")
             cuts = np.flatnonzero(np.diff(signs[own[order], k])) + 1
             todo += [(x, seed + int(signs[x[0], k]) + 256 * int(k), depth + 1) for x in np.split(own[order], cuts) if len(x) > 1]
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "pairs")
-    sets = stored(_full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), shingle_words), "full")
+    return found
+
+
+def _cells(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sets of the pairs ``a``, ``b`` in cells that together hold all these pairs, and which sets are from ``a``."""
+
+    def parts(x: np.ndarray) -> list[np.ndarray]:
+        x = np.unique(x)
+        return np.split(x, np.flatnonzero(np.diff(np.cumsum(sizes[x]) // CELL_SHINGLES)) + 1)
+
+    for some in parts(a):
+        for others in parts(b):
+            both = np.union1d(some, others)
+            yield both, np.isin(both, some)
+
+
+def _joining_links(ids: np.ndarray, asks: np.ndarray, hashes: np.ndarray, starts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links of the sets that ask with any others, as many as it takes to join all that such links join."""
+    _, tokens, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    sizes, shared = np.diff(starts), times[tokens] > 1
+    starts, tokens = np.append(0, np.cumsum(shared))[starts], tokens[shared]
+    joined, seen, links = np.arange(len(ids)), np.zeros(len(times), bool), []
+    for i in np.flatnonzero(asks):
+        own = tokens[starts[i] : starts[i + 1]]
+        seen[own] = True
+        both = np.diff(np.append(0, np.cumsum(seen[tokens], dtype=np.int32))[starts])
+        seen[own] = False
+        near = np.flatnonzero((100 * both >= percent * (sizes + sizes[i] - both)) & (joined != joined[i]))
+        if len(near):
+            parts, first = np.unique(joined[near], return_index=True)
+            links += [(ids[i], ids[j]) for j in near[first]]
+            joined[np.isin(joined, parts)] = joined[i]
+    return links
+
+
+def _links_in_crowds(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all linked sets of each cell of ``crowds`` (path, cell, id, asks)."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id").combine_chunks()
+        shingles = cell["shingles"].chunk(0)
+        starts = np.append(0, np.cumsum(pa.compute.list_value_length(shingles).to_numpy()))
+        asks = cell["asks"].to_numpy()
+        links = _joining_links(cell["id"].to_numpy(), asks, shingles.flatten().to_numpy(), starts, percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return crowds.join(sets, "id").groupBy("path", "cell").applyInArrow(compare, "a long, b long")
+
+
+def _confirmed(found: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) among ``_candidates``: their full sets have at least ``percent`` of their union in common."""
+    found = stored(found, "candidates")
+    pairs = stored(found.where("cell is null").select("a", "b").distinct(), "pairs")
+    crowds = found.where("cell is not null").select("path", "cell", F.col("a").alias("id"), "asks")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowds.select("id")).distinct()
+    sets = stored(_full_sets(docs, ids, shingle_words), "full")
+    more = _links_in_crowds(crowds, sets, percent)
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     both = F.size(F.array_intersect("set_a", "set_b"))
     linked = 100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)
-    return stored(pairs.where(linked).select("a", "b"), "links")
+    return stored(pairs.where(linked).select("a", "b").unionByName(more), "links")
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of sets (id, path, size, signature) that share a node and may be linked: those with the centre of their
-    node or, if the column ``of`` tells their components, all of different ones."""
+    node or, if the column ``of`` tells their components, all of different ones.
+
+    Where such pairs outnumber their sets, there is a row for each set ``a`` of a cell (path, cell) instead; those that
+    ask are to be compared with all of their cell."""
     least = int(COORDINATES * threshold - DEVIATIONS * (COORDINATES * threshold * (1 - threshold)) ** 0.5)
     tasks = max(1, members.count() // TASK_SETS)
 
@@ -196,15 +256,28 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
         signs = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
         path = group["path"].to_numpy()
         if "of" in group.column_names:
-            a, b = _pairs_below(path, group["of"].to_numpy(), signs, threshold, least)
+            found = _pairs_below(path, group["of"].to_numpy(), signs, threshold, least)
         else:
-            a, b = _pairs_with_centres(path, signs, least)
-        near = np.minimum(sizes[a], sizes[b]) >= threshold * np.maximum(sizes[a], sizes[b]) - 1e-9
-        near &= ids[a] != ids[b]
-        pairs = np.unique(np.sort(np.stack([ids[a[near]], ids[b[near]]], 1), 1), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return members.groupBy(F.pmod("path", F.lit(tasks)).alias("task")).applyInArrow(compare, "a long, b long")
+            found = [_pairs_with_centres(path, signs, least)]
+        pairs, cells = [np.zeros((0, 2), np.int64)], []
+        for a, b in found:
+            near = np.minimum(sizes[a], sizes[b]) >= threshold * np.maximum(sizes[a], sizes[b]) - 1e-9
+            near &= ids[a] != ids[b]
+            a, b = a[near], b[near]
+            if len(a) > len(np.union1d(a, b)):
+                cells += _cells(a, b, sizes)
+            else:
+                pairs.append(np.sort(np.stack([ids[a], ids[b]], 1), 1))
+        pairs = np.unique(np.concatenate(pairs), axis=0)
+        listed = pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        crowds = [
+            pa.table({"a": ids[own], "path": path[own], "cell": np.full(len(own), k), "asks": asks}) for k, (own, asks) in enumerate(cells)
+        ]
+        return pa.concat_tables([schema.empty_table(), listed, *crowds], promote_options="default")
+
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("path", pa.int64()), ("cell", pa.int64()), ("asks", pa.bool_())])
+    rows = members.groupBy(F.pmod("path", F.lit(tasks)).alias("task"))
+    return rows.applyInArrow(compare, "a long, b long, path long, cell long, asks boolean")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

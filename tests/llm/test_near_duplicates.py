@@ -79,6 +79,23 @@ def test_branched_nodes_keep_links(spark, monkeypatch):
     assert sum(got[10_000 + i] == i for i in range(600)) >= 540
 
 
+def test_crowd_just_below_the_threshold(spark, monkeypatch):
+    """Sets that are nearly alike enough are not listed pair by pair, and the links among them are found."""
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 20_000)
+    rng = random.Random(7)
+    new = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    template, rows = new(180), []
+    for i in range(300):
+        words = template + new(20)  # two of these texts are 82% alike
+        rows += [(i, " ".join(words)), (1000 + i, " ".join(words[:-6] + new(6)))][: 1 + (i % 10 == 0)]  # 94% alike
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    sets = near_duplicates._described(docs, 3).selectExpr("doc_id id", "7L path", "doc_id of", "n_shingles size", "signature")
+    found = near_duplicates._candidates(sets, 0.85)
+    assert len(rows) <= found.count() < 10 * len(rows)
+    links = {(min(r), max(r)) for r in near_duplicates._confirmed(found, docs, 3, 85).collect()}
+    assert links == {(i, 1000 + i) for i in range(0, 300, 10)}
+
+
 def test_kept_rows(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(2, text, 1), (1, text + " more", 2), (3, None, 3), (4, None, 4), (None, text, 5), (2, text, 6)]
