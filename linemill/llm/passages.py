@@ -22,10 +22,10 @@ def without_words(texts: pa.Array, ends: np.ndarray, starts: np.ndarray, removed
     before = np.append(0, ends[:-1])
     has_words = np.diff(starts) > 0
     before[starts[:-1][has_words]] = text_starts[:-1][has_words]
-    steps = np.zeros(len(data) + 1, np.int64)
+    steps = np.zeros(len(data) + 1, np.int8)  # removed stretches do not overlap, so their sum is 0 or 1
     np.add.at(steps, before[removed], 1)
     np.add.at(steps, ends[removed], -1)
-    keep = np.cumsum(steps[:-1]) == 0
+    keep = np.cumsum(steps[:-1], dtype=np.int8) == 0
     offsets = np.append(0, np.cumsum(keep))[text_starts]
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[keep])).cast(pa.string())
 

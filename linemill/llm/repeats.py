@@ -155,7 +155,7 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             return pa.record_batch({"n_bytes": pa.array([size], pa.int64()), "rows": pa.array([_pack(whole)], pa.binary())})
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=block_bytes):
                 own = int(pa.compute.sum(pa.compute.binary_length(part.column("text"))).as_py() or 0)
                 if held and size + own > block_bytes:
                     yield block()

@@ -45,3 +45,10 @@ def test_passages(spark, size, monkeypatch):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert passages.remove_repeated_passages(docs).count() == 0
+
+
+def test_blocks_keep_to_their_size(spark):
+    docs = spark.range(40).selectExpr("id doc_id", "repeat('a word ', if(id = 7, 3000, 100)) text").coalesce(1)
+    sizes = [r.n_bytes for r in repeats.text_blocks(docs, 5000).collect()]
+    assert sum(sizes) == 39 * 700 + 21_000
+    assert sorted(sizes)[-1] == 21_000 and sorted(sizes)[-2] <= 5000  # a longer document is a block by itself
