@@ -44,6 +44,8 @@ DEVIATIONS = 3
 BROADCAST_IDS = 1_000_000
 #: Crowds are compared in cells of two parts with about so many shingles each, 8 bytes a shingle.
 CELL_SHINGLES = 1_000_000
+#: Texts of about so many bytes are cut into shingles together; that takes many times their size in memory.
+SHINGLED_BYTES = 2_000_000
 #: Nodes of up to so many sets are compared many at a time.
 _TINY = 30
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -78,7 +80,7 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, most=2_000_000):
+            for part in slices(batch, most=SHINGLED_BYTES):
                 hashes, starts = shingle_sets(part.column("text"), size)
                 full = np.flatnonzero(np.diff(starts))
                 first = starts[full]
@@ -338,18 +340,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
-def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """(id, shingles) of the documents with these ids."""
+def shingle_lists(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """(id, shingles) of texts (id, text), a few megabytes of text at a time."""
+    for batch in batches:
+        for part in slices(batch, most=SHINGLED_BYTES):
+            hashes, starts = shingle_sets(part.column("text"), size)
+            sets = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64)))
+            yield pa.record_batch({"id": part.column("id"), "shingles": sets})
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                hashes, starts = shingle_sets(part.column("text"), size)
-                sets = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64)))
-                yield pa.record_batch({"id": part.column("id"), "shingles": sets})
 
+def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(id, shingles) of the documents with these ids."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(small(stored(ids, "ids"), BROADCAST_IDS), "id", "left_semi")
-    return texts.mapInArrow(shingles, "id long, shingles array<long>").dropDuplicates(["id"])
+    return texts.mapInArrow(lambda batches: shingle_lists(batches, size), "id long, shingles array<long>").dropDuplicates(["id"])
 
 
 def keep_distinct_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from linemill.llm import near_duplicates
 
 
@@ -96,6 +98,16 @@ def test_crowd_just_below_the_threshold(spark, monkeypatch):
     assert links == {(i, 1000 + i) for i in range(0, 300, 10)}
 
 
+def test_few_texts_are_cut_at_once():
+    """However much text a batch has, its shingles are made for a few megabytes at a time."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(20_000)) for i in range(40)]
+    batch = pa.record_batch({"id": pa.array(range(40)), "text": pa.array(texts)})
+    parts = list(near_duplicates.shingle_lists(iter([batch]), 3))
+    assert [i for part in parts for i in part["id"].to_pylist()] == list(range(40))
+    assert all(sum(len(texts[i]) for i in part["id"].to_pylist()) <= 2_000_000 for part in parts)
+    assert {len(x) for part in parts for x in part["shingles"]} == {19_998}
+
+
 def test_kept_rows(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(2, text, 1), (1, text + " more", 2), (3, None, 3), (4, None, 4), (None, text, 5), (2, text, 6)]
