@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from linemill.operators import influence as module
 from linemill.operators.influence import influence
 
 
@@ -37,5 +38,15 @@ def test_scores_solve_their_equations(spark, hub_links):
     assert abs(sum(score for _, score in got.values()) - 1) < 0.005
 
 
+def test_well_connected_networks_take_few_rounds(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(module, "materialise", lambda df, keep=module.materialise: tables.append(df) or keep(df))
+    rng = random.Random(7)
+    links = [(f"r{rng.randrange(300)}", f"r{int(rng.random() ** 2 * 300)}") for _ in range(3000)]
+    got = {r.node: r.score for r in influence(spark.createDataFrame(links, "a string, b string"), "a", "b").collect()}
+    assert all(abs(got[k] - score) <= 0.005 * score for k, (_, score) in solved(links).items())
+    assert len(tables) <= 12  # links and nodes, and one for each round
+
+
 def test_no_links(spark):
     assert influence(spark.createDataFrame([("a", "a")], "a string, b string"), "a", "b").count() == 0
