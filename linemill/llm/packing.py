@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +76,35 @@ def match_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return [run for run in placed if run[1] < run[2]]
 
 
+def _binaries(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each piece, four for an id."""
+    offsets = (bounds * 4).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _half_places(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the low and the high halves of all ids lie, if piece ``i`` has those from ``bounds[i]`` to before ``bounds[i + 1]``."""
+    at, sizes = np.arange(bounds[-1]), np.diff(bounds)
+    return np.repeat(bounds[:-1], sizes) + at, np.repeat(bounds[1:], sizes) + at
+
+
+def halved(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each piece the low 16 bits of its ids, then the high 16 bits. These are zero for most
+    vocabularies, and a row of zeros takes no room in compressed files, unlike zeros in every id."""
+    out = np.empty(2 * len(ids), "<u2")
+    low, high = _half_places(bounds)
+    out[low], out[high] = ids & 0xFFFF, ids >> 16
+    return out
+
+
+def rejoined(halves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The ids that ``halved`` took apart."""
+    low, high = _half_places(bounds)
+    return halves[low] | halves[high].astype("<u4") << 16
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """Encode whole texts, end each with ``end_id``, and cut those over ``capacity`` tokens."""
+    """Encode whole texts, end each with ``end_id``, and cut those over ``capacity`` tokens. Their ids are ``halved``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts = encoder(tokenizer).encode
@@ -90,21 +118,33 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
                 doc = np.repeat(np.arange(len(sizes)), pieces)
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 start = piece * capacity
-                offsets = np.append(starts[doc] + start, len(ids)) * 4
+                bounds = np.append(starts[doc] + start, len(ids))
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id").take(pa.array(doc)),
                     "piece": pa.array(piece.astype(np.int32)),
                     "start": pa.array(start),
                     "length": pa.array(np.minimum(capacity, sizes[doc] - start)),
-                    "ids": pa.BinaryArray.from_buffers(
-                        pa.binary(), len(doc), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
-                    ),
+                    "ids": _binaries(halved(ids, bounds), bounds),
                 })
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
+def with_whole_ids(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ids as little-endian unsigned 32-bit integers instead of ``halved`` ones."""
+
+    def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "ids"):
+                ids = part.column("ids")
+                bounds = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy().astype(np.int64) // 4))
+                halves = np.frombuffer(b"".join(ids.to_pylist()), "<u2")
+                yield part.set_column(part.schema.get_field_index("ids"), "ids", _binaries(rejoined(halves, bounds), bounds))
+
+    return pieces.mapInArrow(rejoin, pieces.schema)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 1) -> DataFrame:
     """Pack all documents into as few sequences as best fit decreasing needs.
 
@@ -113,7 +153,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     at their end. A null or empty text is a piece of one token, the end id. Repeated rows are packed
     as often as they occur. An empty table gives an empty result.
     """
-    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id).withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    pieces = token_pieces(docs, tokenizer, capacity, end_id).withColumn("_row", F.monotonically_increasing_id())
+    pieces = stored(pieces, "pieces", compression="zstd")
     spark = docs.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     schema = "length long, first long, end long, sequence long, each long, used long"
@@ -127,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
         (F.col("sequence") + F.floor(rank / F.col("each"))).alias("sequence_id"),
         (F.col("used") + rank % F.col("each") * F.col("length")).alias("offset"),
     )
-    return pieces.join(placed, "_row").drop("_row")
+    return with_whole_ids(pieces.join(placed, "_row").drop("_row"))
 
 
 def packed_sequences_query(spark: SparkSession, folder: str) -> DataFrame:

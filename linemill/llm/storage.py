@@ -33,12 +33,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once and read it back, so later steps neither repeat its work nor
     depend on executors that held it. The files stay until the shared folder is cleaned,
-    because results that are read later need them."""
+    because results that are read later need them. Without ``compression``, Spark's setting holds."""
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,13 +1,16 @@
 """Packing: gapless sequences, whole documents, and as few sequences as plain best fit."""
 
+import os
 import random
 from collections import Counter, defaultdict
+from string import ascii_lowercase
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from linemill.llm import packing
+from linemill.llm import packing, storage
 from linemill.llm.tokens import tokenizer_file
 
 
@@ -66,6 +69,37 @@ def test_documents_are_whole(spark):
     assert len(sequences) == plain_best_fit([r.length for r in rows], 64)
 
 
+def test_halves_are_rejoined():
+    rng = np.random.default_rng(2)
+    ids = rng.integers(0, 1 << 32, 50, dtype=np.uint64).astype("<u4")
+    bounds = np.array([0, 1, 20, 20, 50])
+    halves = packing.halved(ids, bounds)
+    assert halves[2:21].tolist() == (ids[1:20] & 0xFFFF).tolist()
+    assert packing.rejoined(halves, bounds).tolist() == ids.tolist()
+    assert len(packing.rejoined(packing.halved(ids[:0], np.array([0])), np.array([0]))) == 0
+
+
+def test_stored_ids_take_two_bytes(spark, monkeypatch):
+    """Ids below 65536 take no more room on disk than 16 bits each."""
+    tables = {}
+
+    def stored(df, label, **options):
+        tables[label] = storage.stored(df, label, **options)
+        return tables[label]
+
+    monkeypatch.setattr(packing, "stored", stored)
+    path = tokenizer_file("word_bpe_49k.json")
+    rng = random.Random(3)
+    # made-up words: every syllable is random, so ids hardly repeat
+    texts = [" ".join("".join(rng.choices(ascii_lowercase, k=6)) for _ in range(1000)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = packing.pack_documents(docs.coalesce(1), path)
+    n_tokens = sum(r.length for r in packed.select("length").collect())
+    files = [unquote(urlparse(f).path) for f in tables["pieces"].inputFiles()]
+    assert n_tokens >= 200_000
+    assert sum(map(os.path.getsize, files)) < 2.1 * n_tokens
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).count() == 0
