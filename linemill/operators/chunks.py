caller_busy_periods: merge calls in one pass over the days of a caller

Symptom: Merging 2 million call records, a table of 40 MB, wrote 282 MB of shuffle data and read 414 MB.
Evidence: Whole record texts were shuffled to find repeated ones (59 MB), and that shuffle was read three times, as the calls were joined twice with sums over each caller's days.
Fix: Repeated records are told apart by both numbers and the two times already read, in a shuffle that also brings calls with one start together. Each day is merged on its own first; its last stretch then tells in one pass how far earlier days reach into it and where that stretch began.
Effect: at 1 GB of input CPU 771 -> 487 s, shuffle 3.04 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 3123 -> 1735 s, shuffle 18.62 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 66 -> 28 s, peak JVM execution memory of a task 805 -> 940 MB; with hot keys, at 1 GB of input CPU 790 -> 506 s, shuffle 3.04 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -29,22 +29,30 @@ def merged_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str, c
     """Unbroken stretches covered by the intervals of each key: (keys, start, end, intervals).
 
     ``start`` and ``end`` are whole numbers. Intervals that overlap or touch, directly or through others, make one
-    stretch. Intervals with one start are summed first, so a window holds at most ``chunk`` rows, and
-    only one row for each chunk of a key is taken in sequence, however many intervals a key has.
+    stretch; those without a key or a start are left out. Intervals with one start are summed first, so a window holds
+    at most ``chunk`` rows, and only one row for each chunk of a key is taken in sequence, however many intervals a key has.
     """
     keys = list(keys)
-    starts = df.groupBy(*keys, F.col(start).alias("start")).agg(F.max(end).alias("end"), F.count("*").alias("intervals"))
-    starts = starts.withColumn("chunk", F.floor(F.col("start") / chunk))
+    for column in (*keys, start):
+        df = df.where(F.col(column).isNotNull())
+    rows = df.groupBy(*keys, F.col(start).alias("start")).agg(F.max(end).alias("end"), F.count("*").alias("intervals"))
+    rows = rows.withColumn("chunk", F.floor(F.col("start") / chunk))
     earlier = (Window.unboundedPreceding, -1)
     in_chunk, over_chunks = Window.partitionBy(*keys, "chunk").orderBy("start"), Window.partitionBy(*keys).orderBy("chunk")
-
-    reach = starts.groupBy(*keys, "chunk").agg(F.max("end").alias("reach"))
-    reach = reach.withColumn("reach", F.max("reach").over(over_chunks.rowsBetween(*earlier)))
-    rows = starts.join(reach, [*keys, "chunk"]).withColumn("reach", F.greatest("reach", F.max("end").over(in_chunk.rowsBetween(*earlier))))
     # a stretch opens where nothing earlier reaches; the others belong to the last one opened
-    rows = rows.withColumn("opened", F.when(F.col("reach").isNull() | (F.col("start") > F.col("reach")), F.col("start")))
-    rows = rows.withColumn("opened", F.max("opened").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-    last = rows.groupBy(*keys, "chunk").agg(F.max("opened").alias("before"))
-    last = last.withColumn("before", F.max("before").over(over_chunks.rowsBetween(*earlier)))
-    rows = rows.join(last, [*keys, "chunk"]).withColumn("start", F.coalesce("opened", "before"))
+    opened = F.when(F.col("reach").isNull() | (F.col("start") > F.col("reach")), F.col("start"))
+
+    rows = rows.withColumn("reach", F.max("end").over(in_chunk.rowsBetween(*earlier))).withColumn("opened", opened)
+    rows = rows.withColumn("opened", F.max("opened").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))).drop("reach")
+
+    # the last stretch of a chunk alone can go on in later ones; it is taken with all columns, as then both sides of the
+    # join below read the same shuffle
+    last = rows.groupBy(*keys, "chunk").agg(F.max(F.struct(F.col("opened").alias("start"), "end", "intervals")).alias("last"))
+    last = last.select(*keys, "chunk", "last.start", "last.end")
+    last = last.withColumn("reach", F.max("end").over(over_chunks.rowsBetween(*earlier))).withColumn("opened", opened)
+    last = last.withColumn("before", F.max("opened").over(over_chunks.rowsBetween(*earlier)))
+    entered = last.where(F.col("reach") >= F.col("chunk") * chunk).select(*keys, "chunk", "reach", "before")
+
+    first = F.when(F.col("opened") <= F.col("reach"), F.col("before")).otherwise(F.col("opened"))
+    rows = rows.join(entered, [*keys, "chunk"], "left").withColumn("start", first)
     return rows.groupBy(*keys, "start").agg(F.max("end").alias("end"), F.sum("intervals").alias("intervals"))

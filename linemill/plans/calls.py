@@ -245,7 +245,10 @@ def caller_busy_periods(lines: DataFrame) -> DataFrame:
     Repeated records count once, and calls that end at or before their start are left out. Calls that overlap
     or follow each other within the second belong to one period, also across midnight.
     """
-    used = flagged_calls(lines).dropDuplicates(list(FIELDS)).where("end_s > start_s")
+    # times are read strictly and all flags are the same, so these four tell records apart like their texts; calls
+    # that start together meet in one shuffle, which also serves to merge them
+    used = flagged_calls(lines).where("end_s > start_s").select("from_phone", "to_phone", "start_s", "end_s")
+    used = used.repartition("from_phone", "start_s").distinct()
     busy = merged_intervals(used, ["from_phone"], "start_s", "end_s", chunk=86_400)
     return busy.select(
         "from_phone",

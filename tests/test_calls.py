@@ -107,3 +107,28 @@ def test_unreadable_times_fail_every_job_whatever_is_read(spark, time):
 def test_lenient_times_may_have_blanks_before_numbers(spark):
     rows = ["a|b|2020-01-01  9:00:00|2020- 1-\t1 10: 5:59|1"]
     assert [tuple(r) for r in calls.heavy_callers_lenient(make_lines(spark, rows)).collect()] == [("a", 65)]
+
+
+def test_busy_periods_merge_calls_and_count_repeated_records_once(spark):
+    # made-up calls
+    rows = [
+        "a|x|2030-01-01 23:50:00|2030-01-02 00:10:00|1",
+        "a|x|2030-01-01 23:50:00|2030-01-02 00:10:00|1",  # sent again
+        "a|x|2030-01-01 23:50:00|2030-01-02 00:10:00|1|more",  # the first five fields are equal
+        "a|y|2030-01-01 23:50:00|2030-01-02 00:10:00|1",  # another call at the same time
+        "a|x|2030-01-02 00:10:00|2030-01-02 00:20:00|1",
+        "a|x|2030-01-02 00:20:01|2030-01-02 00:20:02|1",
+        "a|x|2030-01-02 00:15:00|2030-01-02 00:15:00|1",  # no time passes
+        "a|x|2030-01-02 00:20:00|2030-01-02 00:10:00|1",
+        "a|x|2030-01-02 00:00:00|2030-01-03 00:00:00|0",
+        "|x|2030-01-01 00:00:00|2030-01-04 00:00:00|1",
+        "|x|2030-01-03 10:00:00|2030-01-03 11:00:00|1",
+    ]
+    got = calls.caller_busy_periods(make_lines(spark, rows, partitions=3)).collect()
+    assert sorted((r.from_phone, str(r.busy_from), str(r.busy_to), r.calls) for r in got) == [
+        ("", "2030-01-01 00:00:00", "2030-01-04 00:00:00", 2),
+        ("a", "2030-01-01 23:50:00", "2030-01-02 00:20:00", 3),
+        ("a", "2030-01-02 00:20:01", "2030-01-02 00:20:02", 1),
+    ]
+    with pytest.raises(Exception, match="unreadable time"):
+        calls.caller_busy_periods(make_lines(spark, [*rows, "a|x|2030-01-01 00:00:00|2030-02-30 00:00:00|1"])).collect()

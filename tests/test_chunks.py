@@ -1,6 +1,7 @@
 """Running maxima and merged intervals against plain loops over the whole series."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -41,3 +42,23 @@ def test_merged_intervals(spark):
     for chunk in (100, 1, 100_000):
         got = sorted(tuple(r) for r in merged_intervals(df, ["k"], "s", "e", chunk).select("k", "start", "end", "intervals").collect())
         assert got == sorted(merged(rows))
+
+
+def test_intervals_without_a_key_are_left_out(spark):
+    rows = [("a", 5, 9), (None, 5, 9), (None, 120, 130), ("a", 7, 250), ("a", 240, None), ("a", 260, None), ("a", None, 900)]
+    df = spark.createDataFrame(rows, "k string, s long, e long")
+    got = merged_intervals(df, ["k"], "s", "e", chunk=100).select("k", "start", "end", "intervals").orderBy("start").collect()
+    assert [tuple(r) for r in got] == [("a", 5, 250, 3), ("a", 260, None, 1)]
+
+
+def test_intervals_are_shuffled_three_times(spark):
+    df = spark.createDataFrame([("a", 5, 9), ("b", 95, 120)], "k string, s long, e long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan is known before it runs
+    try:
+        plan = merged_intervals(df, ["k"], "s", "e", chunk=100)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
+    # by start, by chunk and by stretch; one row for each chunk goes to its key, and back if an earlier stretch goes on in it
+    assert sorted(x for x in shuffles if "start" in x or x == "k, s") == ["k, s", "k, start"]
+    assert len(shuffles) <= 5 and shuffles.count("k") == 1
